@@ -15,6 +15,7 @@ SURROUNDING_DAYS = 28
 RUN_UP_DAYS = 7
 
 _PROMOTION = ("promotion_start", "promotion_end")
+_SUMS = ("turnover", "expected_turnover", "run_up", "expected_run_up")
 _MIN_COMPARABLE_DAYS = 3
 _MIN_STANDARD_DEVIATIONS = 4
 
@@ -82,48 +83,53 @@ def _phases(days: DataFrame, min_lift: float) -> DataFrame:
         .where(closeness == F.col("closest"))
         .join(days.where(F.col("buyers") * 2 * min_lift > F.col("normal")), "date")
         .withColumn("phase", F.get(F.lit(["ordinary", "run_up", "sale"]), "closest"))
-        .select(*_PROMOTION, "date", "phase", "normal")
+        .select(*_PROMOTION, "date", "phase")
     )
 
 
+def _day_weights(phases: DataFrame) -> DataFrame:
+    """With which weight a date's turnover enters each of a promotion's four sums.
+
+    A sale or run-up day is expected to match the mean ordinary day of the same weekday. If
+    there is no such day, it is expected to match itself.
+    """
+    same_weekday = Window.partitionBy(*_PROMOTION, F.weekday("date"))
+
+    def is_in(phase: str) -> Column:
+        return (F.col("phase") == phase).cast("double")
+
+    def stands_for(phase: str) -> Column:
+        days, peers = (F.sum(is_in(name)).over(same_weekday) for name in (phase, "ordinary"))
+        return F.coalesce(is_in("ordinary") * F.try_divide(days, peers), is_in(phase))
+
+    weights = (is_in("sale"), stands_for("sale"), is_in("run_up"), stands_for("run_up"))
+    return phases.withColumns(dict(zip(_SUMS, weights)))
+
+
 def promotion_effect(events: DataFrame, min_lift: float = 1.75) -> DataFrame:
     """Per promotion and category, the turnover that would not have come without it.
 
-    ``expected_turnover`` scales the category's turnover on the ordinary days around the
-    promotion to the promotion's weekdays. ``postponed_turnover`` is the part of the gain that
-    was missing in the week before, and ``extra_turnover`` is the rest, which can be negative.
-    Purchases without a category form one of their own.
+    ``expected_turnover`` is what the category takes on the same weekdays in the ordinary weeks
+    around the promotion. ``postponed_turnover`` is the part of the gain that was missing in the
+    week before, and ``extra_turnover`` is the rest, which can be negative. Purchases without a
+    category form one of their own.
     """
     sales = materialize(_sales(events))
-    phases = materialize(_phases(materialize(_rated_days(sales, min_lift)), min_lift))
-
-    def by_phase(value: str) -> list[Column]:
-        return [
-            F.sum(F.when(F.col("phase") == phase, F.col(value)).otherwise(0))
-            .cast("double")
-            .alias(f"{phase}_{value}")
-            for phase in ("sale", "run_up", "ordinary")
-        ]
-
-    def expected(phase: str) -> Column:
-        return F.col("ordinary_turnover") * F.try_divide(f"{phase}_normal", "ordinary_normal")
-
-    gain = F.col("sale_turnover") - expected("sale")
-    shortfall = expected("run_up") - F.col("run_up_turnover")
-    postponed = F.greatest(F.least(shortfall, gain), F.lit(0.0))
+    weights = _day_weights(_phases(materialize(_rated_days(sales, min_lift)), min_lift))
+    gain = F.col("turnover") - F.col("expected_turnover")
+    postponed = F.greatest(F.least(F.col("expected_run_up") - F.col("run_up"), gain), F.lit(0.0))
     return (
         sales.groupBy("date", "category_code")
-        .agg(F.zeroifnull(F.sum("price")).alias("turnover"))
-        .join(phases, "date")
+        .agg(F.zeroifnull(F.sum("price")).alias("amount"))
+        .join(weights, "date")
         .groupBy(*_PROMOTION, "category_code")
-        .agg(*by_phase("turnover"))
-        .join(phases.groupBy(*_PROMOTION).agg(*by_phase("normal")), list(_PROMOTION))
+        .agg(*(F.round(F.sum(F.col("amount") * F.col(name)), 2).alias(name) for name in _SUMS))
         .select(
             *_PROMOTION,
             "category_code",
-            F.col("sale_turnover").alias("turnover"),
-            expected("sale").alias("expected_turnover"),
-            postponed.alias("postponed_turnover"),
-            (gain - postponed).alias("extra_turnover"),
+            "turnover",
+            "expected_turnover",
+            F.round(postponed, 2).alias("postponed_turnover"),
+            F.round(gain - postponed, 2).alias("extra_turnover"),
         )
     )

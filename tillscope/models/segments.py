@@ -40,7 +40,8 @@ def buyer_segments(events: DataFrame, segments: int = 5, seed: int = 7) -> DataF
     points = buyers.withColumn("logs", array_to_vector(logs))
     stages = [
         StandardScaler(inputCol="logs", outputCol="features"),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.005),
+        # The block solver fails when there are fewer distinct buyers than segments.
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(points)
 

@@ -7,6 +7,7 @@ before anything is put in order, so no task sees more of a user's day than it ha
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import all_present
 from tillscope.functions.metrics import count_type, is_type, metric_counts, sums_of
 from tillscope.functions.time import DAY, HOUR, MINUTE, date_of, slot_of, to_seconds
 from tillscope.operators.joins import lookup
@@ -81,14 +82,14 @@ def activity_without_bots(events: DataFrame, burst_events: int = BURST_EVENTS) -
 
     ``bot_events`` and ``bot_users`` say what was taken out of each date.
     """
-    timed_count = F.when(F.col("slot").isNotNull(), F.col("num_events")).otherwise(0)
+    pace = F.when(all_present(["user_id", "slot"]), F.col("num_events")).otherwise(0)
     is_bot = F.col("is_bot")
     return (
         events.select("*", to_seconds())
         .groupBy("user_id", date_of(), slot_of("second", MINUTE))
         .agg(*metric_counts())
         .groupBy("user_id", "date")
-        .agg(*sums_of(METRICS), F.max(timed_count).alias("peak"))
+        .agg(*sums_of(METRICS), F.max(pace).alias("peak"))
         .withColumn("is_bot", F.max("peak").over(Window.partitionBy("user_id")) >= burst_events)
         .groupBy("date")
         .agg(
