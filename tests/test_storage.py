@@ -26,11 +26,12 @@ def rows(spark):
 
 def test_a_batch_is_applied_once(table, rows):
     assert rows_of(table.read()) == []
-    assert rows_of(table.append(rows((1, "007")), Batch("file"))) == [(1, "007")]
-    assert rows_of(table.append(rows((2, "a")), Batch("file"))) == []
+    table.append(rows((1, "007")), Batch("file"))
+    table.append(rows((2, "a")), Batch("file"))
     for number in (0, 1, 1, 0):
         table.append(rows((number, None)), Batch("stream", number))
     assert rows_of(table.read()) == [(0, None), (1, "007"), (1, None)]
+    assert rows_of(table.last_written()) == [(1, None)]
 
 
 def test_a_stop_before_the_commit_changes_nothing(table, rows):

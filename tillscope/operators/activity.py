@@ -29,9 +29,9 @@ def roll_up(counts: DataFrame, *keys: Column | str) -> DataFrame:
     return _metrics_first(counts.groupBy(*keys).agg(*sums_of(METRICS)))
 
 
-def activity_and_turnover(events: DataFrame, period: Column) -> DataFrame:
-    """The five metrics and ``turnover`` per period, in one pass."""
-    return events.groupBy(period).agg(*metric_counts(), F.sum(amount_paid()).alias("turnover"))
+def activity_and_turnover(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """The five metrics and ``turnover`` per key, in one pass."""
+    return events.groupBy(*keys).agg(*metric_counts(), F.sum(amount_paid()).alias("turnover"))
 
 
 def events_by_day(events: DataFrame) -> DataFrame:

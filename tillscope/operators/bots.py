@@ -159,14 +159,14 @@ def bot_scores(events: DataFrame, tolerance: float = 3.0) -> DataFrame:
     - ``rhythm``: pauses of nearly equal length;
     - ``sweep``: many products looked at for each one that was carted or bought.
 
-    A signal counts by how far it exceeds the median user's, on a log scale and in units of the
-    distance from the median to the 99th percentile. The score passes 0.5, and the user is
-    ``suspected``, when these excesses together reach ``tolerance``; ``reason`` names the largest.
+    A signal counts by how far it exceeds the median user's, in units of the distance from the
+    median to the 99th percentile. The score passes 0.5, and the user is ``suspected``, when
+    these excesses together reach ``tolerance``; ``reason`` names the largest.
     """
     users = materialize(_behaviour(events))
     signals = {
         "pace": F.log(F.coalesce("peak_per_minute", F.lit(1))),
-        "stamina": F.log(F.coalesce("peak_hours_per_day", F.lit(1))),
+        "stamina": F.zeroifnull("peak_hours_per_day") / 8,
         "rhythm": -F.log(F.least(F.col("pause_variation") + 0.05, F.lit(1))),
         "sweep": F.log1p("products_per_choice"),
     }
@@ -174,7 +174,7 @@ def bot_scores(events: DataFrame, tolerance: float = 3.0) -> DataFrame:
 
     def excess(signal: Column, norm: list[float] | None) -> Column:
         median, high = norm or (0.0, 0.0)
-        # Among very similar users, a signal must still be about 1.6 times the usual to count 1.
+        # Even among very similar users, one unit is at least four hours or a factor of 1.6.
         return F.greatest(signal - median, F.lit(0.0)) / max(high - median, 0.5)
 
     excesses = {name: excess(signal, norm) for (name, signal), norm in zip(signals.items(), norms)}

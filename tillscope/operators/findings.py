@@ -1,6 +1,10 @@
 """Follow-up questions, answered from reports rather than from the log.
 
 ``leaders`` is a daily leaderboard of one measure, and ``ranked`` a monthly best-seller list.
+
+Unwanted users and months are dropped after aggregating, not before. When a report is not stored
+but still a plan, Spark would push an early filter into one side of its ranking, and the two sides
+could no longer share one scan of the log.
 """
 
 from collections.abc import Sequence
@@ -33,8 +37,8 @@ def peak_days(daily: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def leader_frequency(leaders: DataFrame) -> DataFrame:
     """How many periods each identified user led, alone or tied."""
-    identified = leaders.where(F.col("user_id").isNotNull())
-    return identified.groupBy("user_id").agg(F.count("*").alias("periods_led"))
+    counts = leaders.groupBy("user_id").agg(F.count("user_id").alias("periods_led"))
+    return counts.where(F.col("periods_led") > 0)
 
 
 def _rows_at_best_of(table: DataFrame, contenders: DataFrame, value: str) -> DataFrame:
@@ -82,14 +86,15 @@ def ranking_pivot(
     months that have a list.
     """
     months = _chosen_months(ranked, months)
+    columns = [f"m_{month.replace('-', '_')}" for month in months]
     in_list_order = Window.partitionBy("month").orderBy("rank", dimension)
     return (
-        ranked.where(F.col("month").isin(months))
-        .withColumn("position", F.row_number().over(in_list_order).cast("long"))
+        ranked.withColumn("position", F.row_number().over(in_list_order).cast("long"))
         .groupBy("position")
         .pivot("month", months)
         .agg(F.first(dimension))
-        .toDF("position", *(f"m_{month.replace('-', '_')}" for month in months))
+        .toDF("position", *columns)
+        .dropna(how="all", subset=columns)
     )
 
 
@@ -99,9 +104,8 @@ def always_ranked(
     """The values listed in every one of ``months``, by default all months that have a list."""
     months = _chosen_months(ranked, months)
     return (
-        ranked.where(F.col("month").isin(months))
-        .groupBy(dimension)
-        .agg(F.count("*").alias("months_listed"))
-        .where(F.col("months_listed") == len(months))
+        ranked.groupBy(dimension)
+        .agg(F.count_if(F.col("month").isin(months)).alias("months_listed"))
+        .where(F.col("months_listed") == max(len(months), 1))
         .select(dimension)
     )

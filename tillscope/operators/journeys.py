@@ -23,12 +23,15 @@ def user_visits(events: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
     Slots are ``max_pause`` wide, so a slot never holds such a pause and visits consist of whole
     slots.
     """
-    totals = ["num_events", "num_purchases", "spending"]
-    merged = [F.min("first").alias("first"), F.max("last").alias("last"), *sums_of(totals)]
-    slot_products = materialize(
+    actions = (
         timed_events(events, "user_id", "event_type")
         .select("*", to_seconds())
-        .groupBy("user_id", slot_of("second", max_pause), "product_id")
+        .select("*", slot_of("second", max_pause))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    continues = F.col("first") - F.lag("last").over(in_order) <= max_pause
+    slots = materialize(
+        actions.groupBy("user_id", "slot")
         .agg(
             F.min("second").alias("first"),
             F.max("second").alias("last"),
@@ -36,30 +39,26 @@ def user_visits(events: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
             count_type("purchase"),
             F.sum(amount_paid()).alias("spending"),
         )
+        .withColumn("start", F.when(continues, None).otherwise(F.col("first")))
+        .withColumn("start", F.max("start").over(in_order))
     )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_order) <= max_pause
-    visit_of_slot = (
-        slot_products.groupBy("user_id", "slot")
-        .agg(*merged)
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("slot")))
-        .select("user_id", "slot", F.max("opening").over(in_order).alias("visit"))
+    visit = ["user_id", "start"]
+    totals = slots.groupBy(visit).agg(
+        F.max("last").alias("end"), *sums_of(["num_events", "num_purchases", "spending"])
     )
-    return (
-        lookup(slot_products, visit_of_slot, ["user_id", "slot"])
-        .groupBy("user_id", "visit", "product_id")
-        .agg(*merged)
-        .groupBy("user_id", "visit")
-        .agg(*merged, F.count("product_id").alias("num_products"))
-        .select(
-            "user_id",
-            from_seconds("first").alias("start_time"),
-            from_seconds("last").alias("end_time"),
-            "num_events",
-            "num_products",
-            "num_purchases",
-            "spending",
-        )
+    products = (
+        lookup(actions, slots, ["user_id", "slot"])
+        .groupBy(visit)
+        .agg(F.count_distinct("product_id").alias("num_products"))
+    )
+    return totals.join(products, visit).select(
+        "user_id",
+        from_seconds("start").alias("start_time"),
+        from_seconds("end").alias("end_time"),
+        "num_events",
+        "num_products",
+        "num_purchases",
+        "spending",
     )
 
 

@@ -8,6 +8,8 @@ from tillscope.operators.journeys import view_transitions
 from tillscope.workspace import Workspace, materialize
 
 _STEPS_PER_CHECKPOINT = 5
+# Up to this many scores, about 64 MB, are sent to the edges, which then never move.
+_MAX_BROADCAST_NODES = 1_000_000
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, size: int, dead_ends: int) -> DataFrame:
@@ -58,6 +60,8 @@ def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFr
         for step in range(steps):
             if step and step % _STEPS_PER_CHECKPOINT == 0:
                 scores = workspace.save(scores)
+            if size <= _MAX_BROADCAST_NODES:
+                scores = F.broadcast(scores)
             scores = (
                 lookup(flows, scores, ["source"])
                 .groupBy("target")

@@ -11,6 +11,7 @@ from tillscope.functions.time import date_of
 from tillscope.operators.activity import activity_and_turnover
 from tillscope.schema import AMOUNT, METRICS, METRICS_DDL
 from tillscope.sources.committed_table import Batch, CommittedTable
+from tillscope.workspace import Workspace
 
 
 class IncrementalSummary(ABC):
@@ -26,25 +27,33 @@ class IncrementalSummary(ABC):
         self._table = CommittedTable(spark, folder, self.schema)
 
     @abstractmethod
-    def _merged(self, stored: DataFrame, events: DataFrame) -> DataFrame:
-        """The summary as it is once the events are added."""
+    def _summarize(self, events: DataFrame) -> DataFrame:
+        """What each ``log_file`` adds: that column, and those of the stored table."""
+
+    @abstractmethod
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """Fold stored and added rows into one row per key."""
 
     def merge(self, name: str, events: DataFrame) -> bool:
-        """Merge a batch of prepared events. Returns false if that name was merged before."""
-        batch = Batch(name)
-        if self._table.has_applied(batch):
+        """Merge a batch of prepared events. Returns whether that changed anything."""
+        if self._table.has_applied(Batch(name)):
             return False
-        self._table.replace(self._merged(self._table.read(), events), batch)
-        return True
+        return bool(self.catch_up(events.withColumn("log_file", F.lit(name))))
 
     def catch_up(self, events: DataFrame) -> list[str]:
-        """Merge each ``log_file`` of a prepared log that is still due, and return their names."""
-        names = sorted(row.log_file for row in events.select("log_file").distinct().collect())
-        merged = []
-        for name in names:
-            if self.merge(name, events.where(F.col("log_file") == name)):
-                merged.append(name)
-        return merged
+        """Merge each ``log_file`` of a prepared log that is still due, and return their names.
+
+        The due batches are summarised in one pass, and then committed one after the other.
+        """
+        due = events.where(~F.col("log_file").isin(self._table.sources()))
+        with Workspace(events.sparkSession, "batches") as workspace:
+            additions = workspace.save(self._summarize(due))
+            names = sorted(row.log_file for row in additions.select("log_file").distinct().collect())
+            for name in names:
+                added = additions.where(F.col("log_file") == name).drop("log_file")
+                merged = self._combine(self._table.read().unionByName(added))
+                self._table.replace(merged, Batch(name))
+        return names
 
     def read(self) -> DataFrame:
         """The current summary."""
@@ -56,9 +65,11 @@ class DailyReport(IncrementalSummary):
 
     schema = f"date date, {METRICS_DDL}, turnover {AMOUNT.simpleString()}"
 
-    def _merged(self, stored: DataFrame, events: DataFrame) -> DataFrame:
-        both = stored.unionByName(activity_and_turnover(events, date_of()))
-        return both.groupBy("date").agg(*sums_of([*METRICS, "turnover"]))
+    def _summarize(self, events: DataFrame) -> DataFrame:
+        return activity_and_turnover(events, "log_file", date_of())
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date").agg(*sums_of([*METRICS, "turnover"]))
 
 
 class UserTotals(IncrementalSummary):
@@ -73,24 +84,22 @@ class UserTotals(IncrementalSummary):
         num_events bigint, num_purchases bigint, spending {AMOUNT.simpleString()}
     """
 
-    def _merged(self, stored: DataFrame, events: DataFrame) -> DataFrame:
-        user_days = events.groupBy("user_id", date_of()).agg(
+    def _summarize(self, events: DataFrame) -> DataFrame:
+        user_days = events.groupBy("log_file", "user_id", date_of()).agg(
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
             F.count("event_type").alias("num_events"),
             count_type("purchase"),
             F.sum(amount_paid()).alias("spending"),
         )
-        additions = user_days.withColumn("dates", F.array_compact(F.array("date"))).drop("date")
-        return (
-            stored.unionByName(additions)
-            .groupBy("user_id")
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-                *sums_of(["num_events", "num_purchases", "spending"]),
-            )
+        return user_days.withColumn("dates", F.array_compact(F.array("date"))).drop("date")
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
+            *sums_of(["num_events", "num_purchases", "spending"]),
         )
 
     def read(self) -> DataFrame:

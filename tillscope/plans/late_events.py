@@ -44,8 +44,8 @@ class EventArchive:
             _with_month(late).groupBy(*EVENT_IDENTITY, "month").agg(F.count("*").alias("copies"))
         )
         months = [row.month for row in offered.select("month").distinct().collect()]
-        added = self._table.append(unseen_events(offered, before.where(is_among("month", months))))
-        return _monthly_changes(before, offered, added)
+        self._table.append(unseen_events(offered, before.where(is_among("month", months))))
+        return _monthly_changes(before, offered, self._table.last_written())
 
 
 def _monthly_changes(before: DataFrame, offered: DataFrame, added: DataFrame) -> DataFrame:

@@ -179,7 +179,7 @@ def write_reports(events: DataFrame, folder: str, reports: Sequence[Report] = AL
 
     def write_readers_of(source: Callable) -> None:
         with Workspace(spark, "reports") as workspace:
-            table = source(events)
+            table = source(events.select(*REPORT_COLUMNS))
             if len(readers[source]) > 1:
                 table = workspace.save(table)
             run_concurrently(spark, lambda report: report.write(table, folder), readers[source])

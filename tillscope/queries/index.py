@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +13,22 @@ from tillscope import queries
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """A module's own public functions that take just a session and a folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(function.__annotations__.values()) == [SparkSession, str, DataFrame]
+    }
+
+
 def all_queries() -> dict[str, Query]:
-    """Every public function in this package that takes just ``spark`` and ``data_dir``."""
+    """The queries of all modules in this package."""
     found = {}
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, member in vars(importlib.import_module(info.name)).items():
-            is_own = inspect.isfunction(member) and member.__module__ == info.name
-            if is_own and not name.startswith("_"):
-                if list(inspect.signature(member).parameters) == ["spark", "data_dir"]:
-                    found[name] = member
+    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        found |= queries_in(importlib.import_module(module.name))
     return found
 
 

@@ -61,6 +61,10 @@ class CommittedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
 
+    def sources(self) -> list[str]:
+        """The sources of which a batch has been applied."""
+        return list(self._latest().applied)
+
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self._latest().applied.get(batch.source, -1) >= batch.number
 
@@ -68,14 +72,15 @@ class CommittedTable:
         """The current rows. Later commits don't change the returned DataFrame."""
         return self._scan(self._latest().segments)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows, and return them as they were stored."""
-        if self.has_applied(batch):
-            return self._scan({})
-        base = self._latest()
-        added = {self._write_segment(rows): None}
-        self._commit(base, base.segments | added, batch)
-        return self._scan(added)
+    def last_written(self) -> DataFrame:
+        """The rows that the latest commit stored."""
+        return self._scan(dict(list(self._latest().segments.items())[-1:]))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows."""
+        if not self.has_applied(batch):
+            base = self._latest()
+            self._commit(base, base.segments | {self._write_segment(rows): None}, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""

@@ -9,7 +9,7 @@ from tillscope.operators.bots import BURST_EVENTS
 from tillscope.operators.joins import upsert
 from tillscope.operators.prepare import parse_event_time, timed_events
 from tillscope.sources.committed_table import Batch, CommittedTable
-from tillscope.streaming.job import DatedTable, StreamJob, values_in
+from tillscope.streaming.job import DatedTable, StreamJob, raw_columns, values_in
 
 _SCHEMA = "user_id bigint, minute_start timestamp_ntz, num_events bigint, num_purchases bigint"
 _KEYS = ["user_id", "minute_start"]
@@ -21,9 +21,11 @@ class BurstAlerts(StreamJob):
 
     A late row can push any earlier minute over the limit, and there are nearly as many
     user-minutes as events. So each batch appends its counts to a table, and then adds up the
-    stored counts of just the user-minutes that it touched.
+    stored counts of just the dates that it touched.
     """
 
+    source_schema = raw_columns("event_time", "event_type", "user_id")
+
     def __init__(self, spark: SparkSession, folder: str, burst_events: int = BURST_EVENTS):
         super().__init__(spark, folder)
         self._burst_events = burst_events
@@ -42,7 +44,7 @@ class BurstAlerts(StreamJob):
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self._counts.append(rows.groupBy(*_KEYS, "date").agg(*sums_of(_COUNTS)), batch)
         bursts = (
-            self._counts.on(values_in(rows, "date"))
+            self._counts.on(values_in(self._counts.last_written(), "date"))
             .groupBy(*_KEYS)
             .agg(*sums_of(_COUNTS))
             .where(F.col("num_events") >= self._burst_events)

@@ -10,7 +10,7 @@ from tillscope.operators.joins import lookup
 from tillscope.operators.journeys import JOURNEY, checkout_steps, match_carts
 from tillscope.operators.prepare import parse_event_time
 from tillscope.sources.committed_table import Batch
-from tillscope.streaming.job import DatedTable, StreamJob, values_in
+from tillscope.streaming.job import DatedTable, StreamJob, raw_columns, values_in
 
 _JOURNEY = "user_session string, product_id bigint"
 _STEPS = f"{_JOURNEY}, event_time timestamp_ntz, event_type string"
@@ -26,6 +26,8 @@ class CartMatches(StreamJob):
     batch matches anew the journeys that it touched, on its own and the adjoining dates.
     """
 
+    source_schema = raw_columns("event_time", "event_type", *JOURNEY)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._steps = DatedTable(spark, f"{folder}/steps", _STEPS)
@@ -35,9 +37,10 @@ class CartMatches(StreamJob):
         return checkout_steps(parse_event_time(raw)).select("*", date_of())
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self._steps.append(rows, batch)
-        dates = {day + timedelta(shift) for day in values_in(rows, "date") for shift in (-1, 0, 1)}
-        touched = lookup(self._steps.on(dates), rows.select(*JOURNEY).distinct(), JOURNEY, "left_semi")
+        self._steps.append(rows.distinct(), batch)
+        new = self._steps.last_written()
+        dates = {day + timedelta(shift) for day in values_in(new, "date") for shift in (-1, 0, 1)}
+        touched = lookup(self._steps.on(dates), new.select(*JOURNEY).distinct(), JOURNEY)
         self._matches.append(match_carts(touched).select("*", date_of("purchase_time")), batch)
 
     def result(self) -> DataFrame:

@@ -8,15 +8,15 @@ from tillscope.operators.joins import upsert
 from tillscope.operators.prepare import prepare_events
 from tillscope.schema import AMOUNT, METRICS_DDL
 from tillscope.sources.committed_table import Batch, CommittedTable
-from tillscope.streaming.job import StreamJob
+from tillscope.streaming.job import AggregatingJob, raw_columns
 
 _SCHEMA = f"hour_start timestamp_ntz, {METRICS_DDL}, turnover {AMOUNT.simpleString()}"
 
 
-class HourlyActivity(StreamJob):
+class HourlyActivity(AggregatingJob):
     """One current row per hour. The state is as small as the result: 24 rows a day."""
 
-    output_mode = "update"
+    source_schema = raw_columns("event_time", "event_type", "price")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

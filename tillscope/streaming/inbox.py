@@ -29,7 +29,7 @@ def replay(job: StreamJob, raw: DataFrame, batches: int = 3) -> DataFrame:
     """
     inbox = Location(job.spark, f"{job.folder}/inbox")
     if not inbox.exists():
-        _deliver(raw, batches, inbox)
+        _deliver(raw.select(*job.source_schema.fieldNames()), batches, inbox)
     files_per_batch = math.ceil(len(inbox.names()) / batches)
     return job.catch_up(read_inbox(job.spark, str(inbox), job.source_schema, files_per_batch))
 

@@ -10,10 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillscope.functions.time import month_of
-from tillscope.schema import SHOP_EVENTS
+from tillscope.schema import RAW_EVENT
 from tillscope.sources.committed_table import Batch, CommittedTable
 
 
+def raw_columns(*names: str) -> StructType:
+    """The declared schema of a stream that needs only some of the event columns."""
+    return StructType([RAW_EVENT[name] for name in names])
+
+
 class StreamJob(ABC):
     """A stream from raw events into tables under one folder, which also holds its checkpoint.
 
@@ -21,7 +26,7 @@ class StreamJob(ABC):
     skips the numbers it has committed. So no row is lost or doubled.
     """
 
-    source_schema: StructType = SHOP_EVENTS
+    source_schema: StructType
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -57,13 +62,22 @@ class StreamJob(ABC):
         self.start(raw).awaitTermination()
         return self.result()
 
+    def _handle_batch(self, rows: DataFrame, number: int) -> None:
+        self.store(rows, Batch("stream", number))
+
+
+class AggregatingJob(StreamJob):
+    """A job whose changes are the updated rows of a running aggregate that Spark keeps."""
+
+    output_mode = "update"
+
     def _handle_batch(self, rows: DataFrame, number: int) -> None:
         rows.persist()
         try:
             # Spark saves its own state as the rows are computed, so that must happen even for
             # a batch that the tables already have.
             rows.count()
-            self.store(rows, Batch("stream", number))
+            super()._handle_batch(rows, number)
         finally:
             rows.unpersist()
 
@@ -74,9 +88,9 @@ class DatedTable(CommittedTable):
     def __init__(self, spark: SparkSession, path: str, columns: str):
         super().__init__(spark, path, f"{columns}, date date, month string", ["month"])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         in_date_order = rows.select("*", month_of("date")).sortWithinPartitions("month", "date")
-        return super().append(in_date_order, batch)
+        super().append(in_date_order, batch)
 
     def on(self, dates: Collection[date]) -> DataFrame:
         """The rows of some dates. Folders skip other months, and file statistics other days."""

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators.joins import upsert
 from tillscope.operators.popularity import TOP_PRODUCTS, purchases_by_month
-from tillscope.operators.prepare import prepare_events
+from tillscope.operators.prepare import parse_event_time
 from tillscope.operators.ranking import top_with_ties
 from tillscope.sources.committed_table import Batch, CommittedTable
-from tillscope.streaming.job import StreamJob
+from tillscope.streaming.job import AggregatingJob, raw_columns
 
 _SCHEMA = "purchase_count bigint, product_id bigint, rank bigint, month string"
 
 
-class PopularProducts(StreamJob):
+class PopularProducts(AggregatingJob):
     """The top ``k`` products of each month, ties kept.
 
     Spark keeps the count of every product and month. Counts only rise, so a product can enter
@@ -20,7 +20,7 @@ class PopularProducts(StreamJob):
     the previous ranking is enough.
     """
 
-    output_mode = "update"
+    source_schema = raw_columns("event_time", "event_type", "product_id")
 
     def __init__(self, spark: SparkSession, folder: str, k: int = TOP_PRODUCTS):
         super().__init__(spark, folder)
@@ -28,7 +28,7 @@ class PopularProducts(StreamJob):
         self._ranking = CommittedTable(spark, f"{folder}/ranking", _SCHEMA)
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        return purchases_by_month(prepare_events(raw), "product_id")
+        return purchases_by_month(parse_event_time(raw), "product_id")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         contenders = upsert(self._ranking.read().drop("rank"), rows, ["month", "product_id"])
