@@ -91,7 +91,7 @@ def awkward_log(seed, size=2500):
             user=rng.choice([None, -1, 0, 1, 1, 1, 2**62, rng.randrange(60)]),
             product=rng.choice([None, -1, 0, 1, 1, rng.randrange(8), rng.randrange(400)]),
             price=rng.choice(prices),
-            session=rng.choice([None, "", "hot", "hot", f"s{rng.randrange(9)}", f"t{rng.random()}"]),
+            session=rng.choice([None, "", "hot", "hot", str(rng.randrange(9)), str(rng.random())]),
             brand=rng.choice([None, None, *AWKWARD_TEXTS]),
             category_code=rng.choice(categories),
             category_id=rng.choice([None, 7]),

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import as_dict, assert_same_rows, rows_of
+from tests.compare import as_dict, assert_same_rows
 from tillscope.schema import REPORT_COLUMNS
 from tillscope.sources.event_csv import list_logs, read_event_csv, read_event_lines
 
@@ -82,7 +82,8 @@ def test_quoting_agrees_with_the_csv_module_across_splits(read, tmp_path, config
 def test_lines_keep_their_text_and_are_measured_against_the_header(spark, tmp_path):
     fits = {"1,a": True, "1,": True, ' 1,"a,b"': True, "1": False, "1,a,": False, '"1,a"': False}
     (tmp_path / "log.csv").write_text("\n".join(["user_id,brand", *fits]))
-    assert as_dict(read_event_lines(spark, str(tmp_path / "log.csv")), "line", "fits_header") == fits
+    lines = read_event_lines(spark, str(tmp_path / "log.csv"))
+    assert as_dict(lines, "line", "fits_header") == fits
 
 
 def test_missing_logs_are_an_error(spark, tmp_path):

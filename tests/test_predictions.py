@@ -113,8 +113,8 @@ class TestCartConversion:
         columns = ("cart_time", "user_session", "product_id", "score")
         time, *case, score = rows_of(scored.where("purchased"), *columns)[100]
         so_far = events.where(f"event_time <= TIMESTAMP_NTZ '{time}'")
-        rescored = rows_of(predict_cart_conversion(so_far, HOLDOUT_START, f"{tmp_path}/b"), *columns)
-        assert (time, *case, pytest.approx(score, abs=1e-6)) in rescored
+        rescored = predict_cart_conversion(so_far, HOLDOUT_START, f"{tmp_path}/blind")
+        assert (time, *case, pytest.approx(score, abs=1e-6)) in rows_of(rescored, *columns)
 
     def test_without_history_every_cart_is_a_toss_up(self, events_of, tmp_path):
         events = events_of([event(datetime(2020, 4, 2), "cart", user=None, price=None)])

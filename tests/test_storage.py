@@ -80,9 +80,10 @@ def test_a_workspace_lives_in_the_shared_folder_and_removes_only_itself(spark, t
     assert list(tmp_path.iterdir()) == [Path(tmp_path, "other")]
 
 
-def test_an_existing_folder_cannot_become_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        TemporaryFolder(spark, tmp_path)
+def test_temporary_folders_never_coincide(spark, tmp_path):
+    first, second = (TemporaryFolder(spark, str(tmp_path), "same") for _ in range(2))
+    first.discard()
+    assert not first.exists() and second.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -50,7 +50,7 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
     spark, awkward_tables, tmp_path, job, commit
 ):
     raw = (read_late_events if job is LateFeed else read_shop_events)(spark, awkward_tables)
-    with stop_at_commit(commit), pytest.raises(StreamingQueryException, match="stopped by the test"):
+    with stop_at_commit(commit), pytest.raises(StreamingQueryException, match="by the test"):
         replay(job(spark, str(tmp_path)), raw)
     result = replay(job(spark, str(tmp_path)), raw)
     assert_matches_sql(publish(result), EXPECTED_SQL[job], awkward_tables)

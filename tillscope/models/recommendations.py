@@ -113,7 +113,7 @@ def recommend_products(
     owned = interactions.where(F.col("num_purchases") > 0)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(places, _charts(entries), ["chart", "place"])
+        lookup(places, materialize(_charts(entries)), ["chart", "place"])
         .groupBy("user_id", "product_id")
         .agg(F.max(score).alias("score"))
         .join(owned, ["user_id", "product_id"], "left_anti")

@@ -30,7 +30,11 @@ def user_month_features(events: DataFrame) -> DataFrame:
         .agg(F.max("event_time").alias("last"), F.count("*").alias("rows"), count_type("purchase"))
         .repartition("user_id")  # a user has one row per date by now; this serves both steps below
         .groupBy("user_id", month_start("date"))
-        .agg(F.max("last").alias("last"), F.count("*").alias("days"), *sums_of(["rows", "num_purchases"]))
+        .agg(
+            F.max("last").alias("last"),
+            F.count("*").alias("days"),
+            *sums_of(["rows", "num_purchases"]),
+        )
     )
     history = Window.partitionBy("user_id").orderBy(F.year("month") * 12 + F.month("month"))
 

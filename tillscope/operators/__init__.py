@@ -3,4 +3,7 @@
 An argument named ``events`` is a prepared log (see :func:`prepare.prepare_events`). Unless a
 function says otherwise, repeated rows all count, a missing user or date is a group of its own,
 and money stays decimal.
+
+Most analyses only build a plan. Those that need an intermediate result more than once compute it
+when they are called, and keep it in the shared folder (see :mod:`tillscope.workspace`).
 """

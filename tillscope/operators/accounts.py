@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import all_present
 from tillscope.operators.activity import TOP_USERS
 from tillscope.operators.joins import lookup
 from tillscope.operators.prepare import purchases
@@ -47,9 +46,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
     workspace = Workspace(spark, "links")
     links = workspace.save(links)
     while not _only_stars(links):
-        with workspace:
-            workspace = Workspace(spark, "links")
-            links = workspace.save(_small_star(_large_star(links)))
+        previous, workspace = workspace, Workspace(spark, "links")
+        links = workspace.save(_small_star(_large_star(links)))
+        previous.discard()
     roots = links.select("low", "low").distinct()
     return links.select("high", "low").union(roots).toDF("node", "root")
 
@@ -59,7 +58,7 @@ def linked_accounts(events: DataFrame) -> DataFrame:
 
     The users of a session are each linked to its lowest user, and not to one another.
     """
-    logins = events.where(all_present(["user_session", "user_id"])).select("user_session", "user_id")
+    logins = events.select("user_session", "user_id").dropna()
     shared_sessions = materialize(
         logins.groupBy("user_session")
         .agg(F.min("user_id").alias("low"), F.max("user_id").alias("top"))

@@ -39,6 +39,7 @@ def _count_pairs(items: DataFrame, block_size: int) -> DataFrame:
     )
     rows = placed.toDF("basket", "product_a", "block_a", "block_b")
     columns = placed.toDF("basket", "product_b", "block_b", "block_a")
+    # A broadcast join would leave all tiles of a basket in the task that read it.
     return (
         rows.join(columns.hint("merge"), ["basket", "block_a", "block_b"])
         .where(F.col("product_a") < F.col("product_b"))

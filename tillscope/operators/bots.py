@@ -42,7 +42,9 @@ def leader_bot_check(events: DataFrame) -> DataFrame:
         .groupBy(date_of(), "user_id")
         .agg(F.count("*").alias("num_events"), count_type("purchase"))
     )
-    leaders = materialize(top_with_ties(user_days, "date", "num_events", 1).select(*keys, "num_events"))
+    leaders = materialize(
+        top_with_ties(user_days, "date", "num_events", 1).select(*keys, "num_events")
+    )
 
     def of_leading_users(table: DataFrame) -> DataFrame:
         return lookup(table, leaders.select("user_id"), ["user_id"], "left_semi")
@@ -104,6 +106,7 @@ def _timing(events: DataFrame) -> DataFrame:
     """Per user: the busiest minute, the longest day, and how much the pauses vary."""
     moments = ["pauses", "pause_sum", "pause_squares"]
     pause = F.when(F.col("pause") <= _RHYTHM_MAX_PAUSE, F.col("pause"))
+    same_hour = F.col("pause") <= F.pmod("second", F.lit(HOUR))
     users = (
         timed_events(events, "user_id")
         .groupBy("user_id", date_of(), to_seconds())
@@ -112,16 +115,13 @@ def _timing(events: DataFrame) -> DataFrame:
         .groupBy("user_id", "date", slot_of("second", MINUTE))
         .agg(
             F.sum("count").alias("count"),
+            F.sum(F.when(same_hour, 0).otherwise(1)).alias("hours"),
             F.count(pause).alias("pauses"),
             F.sum(pause).alias("pause_sum"),
             F.sum(pause * pause).alias("pause_squares"),
         )
         .groupBy("user_id", "date")
-        .agg(
-            F.max("count").alias("peak_per_minute"),
-            F.count_distinct(F.floor(F.col("slot") / (HOUR // MINUTE))).alias("hours"),
-            *sums_of(moments),
-        )
+        .agg(F.max("count").alias("peak_per_minute"), *sums_of(["hours", *moments]))
         .groupBy("user_id")
         .agg(
             F.max("peak_per_minute").alias("peak_per_minute"),
@@ -179,11 +179,11 @@ def bot_scores(events: DataFrame, tolerance: float = 3.0) -> DataFrame:
 
     excesses = {name: excess(signal, norm) for (name, signal), norm in zip(signals.items(), norms)}
     distance = sum(F.col(name) ** 2 for name in signals)
-    strongest = F.greatest(*(F.struct(F.col(n).alias("size"), F.lit(n).alias("name")) for n in signals))
+    largest = F.coalesce(*(F.when(F.col(name) == F.greatest(*signals), name) for name in signals))
     return (
         users.withColumns(excesses)
         .withColumn("score", distance / (distance + tolerance**2))
         .withColumn("suspected", F.col("score") >= 0.5)
-        .withColumn("reason", F.when(F.col("suspected"), strongest["name"]))
+        .withColumn("reason", F.when(F.col("suspected"), largest))
         .drop(*signals)
     )

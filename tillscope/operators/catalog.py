@@ -23,7 +23,9 @@ def popular_brands_backfilled(events: DataFrame, k: int = TOP_BRANDS) -> DataFra
         .agg(F.count("*").alias("num_rows"), count_type("purchase"))
     )
     bought = F.col("num_purchases")
-    labelled = labels.select("brand", bought.alias("purchase_count"), F.lit(0).alias("filled_count"))
+    labelled = labels.select(
+        "brand", bought.alias("purchase_count"), F.lit(0).alias("filled_count")
+    )
     unlabelled = F.sum(F.when(F.isnull("brand"), bought))
     filled = labels.groupBy("product_id").agg(
         most_frequent("brand", "num_rows").alias("brand"),

@@ -31,7 +31,11 @@ def daily_user_sketches(events: DataFrame, precision: int = 15) -> DataFrame:
 
 def estimate_active_users(sketches: DataFrame) -> DataFrame:
     """From daily sketches, the distinct users and buyers per day, per month and in total."""
-    periods = {"day": F.col("date").cast("string"), "month": month_of("date"), "total": F.lit("all")}
+    periods = {
+        "day": F.col("date").cast("string"),
+        "month": month_of("date"),
+        "total": F.lit("all"),
+    }
     groups = ["users", "buyers"]
     return (
         sketches.withColumns(periods)

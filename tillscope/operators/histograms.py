@@ -20,7 +20,9 @@ from tillscope.workspace import materialize
 BINS = 20
 
 
-def _count_days(days: DataFrame, own_bin: Column, last_bin: Column, lo: Column, hi: Column):
+def _count_days(
+    days: DataFrame, own_bin: Column, last_bin: Column, lo: Column, hi: Column
+) -> DataFrame:
     """Offer every day to all bins of its metric, which keeps the empty bins without a join."""
     return (
         days.withColumn("bin", F.explode(F.sequence(F.lit(0), last_bin.cast("long"))))

@@ -4,7 +4,7 @@ One account or session can hold a large part of the log, so no function here sor
 a key. Events are first summarised per slot of time, and a key then has at most one row per slot.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.metrics import count_type, is_type, sums_of
@@ -15,6 +15,7 @@ from tillscope.operators.prepare import timed_events
 from tillscope.workspace import materialize
 
 JOURNEY = ("user_session", "product_id")
+CART_FATES = ("converted", "removed", "abandoned")
 
 
 def user_visits(events: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
@@ -70,7 +71,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     """
     steps = timed_events(events, *JOURNEY).where(is_type("view", "cart", "purchase"))
 
-    def time_of(event_type: str):
+    def time_of(event_type: str) -> Column:
         return F.when(is_type(event_type), F.col("event_time"))
 
     journeys = (
@@ -134,7 +135,7 @@ def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
     carts = rows.where(is_type("cart")).select(*keys, "second", "price")
     outcome_types = ("purchase", "remove_from_cart")
 
-    def seconds_of(event_type: str, slots_ahead: int):
+    def seconds_of(event_type: str, slots_ahead: int) -> Column:
         return F.when(is_type(event_type) & (F.col("ahead") == slots_ahead), F.col("second"))
 
     outcomes = (
@@ -148,7 +149,7 @@ def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
         )
     )
 
-    def follows(event_type: str):
+    def follows(event_type: str) -> Column:
         in_this_slot = F.col(f"last_{event_type}") >= F.col("second")
         return in_this_slot | (F.col(f"next_{event_type}") <= F.col("second") + patience)
 
@@ -163,7 +164,7 @@ def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
         .groupBy("product_id")
         .agg(
             F.count("*").alias("carts"),
-            *(F.count_if(F.col("fate") == f).alias(f) for f in ("converted", "removed", "abandoned")),
+            *(F.count_if(F.col("fate") == name).alias(name) for name in CART_FATES),
             F.sum(F.when(F.col("fate") == "abandoned", F.col("price"))).alias("abandoned_value"),
         )
     )

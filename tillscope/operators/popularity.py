@@ -86,9 +86,7 @@ def rank_movers(events: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     Both ranks are given even when they lie beyond ``k``, and are null in a month in which the
     product was not bought. A month is compared only if it and the one before have purchases.
     """
-    counts = materialize(
-        _count_purchases(timed_events(events), "product_id", month_start()),
-    )
+    counts = materialize(_count_purchases(timed_events(events), "product_id", month_start()))
     ranks = rank_counts(counts, "month", "purchase_count")
     next_month = F.add_months("month", 1).alias("month")
     months = counts.select("month").distinct()
@@ -102,5 +100,5 @@ def rank_movers(events: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
         current.join(previous, ["month", "product_id"], "full")
         .where(is_listed | was_listed)
         .join(F.broadcast(comparable), "month", "left_semi")  # one row per calendar month
-        .select(month_of("month"), "product_id", "rank", "previous_rank", movement.alias("movement"))
+        .withColumns({"month": month_of("month"), "movement": movement})
     )

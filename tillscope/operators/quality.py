@@ -26,12 +26,13 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def unseen_events(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered rows whose event is not among the stored ones.
+def mark_new_events(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether an offered event is missing from the stored ones.
 
-    A direct anti join would shuffle all that is stored. Finding the matches first lets Spark
+    An outer or anti join would shuffle all that is stored. Finding the matches first lets Spark
     filter the stored rows where they lie whenever the offer is small enough to broadcast.
     """
     offered_events = offered.select(*EVENT_IDENTITY)
     matches = lookup(stored.select(*EVENT_IDENTITY), offered_events, EVENT_IDENTITY, "left_semi")
-    return lookup(offered, matches.distinct(), EVENT_IDENTITY, "left_anti")
+    known = matches.distinct().withColumn("is_new", F.lit(False))
+    return lookup(offered, known, EVENT_IDENTITY, "left").fillna({"is_new": True})

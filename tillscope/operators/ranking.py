@@ -7,9 +7,10 @@ first, in a small table, and then filter or label the rows where they are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import as_column
 from tillscope.operators.joins import lookup
 from tillscope.workspace import materialize
 
@@ -61,7 +62,7 @@ def with_preceding_total(
         table.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
     )
 
-    def sum_before(value: Column | str, window: Window) -> Column:
+    def sum_before(value: Column | str, window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
@@ -80,5 +81,5 @@ def with_preceding_total(
 
 def most_frequent(value: Column | str, count: str) -> Column:
     """Aggregate over counted values: the commonest non-null one, and the lowest on a tie."""
-    candidate = F.struct((-F.col(count)).alias("rarity"), F.coalesce(value).alias("value"))
+    candidate = F.struct((-F.col(count)).alias("rarity"), as_column(value).alias("value"))
     return F.min(F.when(F.isnotnull(value), candidate))["value"]

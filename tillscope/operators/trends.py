@@ -1,6 +1,6 @@
 """Daily figures in the context of the days before them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.metrics import count_type
@@ -29,7 +29,8 @@ def daily_scorecard(events: DataFrame) -> DataFrame:
         )
     )
     this_month = Window.partitionBy(F.trunc("date", "month")).orderBy("date")
-    week_ago = Window.partitionBy(F.weekday("date")).orderBy(F.unix_date("date")).rangeBetween(-7, -7)
+    same_weekday = Window.partitionBy(F.weekday("date")).orderBy(F.unix_date("date"))
+    week_ago = same_weekday.rangeBetween(-7, -7)
     turnover = F.col("turnover").cast("double")
     return daily.select(
         "*",
@@ -93,7 +94,7 @@ def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 30))
     )
     age = F.col("age")
 
-    def users_where(condition):
+    def users_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("users")).otherwise(0))
 
     return (

@@ -47,8 +47,8 @@ class IncrementalSummary(ABC):
         """
         due = events.where(~F.col("log_file").isin(self._table.sources()))
         with Workspace(events.sparkSession, "batches") as workspace:
-            additions = workspace.save(self._summarize(due))
-            names = sorted(row.log_file for row in additions.select("log_file").distinct().collect())
+            additions = workspace.save(self._summarize(due).sortWithinPartitions("log_file"))
+            names = sorted(name for (name,) in additions.select("log_file").distinct().collect())
             for name in names:
                 added = additions.where(F.col("log_file") == name).drop("log_file")
                 merged = self._combine(self._table.read().unionByName(added))

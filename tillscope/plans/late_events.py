@@ -8,7 +8,7 @@ from tillscope.functions.columns import is_among
 from tillscope.functions.metrics import sums_of
 from tillscope.functions.money import amount_paid, to_price
 from tillscope.functions.time import month_of, parse_time
-from tillscope.operators.quality import unseen_events
+from tillscope.operators.quality import mark_new_events
 from tillscope.schema import EVENT_IDENTITY, RAW_EVENT
 from tillscope.sources.committed_table import Batch, CommittedTable
 from tillscope.workspace import materialize
@@ -44,7 +44,8 @@ class EventArchive:
             _with_month(late).groupBy(*EVENT_IDENTITY, "month").agg(F.count("*").alias("copies"))
         )
         months = [row.month for row in offered.select("month").distinct().collect()]
-        self._table.append(unseen_events(offered, before.where(is_among("month", months))))
+        marked = mark_new_events(offered, before.where(is_among("month", months)))
+        self._table.append(marked.where("is_new"))
         return _monthly_changes(before, offered, self._table.last_written())
 
 

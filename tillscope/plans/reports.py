@@ -128,7 +128,9 @@ PURCHASE_REPORTS = (
         source=popularity.null_counts,
         build=lambda counts: counts,
     ),
-    _best_seller_report(popularity.popular_products_by_month, f"product_id bigint, {_MONTHLY_RANK}"),
+    _best_seller_report(
+        popularity.popular_products_by_month, f"product_id bigint, {_MONTHLY_RANK}"
+    ),
     _best_seller_report(popularity.popular_brands_by_month, f"brand string, {_MONTHLY_RANK}"),
     _best_seller_report(
         popularity.popular_categories_by_month, f"category_code string, {_MONTHLY_RANK}"
@@ -142,7 +144,7 @@ ALL_REPORTS = (*EVENT_REPORTS, *PURCHASE_REPORTS)
 REPORTS_BY_NAME = {report.name: report for report in ALL_REPORTS}
 
 
-def manifest(spark: SparkSession, folder: str, reports: Sequence[Report] = ALL_REPORTS) -> DataFrame:
+def manifest(spark: SparkSession, folder: str, reports: Sequence[Report]) -> DataFrame:
     """``num_rows`` and ``control_total`` of each report, taken from the stored files."""
     rows = [
         report.read(spark, folder).select(
@@ -163,28 +165,32 @@ def manifest(spark: SparkSession, folder: str, reports: Sequence[Report] = ALL_R
     )
 
 
-def _refuse_to_overwrite(spark: SparkSession, folder: str, reports: Sequence[Report]) -> None:
+def write_reports(
+    events: DataFrame, folder: str, reports: Sequence[Report] = ALL_REPORTS, read_once: bool = False
+) -> None:
+    """Write reports side by side. If one of them exists, fail before any work is done.
+
+    ``read_once`` works from a columnar copy of the events, which pays if they come from text.
+    """
+    spark = events.sparkSession
     existing = [report.name for report in reports if report.location(spark, folder).exists()]
     if existing:
         raise FileExistsError(f"{folder} already holds {', '.join(existing)}")
-
-
-def write_reports(events: DataFrame, folder: str, reports: Sequence[Report] = ALL_REPORTS) -> None:
-    """Write reports side by side. If one of them exists, fail before any work is done."""
-    spark = events.sparkSession
-    _refuse_to_overwrite(spark, folder, reports)
-    readers = defaultdict(list)
+    by_source = defaultdict(list)
     for report in reports:
-        readers[report.source].append(report)
+        by_source[report.source].append(report)
+
+    with Workspace(spark, "reports") as workspace:
+        events = events.select(*REPORT_COLUMNS)
+        if read_once and len(by_source) > 1:
+            events = workspace.save(events)
 
-    def write_readers_of(source: Callable) -> None:
-        with Workspace(spark, "reports") as workspace:
-            table = source(events.select(*REPORT_COLUMNS))
-            if len(readers[source]) > 1:
-                table = workspace.save(table)
-            run_concurrently(spark, lambda report: report.write(table, folder), readers[source])
+        def write_from(source: Callable) -> None:
+            readers = by_source[source]
+            table = workspace.save(source(events)) if len(readers) > 1 else source(events)
+            run_concurrently(spark, lambda report: report.write(table, folder), readers)
 
-    run_concurrently(spark, write_readers_of, readers)
+        run_concurrently(spark, write_from, by_source)
 
 
 def event_reports(events: DataFrame, folder: str) -> DataFrame:
@@ -200,7 +206,7 @@ def purchase_reports(events: DataFrame, folder: str) -> DataFrame:
 
 
 def resume_reports(
-    events: DataFrame, folder: str, reports: Sequence[Report] = ALL_REPORTS
+    events: DataFrame, folder: str, reports: Sequence[Report] = ALL_REPORTS, read_once: bool = False
 ) -> DataFrame:
     """Complete a run that stopped. The manifest's ``action`` is ``kept`` or ``written``.
 
@@ -209,11 +215,12 @@ def resume_reports(
     """
     spark = events.sparkSession
     missing = [report for report in reports if not report.location(spark, folder).is_complete()]
+    set_aside = Location(spark, f"{folder}/_unfinished/{uuid.uuid4().hex}")
     for report in missing:
         remains = report.location(spark, folder)
         if remains.exists():
-            remains.rename(Location(spark, f"{folder}/_unfinished/{report.name}-{uuid.uuid4().hex}"))
-    write_reports(events, folder, missing)
+            remains.rename(set_aside / report.name)
+    write_reports(events, folder, missing, read_once)
 
     was_missing = F.col("report").isin([report.name for report in missing])
     action = F.when(was_missing, "written").otherwise("kept").alias("action")
@@ -224,11 +231,8 @@ def run_all(
     spark: SparkSession, logs: Sequence[str], folder: str, resume: bool = False
 ) -> DataFrame:
     """From CSV logs to all 21 reports; returns their manifest. The text is parsed only once."""
-    if not resume:
-        _refuse_to_overwrite(spark, folder, ALL_REPORTS)
-    with Workspace(spark, "events") as workspace:
-        events = workspace.save(prepare_events(read_event_csv(spark, logs)).select(*REPORT_COLUMNS))
-        if resume:
-            return resume_reports(events, folder)
-        write_reports(events, folder)
-    return manifest(spark, folder)
+    events = prepare_events(read_event_csv(spark, logs))
+    if resume:
+        return resume_reports(events, folder, ALL_REPORTS, read_once=True)
+    write_reports(events, folder, ALL_REPORTS, read_once=True)
+    return manifest(spark, folder, ALL_REPORTS)

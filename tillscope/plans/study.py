@@ -11,6 +11,7 @@ from tillscope.plans.reports import REPORTS_BY_NAME
 from tillscope.schema import AMOUNT, METRICS
 from tillscope.session import run_concurrently
 from tillscope.sources.report_csv import verify_report
+from tillscope.workspace import materialize
 
 STUDY_REPORTS = (
     REPORTS_BY_NAME["events_by_day"],
@@ -56,12 +57,13 @@ def report_findings(
     stored = [report.read(spark, folder) for report in STUDY_REPORTS]
     run_concurrently(spark, verify_report, stored)
     activity, turnover, top_users, top_spenders, top_products = stored
+    event_leaders = materialize(top_users.where(F.col("metric") == "num_events"))
     constant_sellers = always_ranked(top_products, "product_id", months)
     return union_batches(
         [
             _peaks(activity, METRICS),
             _peaks(turnover, ["turnover"]),
-            *_leader_findings(top_users.where(F.col("metric") == "num_events"), "event", "value"),
+            *_leader_findings(event_leaders, "event", "value"),
             *_leader_findings(top_spenders, "spending", "spending"),
             _finding(constant_sellers, "always_ranked", id="product_id"),
         ]

@@ -49,7 +49,8 @@ WITH quotes AS (
     WHERE ts IS NOT NULL AND product_id IS NOT NULL AND amount > 0 GROUP BY 1, 2, 3
 ),
 days AS (
-    SELECT product_id, date, first(amount ORDER BY seen DESC, amount) AS usual, sum(bought) AS bought
+    SELECT product_id, date, first(amount ORDER BY seen DESC, amount) AS usual,
+           sum(bought) AS bought
     FROM quotes GROUP BY 1, 2
 ),
 runs AS (

@@ -23,7 +23,9 @@ def _event_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frequency_sql(leaders: str) -> str:
-    return f"SELECT user_id, count(*) AS periods_led FROM ({leaders}) GROUP BY 1 HAVING user_id NOTNULL"
+    return f"""
+    SELECT user_id, count(*) AS periods_led FROM ({leaders}) WHERE user_id IS NOT NULL GROUP BY 1
+    """
 
 
 def event_share(spark: SparkSession, data_dir: str) -> DataFrame:

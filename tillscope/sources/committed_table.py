@@ -8,20 +8,19 @@ new folder, which counts only once a small commit file names it::
     commits/0000000003.json
 
 Nothing is changed in place or deleted, so readers are never disturbed. A table takes one writer
-at a time; of two that start from the same version, the later one fails.
+at a time.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.functions.columns import is_among
+from tillscope.functions.columns import any_of, is_among
 from tillscope.sources.filesystem import Location
 
 
@@ -32,14 +31,24 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-@dataclass
-class _Commit:
-    version: int = 0
-    # Per source, the number of the last batch that has been applied.
-    applied: dict[str, int] = field(default_factory=dict)
-    # Per current segment, its values of the first partition column that are still current,
-    # or None if all are.
-    segments: dict[str, list | None] = field(default_factory=dict)
+class _Segment(NamedTuple):
+    """The folder of one write. The lists hold values of the first partition column."""
+
+    id: str
+    holds: list | None = None  # None if it may hold any
+    superseded: Sequence = ()
+
+    def without(self, values: Collection) -> "_Segment":
+        if self.holds is None:
+            return self._replace(superseded=list({*self.superseded, *values}))
+        lost = set(self.holds).intersection(values)
+        return _Segment(self.id, list(set(self.holds) - lost), [*self.superseded, *lost])
+
+
+class _Commit(NamedTuple):
+    version: int
+    applied: dict[str, int]  # the number of each source's last batch
+    segments: list[_Segment]
 
 
 class CommittedTable:
@@ -60,6 +69,7 @@ class CommittedTable:
         self._commits = Location(spark, f"{path}/commits")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        self._seen = _Commit(0, {}, [])
 
     def sources(self) -> list[str]:
         """The sources of which a batch has been applied."""
@@ -74,81 +84,74 @@ class CommittedTable:
 
     def last_written(self) -> DataFrame:
         """The rows that the latest commit stored."""
-        return self._scan(dict(list(self._latest().segments.items())[-1:]))
+        return self._scan(self._latest().segments[-1:])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        if not self.has_applied(batch):
-            base = self._latest()
-            self._commit(base, base.segments | {self._write_segment(rows): None}, batch)
+        self._write(rows, batch, kept=self._latest().segments)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
-        if not self.has_applied(batch):
-            self._commit(self._latest(), {self._write_segment(rows): None}, batch)
+        self._write(rows, batch, kept=[])
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection[str | None], batch: Batch | None = None
     ) -> None:
         """Make ``rows`` the content for these values of the first partition column.
 
-        A value for which no row is given ends up empty. A table that is written this way can't
-        also be written with :meth:`append` or :meth:`replace`.
+        All rows must have one of the values. A value for which no row is given ends up empty.
         """
-        if self.has_applied(batch):
-            return
-        base = self._latest()
-        if None in base.segments.values():
-            raise ValueError("this table is not written partition by partition")
-        segments = {
-            segment: [value for value in current if value not in values]
-            for segment, current in base.segments.items()
-        }
-        segments[self._write_segment(rows)] = list(values)
-        self._commit(base, {name: kept for name, kept in segments.items() if kept}, batch)
+        trimmed = (segment.without(values) for segment in self._latest().segments)
+        self._write(rows, batch, kept=[s for s in trimmed if s.holds != []], holds=list(values))
 
     def compact(self) -> None:
         """Rewrite the current rows as one segment, after many small batches."""
-        base = self._latest()
-        parts = list(base.segments.values())
-        values = None if None in parts else [value for part in parts for value in part]
-        self._commit(base, {self._write_segment(self._scan(base.segments)): values}, None)
+        self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of failed writes, for a retention policy to remove."""
-        current = {f"segment={segment}" for segment in self._latest().segments}
+        current = {f"segment={segment.id}" for segment in self._latest().segments}
         return [f"{self._data}/{name}" for name in self._data.names() if name not in current]
 
-    def _latest(self) -> _Commit:
-        names = self._commits.names()
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads((self._commits / names[-1]).first_line()))
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:010d}.json"
 
-    def _scan(self, segments: dict[str, list | None]) -> DataFrame:
+    def _latest(self) -> _Commit:
+        """Look on from the last commit seen, so that a long history is listed only once."""
+        version = self._seen.version or len(self._commits.names())
+        while self._commit_file(version + 1).exists():
+            version += 1
+        if version > self._seen.version:
+            commit = _Commit(**json.loads(self._commit_file(version).first_line()))
+            self._seen = commit._replace(segments=[_Segment(*fields) for fields in commit.segments])
+        return self._seen
+
+    def _scan(self, segments: list[_Segment]) -> DataFrame:
         if not segments:
-            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema)
-            return self._spark.range(0).select(*nulls).limit(0)
+            return self._spark.range(0).select().to(self._schema).limit(0)
         rows = (
             self._spark.read.schema(StructType([*self._schema]).add("segment", "string"))
             .option("basePath", str(self._data))
-            .parquet(*(f"{self._data.pattern}/segment={segment}" for segment in segments))
+            .parquet(*(f"{self._data.pattern}/segment={segment.id}" for segment in segments))
+        )
+        is_superseded = any_of(
+            (F.col("segment") == segment.id) & is_among(self._partition_by[0], segment.superseded)
+            for segment in segments
+            if segment.superseded
         )
-        for segment, values in segments.items():
-            if values is not None:
-                is_current = is_among(self._partition_by[0], values)
-                rows = rows.where((F.col("segment") != segment) | is_current)
-        return rows.select(*self._schema.fieldNames())
-
-    def _write_segment(self, rows: DataFrame) -> str:
-        segment = uuid.uuid4().hex
-        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._schema))
-        typed.write.partitionBy(self._partition_by).parquet(f"{self._data}/segment={segment}")
-        return segment
-
-    def _commit(self, base: _Commit, segments: dict, batch: Batch | None) -> None:
+        return rows.where(~is_superseded).to(self._schema)
+
+    def _write(
+        self, rows: DataFrame, batch: Batch | None, kept: list[_Segment], holds: list | None = None
+    ) -> None:
+        if self.has_applied(batch):
+            return
+        base, segment = self._latest(), _Segment(uuid.uuid4().hex, holds)
+        writer = rows.select(*self._schema.fieldNames()).to(self._schema).write
+        writer.partitionBy(self._partition_by).parquet(f"{self._data}/segment={segment.id}")
+
         applied = base.applied | ({batch.source: batch.number} if batch else {})
-        commit = _Commit(base.version + 1, applied, segments)
-        draft = self._commits / f"_draft-{uuid.uuid4().hex}"
-        draft.create(json.dumps(asdict(commit)))
-        draft.rename(self._commits / f"{commit.version:010d}.json")
+        commit = _Commit(base.version + 1, applied, [*kept, segment])
+        draft = self._commits / f"_draft-{segment.id}"
+        draft.create(json.dumps(commit._asdict()))
+        draft.rename(self._commit_file(commit.version))

@@ -6,11 +6,13 @@ local paths, HDFS and object stores.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_SUCCESS_MARKER = "_SUCCESS"
+# The writer option on which Location.is_complete relies; some clusters turn it off.
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 class Location:
@@ -51,7 +53,7 @@ class Location:
 
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
-        return (self / _SUCCESS_MARKER).exists()
+        return (self / "_SUCCESS").exists()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, less those that Spark's readers treat as hidden."""
@@ -92,15 +94,13 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A folder that this object creates, and therefore the only kind that can be removed.
+    """A new, uniquely named folder under ``parent``, and the only kind that can be removed.
 
     It goes away with :meth:`discard`, or at the latest when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, path: object):
-        super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(str(self))
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillscope.sources.filesystem import Location
+from tillscope.sources.filesystem import MARK_WHEN_COMPLETE, Location
 
 HISTOGRAM_SCHEMA = "metric string, bin bigint, lo double, hi double, num_days bigint"
 
@@ -20,7 +20,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def _has_text(schema: StructType) -> bool:
@@ -34,7 +33,7 @@ def write_report_csv(report: DataFrame, path: str, header: bool = False) -> None
         # back as null for every type except text.
         name = report.columns[0]
         report = report.select(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name))
-    writer = report.write.options(**_DIALECT, **_MARK_WHEN_COMPLETE)
+    writer = report.write.options(**_DIALECT, **MARK_WHEN_COMPLETE)
     writer.csv(str(path), mode="errorifexists", header=header)
 
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillscope.sources.filesystem import Location
+from tillscope.sources.filesystem import MARK_WHEN_COMPLETE, Location
 from tillscope.streaming.job import StreamJob
 
 
@@ -15,7 +15,8 @@ def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The folder's files as a stream, oldest first. A batch takes all new files by default."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -24,22 +25,22 @@ def read_inbox(
 def replay(job: StreamJob, raw: DataFrame, batches: int = 3) -> DataFrame:
     """Backfill a job from a stored table, in the table's order and in about ``batches`` batches.
 
-    The table is first delivered to an inbox in the job's folder. A replay that was stopped
-    finds that inbox again and carries on. Returns the job's result.
+    The columns that the job needs are first delivered to an inbox in its folder. A replay that
+    was stopped finds that inbox again and carries on. Returns the job's result.
     """
-    inbox = Location(job.spark, f"{job.folder}/inbox")
-    if not inbox.exists():
+    attempts = Location(job.spark, f"{job.folder}/replay")
+    inbox = next((attempt for attempt in attempts.children() if attempt.is_complete()), None)
+    if inbox is None:
+        inbox = attempts / uuid.uuid4().hex
         _deliver(raw.select(*job.source_schema.fieldNames()), batches, inbox)
     files_per_batch = math.ceil(len(inbox.names()) / batches)
     return job.catch_up(read_inbox(job.spark, str(inbox), job.source_schema, files_per_batch))
 
 
 def _deliver(raw: DataFrame, min_files: int, inbox: Location) -> None:
-    """Write the files out of sight, date them in order, and then let them appear all at once."""
-    draft = Location(raw.sparkSession, f"{inbox}-draft-{uuid.uuid4().hex}")
+    """Write the table, and date its files in order, as that is the order of the stream."""
     rows_per_file = math.ceil(raw.count() / min_files)
-    raw.write.option("maxRecordsPerFile", rows_per_file).parquet(str(draft))
+    raw.write.options(maxRecordsPerFile=rows_per_file, **MARK_WHEN_COMPLETE).parquet(str(inbox))
     now = time.time()
-    for age, file in enumerate(reversed(draft.children())):
+    for age, file in enumerate(reversed(inbox.children())):
         file.set_modified(now - age)
-    draft.rename(inbox)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.time import date_of, parse_time
-from tillscope.operators.quality import unseen_events
+from tillscope.operators.quality import mark_new_events
 from tillscope.schema import EVENT_IDENTITY, LATE_EVENTS
 from tillscope.sources.committed_table import Batch, CommittedTable
 from tillscope.streaming.job import DatedTable, StreamJob, values_in
@@ -13,6 +13,16 @@ from tillscope.workspace import Workspace
 _COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in LATE_EVENTS)
 
 
+def _duplicates(events: DataFrame) -> DataFrame:
+    return events.select(
+        F.col("last_received_at").alias("received_at"),
+        *EVENT_IDENTITY,
+        "date",
+        F.lit("duplicate").alias("status"),
+        (F.col("copies") - F.col("is_new").cast("int")).alias("copies"),
+    ).where(F.col("copies") > 0)
+
+
 class LateFeed(StreamJob):
     """Passes each event on once, and sets all other rows aside with the reason.
 
@@ -29,7 +39,7 @@ class LateFeed(StreamJob):
         self._max_delay_hours = max_delay_hours
         self._accepted = DatedTable(spark, f"{folder}/accepted", _COLUMNS)
         self._quarantine = CommittedTable(
-            spark, f"{folder}/quarantine", f"{_COLUMNS}, date date, status string"
+            spark, f"{folder}/quarantine", f"{_COLUMNS}, date date, status string, copies bigint"
         )
 
     def changes(self, raw: DataFrame) -> DataFrame:
@@ -43,29 +53,39 @@ class LateFeed(StreamJob):
     def store(self, rows: DataFrame, batch: Batch) -> None:
         if self._accepted.has_applied(batch):
             return
-        timely = rows.where(F.isnull("status")).drop("status")
-        first_copies = timely.groupBy(*EVENT_IDENTITY, "date").agg(
-            F.min("received_at").alias("received_at")
+        timely = (
+            rows.where(F.isnull("status"))
+            .groupBy(*EVENT_IDENTITY, "date")
+            .agg(
+                F.min("received_at").alias("received_at"),
+                F.max("received_at").alias("last_received_at"),
+                F.count("*").alias("copies"),
+            )
         )
-        known = self._accepted.on(values_in(timely, "date"))
+        faulty = rows.dropna(subset="status").withColumn("copies", F.lit(1))
         with Workspace(self.spark, "late-feed") as workspace:
-            accepted = workspace.save(unseen_events(first_copies, known).select(*timely.columns))
-            duplicates = timely.exceptAll(accepted).withColumn("status", F.lit("duplicate"))
+            timely = workspace.save(timely)
+            known = self._accepted.on(values_in(timely, "date"))
+            events = workspace.save(mark_new_events(timely, known))
             # Accepted events are committed last: until then, a repeat of this batch must not
             # find them and take its own rows for duplicates.
-            self._quarantine.append(rows.dropna(subset="status").unionByName(duplicates), batch)
-            self._accepted.append(accepted, batch)
+            self._quarantine.append(faulty.unionByName(_duplicates(events)), batch)
+            self._accepted.append(events.where("is_new"), batch)
 
     def accepted(self) -> DataFrame:
         """The accepted events, as given."""
         return self._accepted.read().drop("month")
 
     def quarantine(self) -> DataFrame:
-        """All other rows, as given, with their ``status``."""
+        """All other rows with their ``status``.
+
+        A batch's duplicates of one event share a row, with the latest receipt and their number
+        in ``copies``.
+        """
         return self._quarantine.read()
 
     def result(self) -> DataFrame:
         """The number of rows per event date and status."""
-        accepted = self.accepted().withColumn("status", F.lit("accepted"))
+        accepted = self.accepted().withColumns({"status": F.lit("accepted"), "copies": F.lit(1)})
         rows = accepted.unionByName(self.quarantine())
-        return rows.groupBy("date", "status").agg(F.count("*").alias("num_rows"))
+        return rows.groupBy("date", "status").agg(F.sum("copies").alias("num_rows"))

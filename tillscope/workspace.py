@@ -30,7 +30,7 @@ class Workspace(TemporaryFolder):
     """A fresh folder for one job. As a context manager it is removed when the block ends."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, f"{shared_folder(spark)}/tillscope-{purpose}-{uuid.uuid4().hex}")
+        super().__init__(spark, shared_folder(spark), f"tillscope-{purpose}")
 
     def __enter__(self) -> Workspace:
         return self
