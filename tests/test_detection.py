@@ -30,6 +30,12 @@ def test_slow_crawlers_are_caught_and_people_are_not(spark, shop_tables, events_
     assert len(suspects) - len(fast) <= 0.002 * scores.count()
 
 
+def test_a_swarm_of_programs_does_not_become_the_norm(spark, shop_tables, events_of):
+    swarm = [event(0, user=-user) for user in range(1, 81) for _ in range(60)]
+    scores = bot_scores(load_events(spark, shop_tables).unionByName(events_of(swarm)))
+    assert scores.where("suspected AND user_id < 0").count() == 80
+
+
 def test_every_user_gets_a_score(spark, awkward_tables):
     scores = as_dict(bot_scores(load_events(spark, awkward_tables)), "user_id", "score")
     users = connect(awkward_tables).sql("SELECT user_id FROM shop_events WHERE user_id NOTNULL")

@@ -44,12 +44,14 @@ def test_columns_are_found_by_exact_name_in_each_header(read, tmp_path):
     (tmp_path / "d.csv").write_text("\n7,8\n")
     (tmp_path / "e.csv").write_text("product_id,user_id\n")
     (tmp_path / "f.csv.gz").write_bytes(gzip.compress(b"user_id\n9\n"))
+    (tmp_path / "g.csv").write_text("_metadata,,user_id,user_id,USER_ID\n1,2,3,4,5\n")
     assert as_dict(read(), "file_name", "product_id", "user_id") == {
         "a.csv": (1, 2),
         "b.csv": (3, 4),
         "c.csv": (None, None),
         "d.csv": (None, None),
         "f.csv.gz": (None, 9),
+        "g.csv": (None, 3),
     }
 
 

@@ -149,7 +149,7 @@ def _behaviour(events: DataFrame) -> DataFrame:
     return browsing.join(_timing(events), "user_id", "left")
 
 
-def bot_scores(events: DataFrame, tolerance: float = 3.0) -> DataFrame:
+def bot_scores(events: DataFrame, tolerance: float = 4.0) -> DataFrame:
     """Score every user from 0 to 1 by how unlike the other users they behave.
 
     There are four signals, so that a crawler that keeps its rate down is still caught:
@@ -160,8 +160,9 @@ def bot_scores(events: DataFrame, tolerance: float = 3.0) -> DataFrame:
     - ``sweep``: many products looked at for each one that was carted or bought.
 
     A signal counts by how far it exceeds the median user's, in units of the distance from the
-    median to the 99th percentile. The score passes 0.5, and the user is ``suspected``, when
-    these excesses together reach ``tolerance``; ``reason`` names the largest.
+    median to the 90th percentile, which holds while under a tenth of the users are programs. The
+    score passes 0.5, and the user is ``suspected``, when these excesses together reach
+    ``tolerance``; ``reason`` names the largest.
     """
     users = materialize(_behaviour(events))
     signals = {
@@ -170,7 +171,7 @@ def bot_scores(events: DataFrame, tolerance: float = 3.0) -> DataFrame:
         "rhythm": -F.log(F.least(F.col("pause_variation") + 0.05, F.lit(1))),
         "sweep": F.log1p("products_per_choice"),
     }
-    norms = users.select(*(F.percentile_approx(s, [0.5, 0.99]) for s in signals.values())).first()
+    norms = users.select(*(F.percentile_approx(s, [0.5, 0.9]) for s in signals.values())).first()
 
     def excess(signal: Column, norm: list[float] | None) -> Column:
         median, high = norm or (0.0, 0.0)

@@ -13,8 +13,9 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillscope.functions.money import parse_price
 from tillscope.operators.prepare import union_batches
@@ -39,13 +40,25 @@ class _Layout:
         return next(csv.reader([self.header])) or [""]
 
     @property
-    def schema(self) -> str:
-        return ", ".join(f"field_{position} string" for position in range(len(self.names)))
-
-    def scan(self, spark: SparkSession, files: list[str], schema: str, options: dict) -> DataFrame:
+    def fields(self) -> list[str]:
+        """Stand-ins for the names, which may be empty, repeated or otherwise unfit for Spark."""
+        return [f"field_{position}" for position in range(len(self.names))]
+
+    def read_fields(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        return self._scan(spark.read.options(**_RFC_4180), files, self.names, self.fields)
+
+    def read_lines(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        return self._scan(spark.read.options(**_WHOLE_LINES), files, [self.header], ["line"])
+
+    def _scan(
+        self, reader: DataFrameReader, files: list[str], names: list[str], aliases: list[str]
+    ) -> DataFrame:
+        # Columns go by position. Giving the real names merely spares a warning for every file.
+        usable = {name.lower() for name in names if name[:1].isalpha()}
+        declared = names if len(usable) == len(names) else aliases
+        schema = StructType([StructField(name, StringType()) for name in declared])
         # Spark skips blank lines first, so a blank header would cost the first event.
-        has_header = bool(self.header.strip())
-        rows = spark.read.schema(schema).options(**options).csv(files, header=has_header)
+        rows = reader.csv(files, schema, header=bool(self.header.strip())).toDF(*aliases)
         escaped = F.element_at(F.split("_metadata.file_path", "/"), -2 if self.in_folder else -1)
         name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
         return rows.withColumn("file_name", name)
@@ -54,7 +67,7 @@ class _Layout:
         def typed(name: str) -> Column:
             text = F.lit(None).cast("string")
             if name in self.names:
-                text = field(f"field_{self.names.index(name)}")
+                text = field(self.fields[self.names.index(name)])
             if name in ("product_id", "user_id"):
                 return text.try_cast("long")
             return parse_price(text) if name == "price" else text
@@ -96,9 +109,7 @@ def read_event_csv(spark: SparkSession, logs: Sequence[str] | str) -> DataFrame:
     Ids are integers and prices exact cents. ``event_time`` stays text.
     """
     return union_batches(
-        layout.scan(spark, files, layout.schema, _RFC_4180).select(
-            "file_name", *layout.event_columns(F.col)
-        )
+        layout.read_fields(spark, files).select("file_name", *layout.event_columns(F.col))
         for layout, files in _files_by_layout(spark, logs).items()
     )
 
@@ -111,10 +122,10 @@ def read_event_lines(spark: SparkSession, logs: Sequence[str] | str) -> DataFram
 
     def read(layout: _Layout, files: list[str]) -> DataFrame:
         options = {**_RFC_4180, "columnNameOfCorruptRecord": "misfit"}
-        fields = F.from_csv("line", f"{layout.schema}, misfit string", options)
+        schema = ", ".join(f"{name} string" for name in (*layout.fields, "misfit"))
         return (
-            layout.scan(spark, files, "line string", _WHOLE_LINES)
-            .withColumn("fields", fields)
+            layout.read_lines(spark, files)
+            .withColumn("fields", F.from_csv("line", schema, options))
             .select(
                 "file_name",
                 *layout.event_columns(F.col("fields").getField),
