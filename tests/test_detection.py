@@ -1,16 +1,18 @@
-"""Bots and promotions that were planted in a log must be found, and nothing else."""
+"""Bots, promotions and logging gaps that were planted in a log must be found, and nothing else."""
 
 import random
 from datetime import date
 
 import pytest
 
-from tests.compare import as_dict, connect, rows_of
+from tests.compare import as_dict, assert_matches_sql, connect, rows_of
 from tests.logs import event
 from tillscope.functions.time import DAY, HOUR
 from tillscope.models.promotions import promotion_calendar, promotion_effect
 from tillscope.operators.bots import bot_scores
+from tillscope.operators.trends import logging_gaps
 from tillscope.queries.bots import BURST_MINUTES_SQL
+from tillscope.queries.trends import LOGGING_GAPS_SQL
 from tillscope.sources.tables import load_events
 
 
@@ -74,3 +76,28 @@ def test_the_shops_three_promotions_are_found(spark, large_shop_tables):
     effects = promotion_effect(load_events(spark, large_shop_tables))
     gains = rows_of(effects.groupBy("promotion_start").sum("extra_turnover"))
     assert len(gains) == 3 and all(gain > 0 for _, gain in gains)
+
+
+def test_a_lost_event_type_is_a_gap_but_a_quiet_day_is_not(events_of):
+    usual = {"view": 400, "cart": 100, "remove_from_cart": 40, "purchase": 50}
+    days = [usual | {"remove_from_cart": 0}] * 3 + [usual] * 10
+    days += [{kind: count // 10 for kind, count in usual.items()}, usual | {"view": 9, "cart": 0}]
+    rows = [
+        event(day * DAY, kind)
+        for day, counts in enumerate(days)
+        for kind, count in counts.items()
+        for _ in range(count)
+    ]
+    assert rows_of(logging_gaps(events_of(rows)).drop("expected")) == [
+        ("num_carts", date(2020, 1, 15), date(2020, 1, 15), 0),
+        ("num_remove_from_carts", date(2020, 1, 1), date(2020, 1, 3), 0),
+        ("num_views", date(2020, 1, 15), date(2020, 1, 15), 9),
+    ]
+
+
+def test_the_shops_logging_gaps_are_found_and_its_promotions_are_not(spark, large_shop_tables):
+    gaps = logging_gaps(load_events(spark, large_shop_tables))
+    assert_matches_sql(gaps, LOGGING_GAPS_SQL, large_shop_tables)
+    lengths = {first: (last - first).days + 1 for _, first, last, *_ in rows_of(gaps)}
+    # October without removals, a day without purchases, and a day that lost most browsing.
+    assert sorted(lengths.values()) == [1, 1, 31]

@@ -56,13 +56,14 @@ def test_product_pagerank(spark, request, tables):
     assert scores == pytest.approx(plain_pagerank(plain_transitions(folder), 20), rel=1e-10)
 
 
-@pytest.mark.parametrize("steps", [1, 6])
+@pytest.mark.parametrize("steps, broadcast_limit", [(1, 100), (6, 100), (6, 0)])
 @pytest.mark.parametrize(
     "weights",
     [{(0, 1): 3, (0, 2): 1, (1, 3): 2, (4, 0): 1}, {(0, 1): 1, (1, 0): 5, (2, 1): 1}],
     ids=["with_dead_ends", "without_dead_ends"],
 )
-def test_pagerank_step_by_step(spark, weights, steps):
+def test_pagerank_step_by_step(spark, monkeypatch, weights, steps, broadcast_limit):
+    monkeypatch.setattr("tillscope.operators.pagerank.MAX_BROADCAST_NODES", broadcast_limit)
     rows = [(*edge, weight) for edge, weight in weights.items()]
     scores = pagerank(spark.createDataFrame(rows, "source long, target long, weight long"), steps)
     assert as_dict(scores, "node", "score") == pytest.approx(plain_pagerank(weights, steps))

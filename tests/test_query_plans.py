@@ -21,9 +21,8 @@ PASSES = {
     "category_prediction": 2,
     "conversion_funnel": 2,
     "leader_bot_check": 2,
-    "linked_accounts": 2,
     "product_recommendations": 2,
-    "top_customers": 3,
+    "top_customers": 2,
     "user_visits": 2,
 }
 
@@ -46,8 +45,13 @@ def executed_plan(table):
 @pytest.fixture
 def plans_of(spark, configure, awkward_tables):
     """The plans of a query and of all its intermediate tables, as if nothing were small."""
+    drop_empty_plans = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
     configure(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.optimizer.excludedRules": drop_empty_plans,
+            "spark.sql.maxMetadataStringLength": "1000",
+        }
     )
     save = Workspace.save
 

@@ -70,6 +70,14 @@ def test_a_stop_just_after_a_batch_was_stored_doubles_nothing(spark, awkward_tab
     assert_matches_sql(publish(result), EXPECTED_SQL[job], awkward_tables)
 
 
+def test_state_is_not_divided_like_a_large_shuffle(spark, configure, tmp_path, deliver):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    job = HourlyActivity(spark, str(tmp_path))
+    deliver(job, [event()])
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == job.state_partitions()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_product_falls_out_of_the_ranking_and_returns_with_its_whole_count(
     spark, tmp_path, deliver
 ):

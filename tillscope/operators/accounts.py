@@ -58,7 +58,7 @@ def linked_accounts(events: DataFrame) -> DataFrame:
 
     The users of a session are each linked to its lowest user, and not to one another.
     """
-    logins = events.select("user_session", "user_id").dropna()
+    logins = materialize(events.select("user_session", "user_id").dropna().distinct())
     shared_sessions = materialize(
         logins.groupBy("user_session")
         .agg(F.min("user_id").alias("low"), F.max("user_id").alias("top"))

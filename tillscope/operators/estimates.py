@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.metrics import is_type
@@ -11,6 +11,13 @@ from tillscope.functions.time import date_of, month_of, month_start
 from tillscope.operators.prepare import timed_events
 from tillscope.operators.revenue import user_spending_by_month
 
+_USER_GROUPS = ("users", "buyers")
+
+
+def _lane() -> Column:
+    """A first level of merging, so that a period's sketches don't all go to one task."""
+    return (F.spark_partition_id() % 256).alias("lane")
+
 
 def daily_user_sketches(events: DataFrame, precision: int = 15) -> DataFrame:
     """Per date, HyperLogLog sketches of the ``users`` and of the ``buyers``.
@@ -21,11 +28,13 @@ def daily_user_sketches(events: DataFrame, precision: int = 15) -> DataFrame:
     buyer = F.when(is_type("purchase"), F.col("user_id"))
     return (
         timed_events(events, "user_id")
-        .groupBy(date_of())
+        .groupBy(date_of(), _lane())
         .agg(
             F.hll_sketch_agg("user_id", precision).alias("users"),
             F.hll_sketch_agg(buyer, precision).alias("buyers"),
         )
+        .groupBy("date")
+        .agg(*(F.hll_union_agg(name).alias(name) for name in _USER_GROUPS))
     )
 
 
@@ -36,17 +45,16 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
         "month": month_of("date"),
         "total": F.lit("all"),
     }
-    groups = ["users", "buyers"]
     return (
         sketches.withColumns(periods)
-        .unpivot(groups, list(periods), "grain", "period")
+        .unpivot(_USER_GROUPS, list(periods), "grain", "period")
         .groupBy("grain", "period")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in groups))
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _USER_GROUPS))
     )
 
 
 def approx_spending_quantiles(
-    events: DataFrame, percentiles: Sequence[int] = (50, 90, 99), rank_error: float = 0.0001
+    events: DataFrame, percentiles: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
 ) -> DataFrame:
     """Per month, percentiles of what its identified buyers spent.
 
@@ -76,12 +84,15 @@ def approx_most_viewed(events: DataFrame, share: float = 0.005, error: float = 0
     listed = math.ceil(1 / (share - 2 * error))
     # The sketch is off by at most 3.5 views in as many as it has counters.
     counters = math.ceil(3.5 / error)
-    top = F.call_function("approx_top_k", F.col("product_id"), F.lit(listed), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {listed})")
     return (
         timed_events(events, "product_id")
         .where(is_type("view"))
-        .groupBy(month_start())
-        .agg(top.alias("top"), F.count("*").alias("month_views"))
+        .groupBy(month_start(), _lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("views"))
+        .groupBy("month")
+        .agg(top.alias("top"), F.sum("views").alias("month_views"))
         .select(month_of("month"), F.inline("top").alias("product_id", "views"), "month_views")
         .where(F.col("views") >= (share - error) * F.col("month_views"))
     )

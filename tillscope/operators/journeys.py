@@ -1,7 +1,7 @@
 """What shoppers do in sequence: visits, funnels and the fate of carts.
 
 One account or session can hold a large part of the log, so no function here sorts all events of
-a key. Events are first summarised per slot of time, and a key then has at most one row per slot.
+a key. Events are first handled per slot of time, and only a summary of each slot goes further.
 """
 
 from pyspark.sql import Column, DataFrame, Window

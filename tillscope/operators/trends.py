@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.metrics import count_type
+from tillscope.functions.metrics import count_type, sums_of
 from tillscope.functions.money import amount_paid
 from tillscope.functions.time import date_of
 from tillscope.operators.activity import events_by_day
 from tillscope.operators.prepare import timed_events
-from tillscope.schema import METRICS
+from tillscope.schema import METRICS, TYPE_METRICS
 
 
 def daily_scorecard(events: DataFrame) -> DataFrame:
@@ -72,6 +72,34 @@ def daily_anomalies(
     )
 
 
+def logging_gaps(events: DataFrame, max_share: float = 0.3, min_expected: int = 20) -> DataFrame:
+    """Runs of days on which the shop seems to have failed to record one type of event.
+
+    A quiet day lowers all types alike, but a broken tracker lowers only its own. So a type's
+    ``expected`` count is its daily mean, lowered as far as even the least affected type has
+    fallen on that date. A gap is where less than ``max_share`` of that was ``recorded``, given
+    that at least ``min_expected`` events were due. This needs no healthy days before the gap.
+    """
+    same_type, same_date = Window.partitionBy("metric"), Window.partitionBy("date")
+    highest_level = F.max(F.try_divide("recorded", "mean")).over(same_date)
+    expected = F.col("expected")
+    return (
+        events_by_day(timed_events(events))
+        .unpivot("date", list(TYPE_METRICS), "metric", "recorded")
+        .withColumn("mean", F.avg("recorded").over(same_type))
+        .withColumn("expected", F.col("mean") * F.least(highest_level, F.lit(1)))
+        .where((expected >= min_expected) & (F.col("recorded") < max_share * expected))
+        .withColumn("run", F.date_sub("date", F.row_number().over(same_type.orderBy("date"))))
+        .groupBy("metric", "run")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            *sums_of(["recorded", "expected"]),
+        )
+        .drop("run")
+    )
+
+
 def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """Per active date, the exact distinct users over each span of days, and the newcomers.
 

@@ -1,10 +1,9 @@
-"""Models that learn from the months before April 2020 and are shown against April."""
+"""Models. Those that look ahead learn from the months before April 2020 and predict April."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.models import segments
+from tillscope.models import categories, segments
 from tillscope.models.cart_conversion import predict_cart_conversion
-from tillscope.models.categories import predict_categories
 from tillscope.models.forecast import forecast_turnover
 from tillscope.models.recommendations import recommend_products
 from tillscope.models.returning_users import predict_returning_users
@@ -42,4 +41,4 @@ def turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's category as predicted from its brand, price and browsing context."""
-    return predict_categories(load_events(spark, data_dir))
+    return categories.predict_categories(load_events(spark, data_dir))

@@ -55,6 +55,31 @@ WHERE baseline > 0 AND (value >= 2 * baseline OR 2 * value <= baseline)
 """
 
 
+def logging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which one event type went missing while the others carried on."""
+    return trends.logging_gaps(load_events(spark, data_dir))
+
+
+LOGGING_GAPS_SQL = f"""
+WITH days AS (
+    SELECT metric, date, recorded, avg(recorded) OVER (PARTITION BY metric) AS mean
+    FROM ({EVENTS_BY_DAY_SQL}) UNPIVOT (recorded FOR metric IN ({METRIC_NAMES_SQL}))
+    WHERE date IS NOT NULL AND metric <> 'num_events'
+),
+rated AS (
+    SELECT *, mean * least(max(recorded / nullif(mean, 0)) OVER (PARTITION BY date), 1) AS expected
+    FROM days
+),
+gaps AS (
+    SELECT *, date - (row_number() OVER (PARTITION BY metric ORDER BY date))::INT AS run
+    FROM rated WHERE expected >= 20 AND recorded < 0.3 * expected
+)
+SELECT metric, min(date) AS first_date, max(date) AS last_date,
+       sum(recorded)::BIGINT AS recorded, sum(expected) AS expected
+FROM gaps GROUP BY metric, run
+"""
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and 30-day active users and the newcomers for every day."""
     return trends.rolling_active_users(load_events(spark, data_dir))

@@ -15,7 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +36,7 @@ def run_concurrently(
     The actions inherit the caller's job group and scheduler pool. Results keep the order of the
     items, and the first failure is raised once all actions have ended.
     """
-    with ThreadPoolExecutor(max(spark.sparkContext.defaultParallelism, 4)) as pool:
+    threads = min(max(spark.sparkContext.defaultParallelism, 4), 256)
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

@@ -109,7 +109,10 @@ class CommittedTable:
         self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of failed writes, for a retention policy to remove."""
+        """Folders of earlier versions and of uncommitted writes.
+
+        A retention policy may remove them once no reader or writer is still at work on them.
+        """
         current = {f"segment={segment.id}" for segment in self._latest().segments}
         return [f"{self._data}/{name}" for name in self._data.names() if name not in current]
 
@@ -118,7 +121,8 @@ class CommittedTable:
 
     def _latest(self) -> _Commit:
         """Look on from the last commit seen, so that a long history is listed only once."""
-        version = self._seen.version or len(self._commits.names())
+        listed = [] if self._seen.version else self._commits.names()
+        version = int(listed[-1].removesuffix(".json")) if listed else self._seen.version
         while self._commit_file(version + 1).exists():
             version += 1
         if version > self._seen.version:

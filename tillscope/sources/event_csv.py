@@ -59,7 +59,8 @@ class _Layout:
         schema = StructType([StructField(name, StringType()) for name in declared])
         # Spark skips blank lines first, so a blank header would cost the first event.
         rows = reader.csv(files, schema, header=bool(self.header.strip())).toDF(*aliases)
-        escaped = F.element_at(F.split("_metadata.file_path", "/"), -2 if self.in_folder else -1)
+        path_end = F.substring_index("_metadata.file_path", "/", -2 if self.in_folder else -1)
+        escaped = F.substring_index(path_end, "/", 1)
         name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
         return rows.withColumn("file_name", name)
 

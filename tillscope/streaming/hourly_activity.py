@@ -22,6 +22,9 @@ class HourlyActivity(AggregatingJob):
         super().__init__(spark, folder)
         self._hours = CommittedTable(spark, f"{folder}/hours", _SCHEMA)
 
+    def state_partitions(self) -> int:
+        return 4
+
     def changes(self, raw: DataFrame) -> DataFrame:
         hour = floor_time("event_time", HOUR).alias("hour_start")
         return activity_and_turnover(prepare_events(raw), hour)

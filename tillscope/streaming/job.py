@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillscope.functions.time import month_of
 from tillscope.schema import RAW_EVENT
 from tillscope.sources.committed_table import Batch, CommittedTable
+from tillscope.workspace import Workspace
 
 
 def raw_columns(*names: str) -> StructType:
@@ -71,15 +72,26 @@ class AggregatingJob(StreamJob):
 
     output_mode = "update"
 
-    def _handle_batch(self, rows: DataFrame, number: int) -> None:
-        rows.persist()
+    def state_partitions(self) -> int:
+        """Into how many parts the state is divided. The first start fixes this for good."""
+        return self.spark.sparkContext.defaultParallelism
+
+    def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # Every part writes files in every batch, so a number meant for large shuffles won't do.
+        # Spark takes it from the session, of which a query keeps a copy from its start.
+        settings, key = raw.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(key)
+        settings.set(key, self.state_partitions())
         try:
-            # Spark saves its own state as the rows are computed, so that must happen even for
-            # a batch that the tables already have.
-            rows.count()
-            super()._handle_batch(rows, number)
+            return super().start(raw, interval)
         finally:
-            rows.unpersist()
+            settings.set(key, usual)
+
+    def _handle_batch(self, rows: DataFrame, number: int) -> None:
+        # Spark updates its state as the rows are computed. That must happen just once, and even
+        # for a batch that the tables already have.
+        with Workspace(self.spark, "changes") as workspace:
+            super()._handle_batch(workspace.save(rows), number)
 
 
 class DatedTable(CommittedTable):

@@ -43,12 +43,13 @@ class LateFeed(StreamJob):
         )
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        time = parse_time("event_time")
+        time = F.col("time")
         max_delay = F.make_dt_interval(hours=F.lit(self._max_delay_hours))
         fault = F.when(time.isNull(), "bad_time").when(
             F.col("received_at") - time > max_delay, "too_late"
         )
-        return raw.select(*LATE_EVENTS.fieldNames(), date_of(time), fault.alias("status"))
+        timed = raw.withColumn("time", parse_time("event_time"))
+        return timed.select(*LATE_EVENTS.fieldNames(), date_of(time), fault.alias("status"))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         if self._accepted.has_applied(batch):

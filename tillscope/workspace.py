@@ -42,7 +42,7 @@ class Workspace(TemporaryFolder):
         """Compute a table now, and return it as read back from this workspace."""
         target = self / uuid.uuid4().hex
         table.write.parquet(str(target))
-        return table.sparkSession.read.schema(table.schema).parquet(target.pattern)
+        return self._spark.read.schema(table.schema).parquet(target.pattern)
 
 
 def materialize(table: DataFrame) -> DataFrame:
