@@ -56,6 +56,13 @@ def test_from_logs_to_findings(run, logs, tmp_path):
     assert ("spending_record", 2, date(2019, 11, 1), 4) in findings
 
 
+def test_reports_from_tables_can_be_written_in_parts(run, tables_of, tmp_path):
+    tables = tables_of([event(0, "purchase")])
+    assert run("reports", tables, tmp_path, "--only", "events").count() == 7
+    actions = rows_of(run("reports", tables, tmp_path, "--resume"), "action")
+    assert actions == [("kept",)] * 7 + [("written",)] * 14
+
+
 def test_load_and_update(run, logs, tmp_path):
     statuses = rows_of(run("load", logs, tmp_path / "events"), "status")
     assert statuses == [("bad_shape",), ("loaded",), ("loaded",), ("loaded",)]

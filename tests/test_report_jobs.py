@@ -72,3 +72,10 @@ def test_the_study_fails_on_a_fault_even_in_a_column_it_ignores(spark, finished_
     (tmp_path / "popular_products_by_month" / "bad.csv").write_text("many,1,1,2020-01\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         study.report_findings(spark, str(tmp_path))
+
+
+def test_the_study_refuses_an_unfinished_report(spark, finished_run, tmp_path):
+    copy_reports(finished_run, tmp_path, study.STUDY_REPORTS[1:])
+    (tmp_path / study.STUDY_REPORTS[0].name).mkdir()
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        study.report_findings(spark, str(tmp_path))

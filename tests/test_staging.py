@@ -51,3 +51,16 @@ def test_a_landed_log_is_not_overwritten(spark, tmp_path):
     stage_gzip_csv(spark, [log], str(tmp_path / "data"))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         stage_gzip_csv(spark, [log], str(tmp_path / "data"))
+
+
+def test_a_half_landed_log_is_not_read_and_can_be_resumed(spark, tmp_path):
+    data = tmp_path / "data"
+    logs = [archive(tmp_path / f"{user}.csv.gz", "user_id", [user]) for user in (1, 2)]
+    stage_gzip_csv(spark, logs[:1], str(data))
+    (data / "2.csv" / "_temporary").mkdir(parents=True)
+    (data / "2.csv" / "part-0").write_text("user_id\n2\n")
+    with pytest.raises(FileNotFoundError, match="still being written"):
+        read_event_csv(spark, list_logs(spark, str(data)))
+
+    stage_gzip_csv(spark, logs, str(data), resume=True)
+    assert rows_of(read_event_csv(spark, list_logs(spark, str(data))), "user_id") == [(1,), (2,)]

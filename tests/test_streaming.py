@@ -1,5 +1,7 @@
 """Streaming jobs across batches, late rows and stops."""
 
+import os
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -70,6 +72,29 @@ def test_a_stop_just_after_a_batch_was_stored_doubles_nothing(spark, awkward_tab
     assert_matches_sql(publish(result), EXPECTED_SQL[job], awkward_tables)
 
 
+def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path, deliver):
+    deliver(HourlyActivity(spark, f"{tmp_path}/job"), [event()])
+    shutil.copytree(tmp_path / "job" / "hours", tmp_path / "restored" / "hours")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        deliver(HourlyActivity(spark, f"{tmp_path}/restored"), [event()])
+
+
+def test_a_running_job_picks_up_new_files_even_with_old_dates(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", HourlyActivity(spark, f"{tmp_path}/job")
+    inbox.mkdir()
+    query = job.start(read_inbox(spark, str(inbox), job.source_schema), "100 milliseconds")
+    try:
+        for count, modified in enumerate([2_000_000_000, 1_000_000_000], 1):
+            draft = tmp_path / "draft"
+            write_rows(draft, [event()])
+            os.utime(draft, (modified, modified))
+            draft.rename(inbox / f"{count}.parquet")
+            query.processAllAvailable()
+            assert rows_of(job.result(), "num_views") == [(count,)]
+    finally:
+        query.stop()
+
+
 def test_state_is_not_divided_like_a_large_shuffle(spark, configure, tmp_path, deliver):
     configure({"spark.sql.shuffle.partitions": "2000"})
     job = HourlyActivity(spark, str(tmp_path))

@@ -18,6 +18,7 @@ from tillscope.sources.event_csv import list_logs, read_event_csv
 from tillscope.sources.filesystem import Location
 from tillscope.sources.report_csv import read_report_csv, write_report_csv
 from tillscope.sources.staging import stage_gzip_csv
+from tillscope.sources.tables import load_events
 from tillscope.streaming.burst_alerts import BurstAlerts
 from tillscope.streaming.cart_matches import CartMatches
 from tillscope.streaming.hourly_activity import HourlyActivity
@@ -25,6 +26,11 @@ from tillscope.streaming.inbox import read_inbox
 from tillscope.streaming.late_feed import LateFeed
 from tillscope.streaming.popular_products import PopularProducts
 
+REPORT_SETS = {
+    "all": reports.ALL_REPORTS,
+    "events": reports.EVENT_REPORTS,
+    "purchases": reports.PURCHASE_REPORTS,
+}
 SUMMARIES = {"daily-report": DailyReport, "user-totals": UserTotals}
 STREAMS = {
     "hourly-activity": HourlyActivity,
@@ -37,7 +43,7 @@ STREAMS = {
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land gzip-compressed logs as plain CSV that can be read in parallel."""
-    return stage_gzip_csv(spark, list_logs(spark, args.archives), args.logs)
+    return stage_gzip_csv(spark, list_logs(spark, args.archives), args.logs, resume=args.resume)
 
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -45,6 +51,12 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.run_all(spark, list_logs(spark, args.logs), args.reports, args.resume)
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write all reports, or only those on events or purchases, from the Parquet tables."""
+    job = reports.resume_reports if args.resume else reports.run_reports
+    return job(load_events(spark, args.tables), args.reports, REPORT_SETS[args.only])
+
+
 def _findings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find peak days, repeat leaders, records and constant best sellers in stored reports."""
     return study.report_findings(spark, args.reports, args.months)
@@ -104,11 +116,18 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
         return options
 
-    logs = "folder of CSV logs"
-    command("stage", _stage, archives="folder of .gz logs", logs="folder to land them in")
+    logs, tables = "folder of CSV logs", "folder of the Parquet tables"
+    output, resume = "folder to write the reports to", "complete a run that stopped"
+
+    options = command("stage", _stage, archives="folder of .gz logs", logs="folder to land them in")
+    options.add_argument("--resume", action="store_true", help="keep the logs that have landed")
+
+    options = command("run-all", _run_all, logs=logs, reports=output)
+    options.add_argument("--resume", action="store_true", help=resume)
 
-    options = command("run-all", _run_all, logs=logs, reports="folder to write the reports to")
-    options.add_argument("--resume", action="store_true", help="complete a run that stopped")
+    options = command("reports", _reports, tables=tables, reports=output)
+    options.add_argument("--only", choices=REPORT_SETS, default="all")
+    options.add_argument("--resume", action="store_true", help=resume)
 
     options = command("findings", _findings, reports="folder written by run-all")
     options.add_argument("--months", nargs="+", metavar="YYYY-MM", help="default: all with sales")
@@ -126,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
     options.add_argument("--files-per-batch", type=int, metavar="N")
 
-    options = command("query", _query, tables="folder of the Parquet tables")
+    options = command("query", _query, tables=tables)
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     options.add_argument("--output", help="new folder for the whole result, as CSV with a header")
     options.formatter_class = argparse.RawDescriptionHelpFormatter

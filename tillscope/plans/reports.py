@@ -4,7 +4,6 @@ Each report goes to its own folder of headerless CSV parts. The log is read thre
 21 of them: to count per user and day, to pick out the purchases, and to count missing values.
 """
 
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -50,7 +49,10 @@ class Report:
         write_report_csv(self.build(source), f"{folder}/{self.name}")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_report_csv(spark, f"{folder}/{self.name}", self.schema)
+        location = self.location(spark, folder)
+        if not location.is_complete():
+            raise FileNotFoundError(f"{location} is missing or unfinished")
+        return read_report_csv(spark, str(location), self.schema)
 
 
 def _activity_report(name: str, schema: str, measure: str, build: Callable) -> Report:
@@ -193,16 +195,22 @@ def write_reports(
         run_concurrently(spark, write_from, by_source)
 
 
+def run_reports(
+    events: DataFrame, folder: str, reports: Sequence[Report] = ALL_REPORTS, read_once: bool = False
+) -> DataFrame:
+    """Do :func:`write_reports` and return the manifest."""
+    write_reports(events, folder, reports, read_once)
+    return manifest(events.sparkSession, folder, reports)
+
+
 def event_reports(events: DataFrame, folder: str) -> DataFrame:
     """Write the seven activity reports and return their manifest."""
-    write_reports(events, folder, EVENT_REPORTS)
-    return manifest(events.sparkSession, folder, EVENT_REPORTS)
+    return run_reports(events, folder, EVENT_REPORTS)
 
 
 def purchase_reports(events: DataFrame, folder: str) -> DataFrame:
     """Write the 14 reports on turnover, spenders and best sellers and return their manifest."""
-    write_reports(events, folder, PURCHASE_REPORTS)
-    return manifest(events.sparkSession, folder, PURCHASE_REPORTS)
+    return run_reports(events, folder, PURCHASE_REPORTS)
 
 
 def resume_reports(
@@ -215,11 +223,8 @@ def resume_reports(
     """
     spark = events.sparkSession
     missing = [report for report in reports if not report.location(spark, folder).is_complete()]
-    set_aside = Location(spark, f"{folder}/_unfinished/{uuid.uuid4().hex}")
     for report in missing:
-        remains = report.location(spark, folder)
-        if remains.exists():
-            remains.rename(set_aside / report.name)
+        report.location(spark, folder).set_aside()
     write_reports(events, folder, missing, read_once)
 
     was_missing = F.col("report").isin([report.name for report in missing])
@@ -231,8 +236,5 @@ def run_all(
     spark: SparkSession, logs: Sequence[str], folder: str, resume: bool = False
 ) -> DataFrame:
     """From CSV logs to all 21 reports; returns their manifest. The text is parsed only once."""
-    events = prepare_events(read_event_csv(spark, logs))
-    if resume:
-        return resume_reports(events, folder, ALL_REPORTS, read_once=True)
-    write_reports(events, folder, ALL_REPORTS, read_once=True)
-    return manifest(spark, folder, ALL_REPORTS)
+    job = resume_reports if resume else run_reports
+    return job(prepare_events(read_event_csv(spark, logs)), folder, ALL_REPORTS, read_once=True)

@@ -71,6 +71,11 @@ class CommittedTable:
         self._partition_by = list(partition_by)
         self._seen = _Commit(0, {}, [])
 
+    @staticmethod
+    def exists_at(location: Location) -> bool:
+        """Whether a table has been written there."""
+        return (location / "commits").exists()
+
     def sources(self) -> list[str]:
         """The sources of which a batch has been applied."""
         return list(self._latest().applied)

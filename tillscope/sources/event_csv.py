@@ -88,7 +88,12 @@ def log_pieces(log: Location) -> list[Location]:
     """The files of which a log consists."""
     if not log.exists():
         raise FileNotFoundError(str(log))
-    return log.children() if log.is_folder() else [log]
+    if not log.is_folder():
+        return [log]
+    pieces = log.children()
+    if not pieces or (log / "_temporary").exists():
+        raise FileNotFoundError(f"{log} is empty or still being written")
+    return pieces
 
 
 def _files_by_layout(spark: SparkSession, logs: Sequence[str] | str) -> dict[_Layout, list[str]]:
@@ -96,7 +101,7 @@ def _files_by_layout(spark: SparkSession, logs: Sequence[str] | str) -> dict[_La
     locations = [Location(spark, log) for log in ([logs] if isinstance(logs, str) else logs)]
     pieces = [(piece, piece is not log) for log in locations for piece in log_pieces(log)]
     if not pieces:
-        raise FileNotFoundError(f"no files in {logs}")
+        raise ValueError("no logs given")
     headers = run_concurrently(spark, Location.first_line, (piece for piece, _ in pieces))
     files = defaultdict(list)
     for (piece, in_folder), header in zip(pieces, headers):

@@ -92,6 +92,12 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def set_aside(self) -> None:
+        """Move what an unfinished write left here, if anything, to ``_unfinished`` beside it."""
+        if self.exists():
+            parent = Location(self._spark, self._path.getParent().toString())
+            self.rename(parent / f"_unfinished/{self.name}-{uuid.uuid4().hex}")
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder under ``parent``, and the only kind that can be removed.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.operators.prepare import union_batches
 from tillscope.session import run_concurrently
 from tillscope.sources.event_csv import log_pieces
-from tillscope.sources.filesystem import Location
+from tillscope.sources.filesystem import MARK_WHEN_COMPLETE, Location
 
 LINES_PER_PIECE = 4_000_000
 
@@ -42,7 +42,8 @@ def write_log(
     # and keeps the header of a log that has no lines.
     header_only = lines.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("line"))
     pieces = header_only.union(_with_headers(lines, header, lines_per_piece))
-    pieces.write.option("maxRecordsPerFile", lines_per_piece + 1).text(str(path), compression)
+    writer = pieces.write.options(maxRecordsPerFile=lines_per_piece + 1, **MARK_WHEN_COMPLETE)
+    writer.text(str(path), compression)
 
 
 def _shared_header(log: Location) -> str:
@@ -64,20 +65,28 @@ def _lines_below_header(spark: SparkSession, archive: Location) -> DataFrame:
 
 
 def stage_gzip_csv(
-    spark: SparkSession, logs: Sequence[str], folder: str, lines_per_piece: int = LINES_PER_PIECE
+    spark: SparkSession,
+    logs: Sequence[str],
+    folder: str,
+    lines_per_piece: int = LINES_PER_PIECE,
+    resume: bool = False,
 ) -> DataFrame:
     """Land each log uncompressed as ``folder/<its name without .gz>``.
 
-    Returns :func:`describe_logs` of what was landed. Fails if a log has been landed before.
+    Fails if a log has been landed before, unless ``resume`` is set: then finished logs are kept
+    and unfinished ones are redone. Returns :func:`describe_logs` of the landed files.
     """
 
     def land(path: str) -> str:
         log = Location(spark, path)
-        target = f"{folder}/{log.name.removesuffix('.gz')}"
-        header = _shared_header(log)
+        target = Location(spark, f"{folder}/{log.name.removesuffix('.gz')}")
+        if resume:
+            if target.is_complete():
+                return str(target)
+            target.set_aside()
         lines = union_batches(_lines_below_header(spark, piece) for piece in log_pieces(log))
-        write_log(lines, header, target, lines_per_piece)
-        return target
+        write_log(lines, _shared_header(log), str(target), lines_per_piece)
+        return str(target)
 
     return describe_logs(spark, run_concurrently(spark, land, logs))
 

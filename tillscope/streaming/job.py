@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillscope.functions.time import month_of
 from tillscope.schema import RAW_EVENT
 from tillscope.sources.committed_table import Batch, CommittedTable
+from tillscope.sources.filesystem import Location
 from tillscope.workspace import Workspace
 
 
@@ -48,11 +49,16 @@ class StreamJob(ABC):
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, like ``"1 minute"``, or else until the input runs out."""
+        folder = Location(self.spark, self.folder)
+        checkpoint = folder / "checkpoint"
+        if not checkpoint.exists() and any(map(CommittedTable.exists_at, folder.children())):
+            # Batches would be numbered from 0 again, and the tables would skip them.
+            raise FileNotFoundError(f"{checkpoint} is gone; start the job in a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.changes(raw)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", str(checkpoint))
             .foreachBatch(self._handle_batch)
             .trigger(**trigger)
             .start()
