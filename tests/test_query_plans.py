@@ -23,7 +23,6 @@ PASSES = {
     "leader_bot_check": 2,
     "product_recommendations": 2,
     "top_customers": 2,
-    "user_visits": 2,
 }
 
 

@@ -13,7 +13,7 @@ from tillscope.operators.journeys import JOURNEY
 from tillscope.operators.prepare import timed_events
 from tillscope.workspace import materialize
 
-FEATURES = ("log_price", "lacks_price", "was_viewed", "log_views", "log_dwell", "user_log_odds")
+FEATURES = ("log_price", "lacks_price", "was_viewed", "log_dwell", "user_log_odds")
 
 
 def _decided_on() -> Column:
@@ -28,21 +28,24 @@ def _cases(events: DataFrame) -> DataFrame:
         .where(is_type("view", "cart", "purchase"))
         .select("*", to_seconds())
     )
-    earliest = F.min(F.struct("second", F.isnull("price"), "price", "user_id")).alias("cart")
-    carts = (
-        steps.where(is_type("cart"))
-        .groupBy(*JOURNEY)
-        .agg(earliest)
-        .select(*JOURNEY, F.col("cart.second").alias("cart_second"), "cart.price", "cart.user_id")
+
+    def first(event_type: str) -> Column:
+        return F.min(F.when(is_type(event_type), F.col("second"))).alias(f"{event_type}_second")
+
+    journeys = steps.groupBy(*JOURNEY).agg(first("view"), first("cart"))
+    checkout = (
+        steps.where(is_type("cart", "purchase"))
+        .groupBy(*JOURNEY, "event_type", "second")
+        .agg(F.min("price").alias("price"), F.min("user_id").alias("user_id"))
     )
     delay = F.col("second") - F.col("cart_second")
-    earlier_view = is_type("view") & (delay <= 0)
+    dwell = F.col("cart_second") - F.col("view_second")
+    is_first_cart = is_type("cart") & (delay == 0)
     return (
-        lookup(steps.select(*JOURNEY, "event_type", "second"), carts, JOURNEY)
-        .groupBy(*carts.columns)
+        lookup(checkout, journeys.dropna(subset="cart_second"), JOURNEY)
+        .groupBy(*JOURNEY, "cart_second", F.when(dwell >= 0, dwell).alias("dwell"))
         .agg(
-            F.count_if(earlier_view).alias("views"),
-            F.min(F.when(earlier_view, -delay)).alias("dwell"),
+            *(F.min(F.when(is_first_cart, F.col(c))).alias(c) for c in ("price", "user_id")),
             F.bool_or(is_type("purchase") & delay.between(0, HOUR)).alias("purchased"),
         )
     )
@@ -78,8 +81,7 @@ def cart_features(events: DataFrame) -> DataFrame:
         _decided_on().alias("decided_on"),
         F.log1p(F.greatest("price", F.lit(0))).alias("log_price"),
         (F.zeroifnull("price") <= 0).alias("lacks_price"),
-        (F.col("views") > 0).alias("was_viewed"),
-        F.log1p("views").alias("log_views"),
+        F.isnotnull("dwell").alias("was_viewed"),
         F.log1p(F.zeroifnull("dwell")).alias("log_dwell"),
         F.zeroifnull("user_log_odds").alias("user_log_odds"),
     )

@@ -2,10 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.metrics import count_type, sums_of
 from tillscope.functions.time import DAY, date_of, month_start, to_seconds
 from tillscope.models.classifier import score_with_classifier, train_classifier
 from tillscope.operators.prepare import timed_events
@@ -15,8 +14,6 @@ FEATURES = (
     "days_away",
     "log_days_away",
     "log_active_days",
-    "log_rows",
-    "log_purchases",
     "log_days_last_month",
     "log_days_last_quarter",
 )
@@ -27,18 +24,14 @@ def user_month_features(events: DataFrame) -> DataFrame:
     user_months = (
         timed_events(events, "user_id")
         .groupBy("user_id", date_of())
-        .agg(F.max("event_time").alias("last"), F.count("*").alias("rows"), count_type("purchase"))
+        .agg(F.max("event_time").alias("last"))
         .repartition("user_id")  # a user has one row per date by now; this serves both steps below
         .groupBy("user_id", month_start("date"))
-        .agg(
-            F.max("last").alias("last"),
-            F.count("*").alias("days"),
-            *sums_of(["rows", "num_purchases"]),
-        )
+        .agg(F.max("last").alias("last"), F.count("*").alias("days"))
     )
     history = Window.partitionBy("user_id").orderBy(F.year("month") * 12 + F.month("month"))
 
-    def active_days(first_month: int, last_month: int):
+    def active_days(first_month: int, last_month: int) -> Column:
         return F.zeroifnull(F.sum("days").over(history.rangeBetween(first_month, last_month)))
 
     days_away = F.unix_date(F.add_months("month", 1)) - to_seconds("last") / DAY
@@ -49,8 +42,6 @@ def user_month_features(events: DataFrame) -> DataFrame:
         days_away.alias("days_away"),
         F.log1p(days_away).alias("log_days_away"),
         F.log("days").alias("log_active_days"),
-        F.log("rows").alias("log_rows"),
-        F.log1p("num_purchases").alias("log_purchases"),
         F.log1p(active_days(-1, -1)).alias("log_days_last_month"),
         F.log1p(active_days(-3, -1)).alias("log_days_last_quarter"),
     )

@@ -24,15 +24,12 @@ def user_visits(events: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
     Slots are ``max_pause`` wide, so a slot never holds such a pause and visits consist of whole
     slots.
     """
-    actions = (
+    totals = ["num_events", "num_products", "num_purchases", "spending"]
+    merged = [F.min("first").alias("first"), F.max("last").alias("last"), *sums_of(totals)]
+    slot_products = materialize(
         timed_events(events, "user_id", "event_type")
         .select("*", to_seconds())
-        .select("*", slot_of("second", max_pause))
-    )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_order) <= max_pause
-    slots = materialize(
-        actions.groupBy("user_id", "slot")
+        .groupBy("user_id", slot_of("second", max_pause), "product_id")
         .agg(
             F.min("second").alias("first"),
             F.max("second").alias("last"),
@@ -40,26 +37,36 @@ def user_visits(events: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
             count_type("purchase"),
             F.sum(amount_paid()).alias("spending"),
         )
+        .withColumn("num_products", F.isnotnull("product_id").cast("int"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    continues = F.col("first") - F.lag("last").over(in_order) <= max_pause
+    slots = materialize(
+        slot_products.groupBy("user_id", "slot")
+        .agg(*merged)
         .withColumn("start", F.when(continues, None).otherwise(F.col("first")))
+        .withColumn("goes_on", F.lead("first").over(in_order) - F.col("last") <= max_pause)
         .withColumn("start", F.max("start").over(in_order))
     )
     visit = ["user_id", "start"]
-    totals = slots.groupBy(visit).agg(
-        F.max("last").alias("end"), *sums_of(["num_events", "num_purchases", "spending"])
-    )
-    products = (
-        lookup(actions, slots, ["user_id", "slot"])
+    # A product can recur in several slots, so visits that have several count theirs afresh.
+    long_visits = slots.where(F.col("goes_on") | (F.col("start") < F.col("first")))
+    recounted = (
+        lookup(slot_products, long_visits.select(*visit, "slot"), ["user_id", "slot"])
         .groupBy(visit)
-        .agg(F.count_distinct("product_id").alias("num_products"))
+        .agg(F.count_distinct("product_id").alias("recount"))
     )
-    return totals.join(products, visit).select(
-        "user_id",
-        from_seconds("start").alias("start_time"),
-        from_seconds("end").alias("end_time"),
-        "num_events",
-        "num_products",
-        "num_purchases",
-        "spending",
+    return (
+        slots.groupBy(visit)
+        .agg(*merged)
+        .join(recounted, visit, "left")
+        .withColumn("num_products", F.coalesce("recount", "num_products"))
+        .select(
+            "user_id",
+            from_seconds("first").alias("start_time"),
+            from_seconds("last").alias("end_time"),
+            *totals,
+        )
     )
 
 
@@ -94,7 +101,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
             F.count_if(is_bought).alias("bought"),
         )
     )
-    carts = steps.where(is_type("cart")).select(*JOURNEY, "event_time")
+    carts = steps.where(is_type("cart")).select(*JOURNEY, "event_time").distinct()
     through_cart = (
         lookup(carts, tallies.where(F.col("bought") > 0), JOURNEY)
         .where(F.col("event_time").between(F.col("first_view"), F.col("last_purchase")))
@@ -132,7 +139,7 @@ def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
         .select("*", to_seconds())
         .select("*", slot_of("second", patience))
     )
-    carts = rows.where(is_type("cart")).select(*keys, "second", "price")
+    carts = rows.where(is_type("cart")).groupBy(*keys, "second", "price").count()
     outcome_types = ("purchase", "remove_from_cart")
 
     def seconds_of(event_type: str, slots_ahead: int) -> Column:
@@ -158,14 +165,18 @@ def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
         .when(follows("remove_from_cart"), "removed")
         .otherwise("abandoned")
     )
+
+    def carts_that_were(name: str) -> Column:
+        return F.when(F.col("fate") == name, F.col("count"))
+
     return (
         lookup(carts, outcomes, keys, "left")
         .withColumn("fate", fate)
         .groupBy("product_id")
         .agg(
-            F.count("*").alias("carts"),
-            *(F.count_if(F.col("fate") == name).alias(name) for name in CART_FATES),
-            F.sum(F.when(F.col("fate") == "abandoned", F.col("price"))).alias("abandoned_value"),
+            F.sum("count").alias("carts"),
+            *(F.zeroifnull(F.sum(carts_that_were(name))).alias(name) for name in CART_FATES),
+            F.sum(carts_that_were("abandoned") * F.col("price")).alias("abandoned_value"),
         )
     )
 
