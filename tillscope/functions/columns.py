@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,14 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def spare_name(table: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``table`` has, in any case."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where one of the conditions is; false if none is given."""
     return reduce(operator.or_, conditions, F.lit(False))

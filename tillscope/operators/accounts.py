@@ -4,53 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.activity import TOP_USERS
+from tillscope.operators.components import connected_groups
 from tillscope.operators.joins import lookup
 from tillscope.operators.prepare import purchases
 from tillscope.operators.ranking import top_overall
-from tillscope.workspace import Workspace, materialize
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every node hands its higher neighbours over to its lowest neighbour."""
-    handed_over = lookup(links, _lowest_neighbours(links).toDF("low", "lowest"), ["low"], "left")
-    return handed_over.select("high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Every node links itself and its other lower neighbours to its lowest neighbour."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    relinked = lookup(links, _lowest_neighbours(links), ["high"])
-    return relinked.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other link."""
-    ends = links.unpivot([], ["high", "low"], "end", "node").groupBy("node")
-    degrees = ends.agg(F.count("*").alias("links"), F.bool_or(F.col("end") == "high").alias("leaf"))
-    return degrees.where(F.col("leaf") & (F.col("links") > 1)).isEmpty()
-
-
-def connected_groups(links: DataFrame) -> DataFrame:
-    """For each ``node`` on a link, the lowest node connected to it as its ``root``.
-
-    ``links`` has the columns ``high`` and ``low``, with ``high > low``. Links are rewired until
-    each group is a star around its root (Kiveris et al., 2014, "Connected Components in
-    MapReduce and Beyond"). A chain of n nodes takes about log n passes, links never multiply,
-    and no step gathers the neighbours of a node.
-    """
-    spark = links.sparkSession
-    workspace = Workspace(spark, "links")
-    links = workspace.save(links)
-    while not _only_stars(links):
-        previous, workspace = workspace, Workspace(spark, "links")
-        links = workspace.save(_small_star(_large_star(links)))
-        previous.discard()
-    roots = links.select("low", "low").distinct()
-    return links.select("high", "low").union(roots).toDF("node", "root")
+from tillscope.workspace import materialize
 
 
 def linked_accounts(events: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import spare_name
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` on keys of the same name, with null matching null.
@@ -15,7 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     come straight from a shuffle, which is not so in a plain join to a freshly grouped table.
     Null-safe keys are partitioned anew, so this join can always be split.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: spare_name(rows, f"_lookup_{key}") for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
