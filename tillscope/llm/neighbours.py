@@ -1,0 +1,201 @@
+"""Approximate nearest neighbours by cosine, through a few Gaussian projections in kd-trees.
+
+The method is that of Sun et al. (2014), "SRS: Solving c-Approximate Nearest Neighbor Queries in
+High Dimensional Euclidean Space with a Tiny Index". Under m Gaussian projections, a projected
+squared distance is the true one times a chi-squared value with m degrees of freedom. Vectors are
+verified in order of projected distance, until any vector nearer than the k-th best would have come
+up with the wanted confidence.
+
+Spark deals the vectors and the queries into blocks of bounded size, searches each pair of blocks
+in a task, and merges the results. Nothing is collected or broadcast.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillscope.llm.distributions import chi_square_quantile
+
+LEAF_POINTS = 64
+FIRST_LEAVES = 4
+FIRST_VERIFIED = 32
+MOST_VERIFIED = 512
+# Keeps rounding errors from ending a search among vectors that tie.
+ROUNDING = 1e-12
+
+
+class KdTree:
+    """Points split at the median of their widest coordinate, down to small leaves."""
+
+    def __init__(self, points: np.ndarray):
+        self.points, self.leaves = points, []
+        cells = [np.arange(len(points))]
+        while cells:
+            cell = cells.pop()
+            if len(cell) <= LEAF_POINTS:
+                self.leaves.append(cell)
+            else:
+                widest, half = np.ptp(points[cell], axis=0).argmax(), len(cell) // 2
+                cells += np.split(cell[np.argpartition(points[cell, widest], half)], [half])
+        self.lows = np.array([points[leaf].min(axis=0) for leaf in self.leaves])
+        self.highs = np.array([points[leaf].max(axis=0) for leaf in self.leaves])
+
+    def nearest_first(self, target: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+        """Batches of ever farther points, each with the squared distance of its nearest.
+
+        Leaves are opened in order of their boxes' distance, and a point is given out once no
+        closed leaf can hold a nearer one.
+        """
+        box_distances = _squared_norms(target.clip(self.lows, self.highs) - target)
+        closed = np.argsort(box_distances)
+        held, distances = np.empty(0, np.intp), np.empty(0)
+        leaves, batch = FIRST_LEAVES, FIRST_VERIFIED
+        while len(closed):
+            opened = np.concatenate([self.leaves[leaf] for leaf in closed[:leaves]])
+            closed, leaves = closed[leaves:], 4 * leaves
+            held = np.concatenate([held, opened])
+            distances = np.concatenate([distances, _squared_norms(self.points[opened] - target)])
+            order = np.argsort(distances)
+            held, distances = held[order], distances[order]
+            ready = np.searchsorted(distances, box_distances[closed[0]] if len(closed) else np.inf)
+            while ready:
+                given = min(batch, ready)
+                yield distances[0], held[:given]
+                held, distances, ready = held[given:], distances[given:], ready - given
+                batch = min(2 * batch, MOST_VERIFIED)
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+class Block:
+    """Vectors of one length in order of their distinct ids, with their projected directions."""
+
+    def __init__(self, table: pa.Table, projections: int, seed: int):
+        table = table.sort_by([("id", "ascending"), ("digest", "ascending")])
+        self.ids, firsts = np.unique(table["id"].to_numpy(), return_index=True)
+        values = table["vector"].combine_chunks().flatten().to_numpy()
+        vectors = values.reshape(len(table), -1)[firsts].astype(np.float64)
+        # Scaling by a power of two changes no cosine, and keeps the squares within range.
+        self.vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+        self.norms = np.sqrt(_squared_norms(self.vectors))
+        gaussian = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
+        self.projected = np.einsum("ij,jk->ik", self.vectors / self.norms[:, None], gaussian)
+
+
+@dataclass(frozen=True)
+class Search:
+    """``stretch``, a chi-squared quantile, is how far projection may inflate squared distances."""
+
+    k: int
+    projections: int
+    stretch: float
+    seed: int
+    skip_own_id: bool
+
+    def _nearest(
+        self, index: Block, tree: KdTree, queries: Block, query: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        best, scores = np.empty(0, np.intp), np.empty(0)
+        worst, reach = -np.inf, np.inf
+        for distance, rows in tree.nearest_first(queries.projected[query]):
+            if distance > reach:
+                break
+            products = np.einsum("ij,j->i", index.vectors[rows], queries.vectors[query])
+            cosines = products / (index.norms[rows] * queries.norms[query])
+            better = cosines >= worst
+            if self.skip_own_id:
+                better &= index.ids[rows] != queries.ids[query]
+            if better.any():
+                best, scores = np.append(best, rows[better]), np.append(scores, cosines[better])
+                order = np.lexsort((best, -scores))[: self.k]
+                best, scores = best[order], scores[order]
+                if len(best) == self.k:
+                    worst, reach = scores[-1], self.stretch * (2 - 2 * scores[-1] + ROUNDING)
+        return index.ids[best], scores
+
+    def in_blocks(self, vector_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
+        """The ``k`` nearest of one block of vectors for each of one block of queries."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(vector_rows) and len(query_rows):
+            index = Block(vector_rows, self.projections, self.seed)
+            queries = Block(query_rows, self.projections, self.seed)
+            tree = KdTree(index.projected)
+            for query, query_id in enumerate(queries.ids):
+                ids, scores = self._nearest(index, tree, queries, query)
+                found.append((np.full(len(ids), query_id), ids, scores))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "id", "score"])
+
+
+def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    rows = table.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
+    # Spark orders NaN above infinity.
+    finite = (F.array_min("vector") > -math.inf) & (F.array_max("vector") < math.inf)
+    non_zero = (F.array_min("vector") != 0) | (F.array_max("vector") != 0)
+    complete = F.isnotnull("id") & F.forall("vector", F.isnotnull)
+    return rows.where(complete & finite & non_zero).withColumns(
+        {"length": F.size("vector"), "digest": F.xxhash64("vector")}
+    )
+
+
+def _own_block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    confidence: float = 0.95,
+    projections: int = 12,
+    block_rows: int = 8192,
+    skip_own_id: bool = True,
+    seed: int = 0,
+) -> DataFrame:
+    """Each query's ``k`` nearest vectors: ``query_id``, ``rank`` from 1, their id and ``score``.
+
+    Both tables have an integer id and an array of numbers. The score is the exact cosine in double
+    precision, and ties go to the lower id. Each true neighbour is found with a probability of at
+    least ``confidence``. A task holds about ``block_rows`` vectors and as many queries; larger
+    blocks shuffle less. With ``skip_own_id``, a query doesn't find the vector that has its id.
+
+    Rows with a null id, and vectors that are null, empty or zero or hold a null or non-finite
+    value, take no part. Only vectors of the same length are compared, and among those, rows with
+    the same id count once. A query with fewer than ``k`` candidates gets them all.
+    """
+    if min(k, projections, block_rows) < 1 or not 0 < confidence < 1:
+        raise ValueError("k, projections and block_rows must be positive, and confidence in (0, 1)")
+    vectors, queries = (_usable(table, id_column, vector_column) for table in (vectors, queries))
+    vector_blocks, query_blocks = (table.count() // block_rows + 1 for table in (vectors, queries))
+    vectors = vectors.withColumn("vector_block", _own_block(vector_blocks))
+    vectors = vectors.withColumn("query_block", _every_block(query_blocks))
+    queries = queries.withColumn("vector_block", _every_block(vector_blocks))
+    queries = queries.withColumn("query_block", _own_block(query_blocks))
+
+    search = Search(k, projections, chi_square_quantile(confidence, projections), seed, skip_own_id)
+
+    def search_blocks(vector_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
+        return search.in_blocks(vector_rows, query_rows)
+
+    pair = ["length", "vector_block", "query_block"]
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return (
+        vectors.groupBy(*pair)
+        .cogroup(queries.groupBy(*pair))
+        .applyInArrow(search_blocks, "query_id long, id long, score double")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", F.col("id").alias(id_column), "score")
+    )
