@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen moment."""
+"""Stopping a job at a chosen moment, and watching what it touches."""
 
 from contextlib import contextmanager
 from itertools import count
@@ -19,3 +19,16 @@ def stop_at_commit(number):
 
     with mock.patch.object(Location, "rename", failing_rename):
         yield
+
+
+@contextmanager
+def counting_file_visits():
+    """Gives a list of the paths that are looked at outside of Spark's own jobs."""
+    visits, locate = [], Location.__init__
+
+    def record(location, spark, path):
+        visits.append(path)
+        locate(location, spark, path)
+
+    with mock.patch.object(Location, "__init__", record):
+        yield visits

@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import as_dict, assert_same_rows
+from tests.compare import as_dict, assert_same_rows, rows_of
+from tests.faults import counting_file_visits
 from tillscope.schema import REPORT_COLUMNS
-from tillscope.sources.event_csv import list_logs, read_event_csv, read_event_lines
+from tillscope.sources.event_csv import read_event_csv, read_event_lines, read_every_column
+from tillscope.sources.text_logs import list_logs
 
 HEADER = ",".join(REPORT_COLUMNS)
 
@@ -37,6 +39,41 @@ def test_every_line_that_is_not_blank_gives_one_event(read, tmp_path):
     assert read().count() == 2 * len(lines)
 
 
+def test_no_line_is_too_long_or_too_strange(read, tmp_path):
+    strange = ["\f", "\x1a", "\0\0\0"]
+    long = ["a,1e-2" + "," * 100_000, '"b",1e-2d' + ',""' * 100_000, '"' + 'c""' * 100_000 + '"']
+    (tmp_path / "log.csv").write_text("\n".join(["event_time,price", *strange, *long]))
+    expected = [*((line, None) for line in [*strange, "b", 'c"' * 100_000]), ("a", Decimal("0.01"))]
+    assert_same_rows(read().select("event_time", "price"), expected)
+
+
+def test_planning_does_not_grow_with_the_pieces(spark, tmp_path):
+    def cost_of(pieces):
+        folder = tmp_path / f"log of {pieces}"
+        folder.mkdir()
+        for n in range(pieces):
+            text = f"user_id\n{n}\nuser_id\n" if n % 2 else f"brand,user_id\nb,{n}\n"
+            (folder / f"piece [{n}]").write_text(text)
+        with counting_file_visits() as visits:
+            events = read_event_csv(spark, str(folder))
+        users = [user for (user,) in rows_of(events.coalesce(4), "user_id")]
+        assert users == [*range(pieces), *[None] * (pieces // 2)]
+        return len(visits), events._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+
+    assert cost_of(10) == cost_of(1000)
+
+
+def test_further_columns_are_kept_under_free_names(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("category_id,user_session,a.b,BRAND,log_file\n 7,s,x,y,z\n")
+    (tmp_path / "b.csv").write_text('user_session,channel,\n"",web,nameless\n')
+    events = read_every_column(spark, list_logs(spark, str(tmp_path)))
+    assert events.columns[9:] == ["BRAND_", "a.b", "channel", "log_file_", "log_file"]
+    assert [(row[3], *row[8:]) for row in rows_of(events)] == [
+        (7, "s", "y", "x", None, "z", "a.csv"),
+        (None, None, None, None, "web", None, "b.csv"),
+    ]
+
+
 def test_columns_are_found_by_exact_name_in_each_header(read, tmp_path):
     (tmp_path / "a.csv").write_text("product_id,user_id\n1,2\n")
     (tmp_path / "b.csv").write_text('\N{BYTE ORDER MARK}user_id,"a,b","product_id"\r\n4,x,3\r\n')

@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.compare import rows_of
-from tillscope.sources.event_csv import list_logs, read_event_csv
+from tests.faults import counting_file_visits
+from tillscope.sources.event_csv import read_event_csv
 from tillscope.sources.staging import stage_gzip_csv
+from tillscope.sources.text_logs import list_logs
 
 HEADER = "user_id,brand"
 LINES = [HEADER, "", "  ", '1,"open', "2,caf\xe9", "2,caf\xe9", HEADER, "3,a,b,c", ""]
@@ -64,3 +66,23 @@ def test_a_half_landed_log_is_not_read_and_can_be_resumed(spark, tmp_path):
 
     stage_gzip_csv(spark, logs, str(data), resume=True)
     assert rows_of(read_event_csv(spark, list_logs(spark, str(data))), "user_id") == [(1,), (2,)]
+
+
+def test_pieces_are_opened_only_in_tasks(spark, tmp_path):
+    def visits_for(pieces):
+        for n in range(pieces):
+            archive(tmp_path / f"{pieces}.csv" / f"{n}.gz", "user_id", ["7"])
+        with counting_file_visits() as visits:
+            landed = stage_gzip_csv(spark, [f"{tmp_path}/{pieces}.csv"], f"{tmp_path}/data")
+            assert read_event_csv(spark, f"{tmp_path}/data/{pieces}.csv").count() == pieces
+        assert rows_of(landed) == [(f"{pieces}.csv", "user_id", pieces, pieces)]
+        return len(visits)
+
+    assert visits_for(10) == visits_for(100)
+
+
+def test_a_piece_with_another_header_fails_its_log(spark, tmp_path):
+    archive(tmp_path / "oct.csv" / "1.gz", "user_id", ["1"])
+    archive(tmp_path / "oct.csv" / "2.gz", "product_id", ["2"])
+    with pytest.raises(Exception, match="header of its log"):
+        stage_gzip_csv(spark, [f"{tmp_path}/oct.csv"], f"{tmp_path}/data")

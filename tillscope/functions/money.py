@@ -17,7 +17,8 @@ def parse_price(text: Column) -> Column:
     """Text rounded half up to cents; null if it is no number."""
     # An exponent like 1e-999999999 makes even the forgiving decimal cast throw.
     has_negative_exponent = text.contains("e-") | text.contains("E-")
-    via_double = to_price(text.try_cast("double"))
+    # The cast to double also takes Java's suffixes, as in 1e-2d.
+    via_double = F.when(text.rlike(r"[0-9]\s*$"), to_price(text.try_cast("double")))
     return F.when(has_negative_exponent, via_double).otherwise(to_price(text))
 
 

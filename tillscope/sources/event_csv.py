@@ -1,122 +1,115 @@
 """Reading the shop's CSV logs.
 
-A log is a file, or a folder of pieces that each begin with a header. Logs differ in their
-columns, so every file is read by its own header: fields are found by exact name, and a column
-that the header lacks is null. Files with equal headers share one scan.
+Logs differ in their columns, so every file is read by its own header: fields are found by exact
+name, and a column that the header lacks is null. Files with equal headers share one scan.
 
-Every line that is not blank gives one event, however damaged it is. Fields are read as text and
-converted one by one, so a bad field is null and spoils no other.
+Every line that holds more than spaces and tabs gives one event, however damaged or long it is.
+Fields are read as text and converted one by one, so a bad field is null and spoils no other.
 """
 
 import csv
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillscope.functions.money import parse_price
 from tillscope.operators.prepare import union_batches
-from tillscope.schema import REPORT_COLUMNS
-from tillscope.session import run_concurrently
-from tillscope.sources.filesystem import Location
-
-_RFC_4180 = {"escape": '"', "mode": "PERMISSIVE"}
-# A carriage return ends a line, so as a separator it never occurs and the line stays whole.
-_WHOLE_LINES = {"sep": "\r", "quote": "", "mode": "PERMISSIVE"}
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """What the files of one scan have in common."""
-
-    header: str
-    in_folder: bool
-
-    @property
-    def names(self) -> list[str]:
-        return next(csv.reader([self.header])) or [""]
-
-    @property
-    def fields(self) -> list[str]:
-        """Stand-ins for the names, which may be empty, repeated or otherwise unfit for Spark."""
-        return [f"field_{position}" for position in range(len(self.names))]
-
-    def read_fields(self, spark: SparkSession, files: list[str]) -> DataFrame:
-        return self._scan(spark.read.options(**_RFC_4180), files, self.names, self.fields)
-
-    def read_lines(self, spark: SparkSession, files: list[str]) -> DataFrame:
-        return self._scan(spark.read.options(**_WHOLE_LINES), files, [self.header], ["line"])
-
-    def _scan(
-        self, reader: DataFrameReader, files: list[str], names: list[str], aliases: list[str]
-    ) -> DataFrame:
-        # Columns go by position. Giving the real names merely spares a warning for every file.
-        usable = {name.lower() for name in names if name[:1].isalpha()}
-        declared = names if len(usable) == len(names) else aliases
-        schema = StructType([StructField(name, StringType()) for name in declared])
-        # Spark skips blank lines first, so a blank header would cost the first event.
-        rows = reader.csv(files, schema, header=bool(self.header.strip())).toDF(*aliases)
-        path_end = F.substring_index("_metadata.file_path", "/", -2 if self.in_folder else -1)
-        escaped = F.substring_index(path_end, "/", 1)
-        name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        return rows.withColumn("file_name", name)
-
-    def event_columns(self, field: Callable[[str], Column]) -> list[Column]:
-        def typed(name: str) -> Column:
-            text = F.lit(None).cast("string")
-            if name in self.names:
-                text = field(self.fields[self.names.index(name)])
-            if name in ("product_id", "user_id"):
-                return text.try_cast("long")
-            return parse_price(text) if name == "price" else text
-
-        return [typed(name).alias(name) for name in REPORT_COLUMNS]
-
-
-def list_logs(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of all logs in a folder."""
-    logs = [str(log) for log in Location(spark, folder).children()]
+from tillscope.schema import EVENT_IDENTITY, REPORT_COLUMNS
+from tillscope.sources.text_logs import LineReader
+
+_IDS = ("product_id", "category_id", "user_id")
+# A field of RFC 4180 and its comma. Possessive, so that no line is too long for it.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+
+def _names(header: str) -> list[str]:
+    return next(csv.reader([header])) or [""]
+
+
+def _split(line: Column, expected: int) -> Column:
+    """A line's fields, still in their quotes. Most lines have no quote and take the quick way."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", expected + 1))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '"', '""'), None).when(is_quoted, inner).otherwise(field)
+
+
+def _typed(name: str, names: list[str]) -> Column:
+    text = F.lit(None).cast("string")
+    if name in names:
+        text = _unquoted(F.get("fields", names.index(name)))
+    if name in _IDS:
+        return text.try_cast("long")
+    return parse_price(text) if name == "price" else text
+
+
+def _log_name(in_folder: bool) -> Column:
+    escaped = F.substring_index(F.substring_index("file", "/", -2 if in_folder else -1), "/", 1)
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col("file").contains("%"), decoded).otherwise(escaped)
+
+
+def _records(spark: SparkSession, logs: Sequence[str] | str) -> list[tuple[list[str], DataFrame]]:
+    """For each header, its names and the ``file_name``, ``line`` and ``fields`` below it."""
     if not logs:
-        raise FileNotFoundError(f"no logs in {folder}")
-    return logs
-
-
-def log_pieces(log: Location) -> list[Location]:
-    """The files of which a log consists."""
-    if not log.exists():
-        raise FileNotFoundError(str(log))
-    if not log.is_folder():
-        return [log]
-    pieces = log.children()
-    if not pieces or (log / "_temporary").exists():
-        raise FileNotFoundError(f"{log} is empty or still being written")
-    return pieces
-
-
-def _files_by_layout(spark: SparkSession, logs: Sequence[str] | str) -> dict[_Layout, list[str]]:
-    """Read the first line of every file, and nothing more, to group the files by header."""
-    locations = [Location(spark, log) for log in ([logs] if isinstance(logs, str) else logs)]
-    pieces = [(piece, piece is not log) for log in locations for piece in log_pieces(log)]
-    if not pieces:
         raise ValueError("no logs given")
-    headers = run_concurrently(spark, Location.first_line, (piece for piece, _ in pieces))
-    files = defaultdict(list)
-    for (piece, in_folder), header in zip(pieces, headers):
-        files[_Layout(header, in_folder)].append(piece.pattern)
-    return files
+    reader, paths = LineReader(spark), defaultdict(list)
+    for headed in reader.headers([logs] if isinstance(logs, str) else logs):
+        paths[headed.header, headed.in_folder] += headed.paths
+
+    line, records = F.col("line"), []
+    is_filled = line.contains(",") | line.rlike(r"[^ \t]")
+    for (header, in_folder), files in paths.items():
+        # Without the one-element explode, every later filter would split the line again.
+        fields = F.explode(F.array(_split(line, len(_names(header))))).alias("fields")
+        lines = reader.read(files).where(~F.col("is_header") & is_filled)
+        rows = lines.select("*", fields).withColumn("file_name", _log_name(in_folder))
+        records.append((_names(header), rows))
+    return records
 
 
-def read_event_csv(spark: SparkSession, logs: Sequence[str] | str) -> DataFrame:
-    """The events of the logs: ``file_name`` and the seven report columns.
+def _event_columns(names: list[str], wanted: Mapping[str, str]) -> list[Column]:
+    return [_typed(name, names).alias(column) for name, column in wanted.items()]
 
-    Ids are integers and prices exact cents. ``event_time`` stays text.
+
+def _as_they_are(names: Iterable[str]) -> dict[str, str]:
+    return {name: name for name in names}
+
+
+def read_event_csv(
+    spark: SparkSession, logs: Sequence[str] | str, columns: Sequence[str] = REPORT_COLUMNS
+) -> DataFrame:
+    """The events of the logs: ``file_name`` and the wanted columns, by default the report columns.
+
+    Ids are integers and prices exact cents. All else, ``event_time`` too, stays text.
+    """
+    return union_batches(
+        rows.select("file_name", *_event_columns(names, _as_they_are(columns)))
+        for names, rows in _records(spark, logs)
+    )
+
+
+def read_every_column(spark: SparkSession, logs: Sequence[str] | str) -> DataFrame:
+    """The nine event columns, every further column that a header names, and ``log_file``.
+
+    Spark ignores the case of names, so a further name that is taken gets underscores appended.
     """
+    records = _records(spark, logs)
+    columns = _as_they_are(EVENT_IDENTITY)
+    for name in sorted({name for names, _ in records for name in names if name} - set(columns)):
+        taken = {"log_file", *map(str.lower, columns.values())}
+        columns[name] = name
+        while columns[name].lower() in taken:
+            columns[name] += "_"
     return union_batches(
-        layout.read_fields(spark, files).select("file_name", *layout.event_columns(F.col))
-        for layout, files in _files_by_layout(spark, logs).items()
+        rows.select(*_event_columns(names, columns), F.col("file_name").alias("log_file"))
+        for names, rows in records
     )
 
 
@@ -125,19 +118,12 @@ def read_event_lines(spark: SparkSession, logs: Sequence[str] | str) -> DataFram
 
     ``line`` is its raw text, and ``fits_header`` tells if it has as many fields as its header.
     """
-
-    def read(layout: _Layout, files: list[str]) -> DataFrame:
-        options = {**_RFC_4180, "columnNameOfCorruptRecord": "misfit"}
-        schema = ", ".join(f"{name} string" for name in (*layout.fields, "misfit"))
-        return (
-            layout.read_lines(spark, files)
-            .withColumn("fields", F.from_csv("line", schema, options))
-            .select(
-                "file_name",
-                *layout.event_columns(F.col("fields").getField),
-                "line",
-                F.col("fields.misfit").isNull().alias("fits_header"),
-            )
+    return union_batches(
+        rows.select(
+            "file_name",
+            *_event_columns(names, _as_they_are(REPORT_COLUMNS)),
+            "line",
+            (F.size("fields") == len(names)).alias("fits_header"),
         )
-
-    return union_batches(read(*group) for group in _files_by_layout(spark, logs).items())
+        for names, rows in _records(spark, logs)
+    )

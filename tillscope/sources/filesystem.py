@@ -40,10 +40,14 @@ class Location:
     def name(self) -> str:
         return self._text.rsplit("/", 1)[-1]
 
+    @staticmethod
+    def escape(path: str) -> str:
+        """A path with wildcards escaped, as Spark's readers take every path for a pattern."""
+        return "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in path)
+
     @property
     def pattern(self) -> str:
-        """The path with wildcards escaped, as Spark's readers take every path for a pattern."""
-        return "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self._text)
+        return self.escape(self._text)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -65,6 +69,14 @@ class Location:
     def children(self) -> list[Location]:
         return [self / name for name in self.names()]
 
+    def any_child(self) -> Location:
+        """One visible entry of this folder, found without going through the others."""
+        entries = self._fs.listStatus(self._path)
+        for position in range(len(entries)):
+            if not (name := entries[position].getPath().getName()).startswith(("_", ".")):
+                return self / name
+        raise FileNotFoundError(f"{self} is empty")
+
     def first_line(self) -> str:
         """The first line of a UTF-8 file, which is decompressed if its suffix says so."""
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
@@ -81,9 +93,6 @@ class Location:
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(text.encode())
 
-    def set_modified(self, epoch_seconds: float) -> None:
-        self._fs.setTimes(self._path, int(epoch_seconds * 1000), -1)
-
     def rename(self, target: Location) -> None:
         """Move to a path that is still free."""
         if target.exists():
@@ -99,17 +108,30 @@ class Location:
             self.rename(parent / f"_unfinished/{self.name}-{uuid.uuid4().hex}")
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder under ``parent``, and the only kind that can be removed.
-
-    It goes away with :meth:`discard`, or at the latest when the application ends.
-    """
+class OwnFolder(Location):
+    """A new, uniquely named folder under ``parent``, and the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
+
+    def discard_child(self, name: str) -> None:
+        """Remove the entry of this folder that has the name, if there is one."""
+        for status in self._fs.listStatus(self._path):
+            if status.getPath().getName() == name:
+                self._fs.delete(status.getPath(), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that goes away with :meth:`discard`, or at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, f"{prefix}-")
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        super().discard()
         self._fs.cancelDeleteOnExit(self._path)

@@ -7,27 +7,22 @@ Lines are never parsed, so blank and damaged ones arrive as they are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.prepare import union_batches
 from tillscope.session import run_concurrently
-from tillscope.sources.event_csv import log_pieces
 from tillscope.sources.filesystem import MARK_WHEN_COMPLETE, Location
+from tillscope.sources.text_logs import HEADER_RECORD, LineReader, position_in_task
 
 LINES_PER_PIECE = 4_000_000
 
 
-def _position_in_task() -> Column:
-    """Counts a task's rows from 0; Spark keeps that count in the lower 33 bits of the id."""
-    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-
-
 def _with_headers(lines: DataFrame, header: str, lines_per_piece: int) -> DataFrame:
     """Put the header before a task's first line, and again after every full piece."""
     opens_piece = F.col("position") % lines_per_piece == 0
     output = F.when(opens_piece, F.array(F.lit(header), "line")).otherwise(F.array("line"))
-    return lines.withColumn("position", _position_in_task()).select(F.explode(output).alias("line"))
+    return lines.withColumn("position", position_in_task()).select(F.explode(output).alias("line"))
 
 
 def write_log(
@@ -37,31 +32,37 @@ def write_log(
     lines_per_piece: int = LINES_PER_PIECE,
     compression: str = "none",
 ) -> None:
-    """Write the column ``line`` to a new folder, in pieces that each begin with the header."""
+    """Write the column ``line`` to a new folder, in pieces that each begin with the header.
+
+    The header is also recorded beside them, which spares readers a look into every piece.
+    """
     # Spark's first task always leaves a file. Giving it the header alone keeps that file valid,
     # and keeps the header of a log that has no lines.
     header_only = lines.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("line"))
     pieces = header_only.union(_with_headers(lines, header, lines_per_piece))
     writer = pieces.write.options(maxRecordsPerFile=lines_per_piece + 1, **MARK_WHEN_COMPLETE)
     writer.text(str(path), compression)
+    folder = Location(lines.sparkSession, path)
+    draft = folder / f"{HEADER_RECORD}-draft"
+    draft.create(header)
+    draft.rename(folder / HEADER_RECORD)
 
 
-def _shared_header(log: Location) -> str:
-    headers = {piece.first_line() for piece in log_pieces(log)}
-    if len(headers) != 1:
-        raise ValueError(f"{log} must have exactly one header, but has {sorted(headers)}")
-    return headers.pop()
+def _header_of(log: Location) -> str:
+    if log.is_folder() and (log / "_temporary").exists():
+        raise FileNotFoundError(f"{log} is still being written")
+    if not log.exists():
+        raise FileNotFoundError(str(log))
+    return (log.any_child() if log.is_folder() else log).first_line()
 
 
-def _lines_below_header(spark: SparkSession, archive: Location) -> DataFrame:
-    if not archive.name.endswith(".gz"):
-        raise ValueError(f"{archive} is not a .gz file")
-    return (
-        spark.read.text(archive.pattern)
-        .select(F.col("value").alias("line"), _position_in_task().alias("position"))
-        .where(F.col("position") > 0)
-        .select("line")
-    )
+def _lines_below_header(reader: LineReader, archive: Location, header: str) -> DataFrame:
+    """The tasks fail on a piece that is not compressed or that has another header."""
+    file = F.col("file")
+    fault = F.raise_error(F.format_string("%s is no .gz file with the header of its log", file))
+    is_sound = file.endswith(".gz") & (F.col("line") == header)
+    is_kept = F.when(~F.col("is_header"), True).when(is_sound, False).otherwise(fault)
+    return reader.read([archive.pattern]).where(is_kept).select("line")
 
 
 def stage_gzip_csv(
@@ -76,6 +77,7 @@ def stage_gzip_csv(
     Fails if a log has been landed before, unless ``resume`` is set: then finished logs are kept
     and unfinished ones are redone. Returns :func:`describe_logs` of the landed files.
     """
+    reader = LineReader(spark)
 
     def land(path: str) -> str:
         log = Location(spark, path)
@@ -84,8 +86,8 @@ def stage_gzip_csv(
             if target.is_complete():
                 return str(target)
             target.set_aside()
-        lines = union_batches(_lines_below_header(spark, piece) for piece in log_pieces(log))
-        write_log(lines, _shared_header(log), str(target), lines_per_piece)
+        header = _header_of(log)
+        write_log(_lines_below_header(reader, log, header), header, str(target), lines_per_piece)
         return str(target)
 
     return describe_logs(spark, run_concurrently(spark, land, logs))
@@ -93,23 +95,22 @@ def stage_gzip_csv(
 
 def describe_logs(spark: SparkSession, logs: Sequence[str]) -> DataFrame:
     """Per log: its name, its header, and the number and UTF-8 size of the lines below it."""
+    reader, is_header = LineReader(spark), F.col("is_header")
 
-    def line_sizes(path: str) -> DataFrame:
+    def lines_of(path: str) -> DataFrame:
         log = Location(spark, path)
-        return spark.read.text(log.pattern).select(
-            F.lit(log.name).alias("file_name"),
-            F.lit(_shared_header(log)).alias("header"),
-            F.lit(len(log_pieces(log))).cast("long").alias("pieces"),
-            F.octet_length("value").alias("size"),
-        )
+        return reader.read([log.pattern]).withColumn("file_name", F.lit(log.name))
 
-    header_bytes = F.col("pieces") * F.octet_length("header")
+    # Grouping by the header first keeps text out of the aggregate, which would force a sort.
+    below = F.isnull("header")
     return (
-        union_batches(run_concurrently(spark, line_sizes, logs))
-        .groupBy("file_name", "header", "pieces")
+        union_batches(run_concurrently(spark, lines_of, logs))
+        .groupBy("file_name", F.when(is_header, F.col("line")).alias("header"))
+        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line")).alias("bytes"))
+        .groupBy("file_name")
         .agg(
-            (F.count("*") - F.col("pieces")).alias("num_lines"),
-            (F.sum("size") - header_bytes).alias("num_bytes"),
+            F.min("header").alias("header"),
+            F.sum(F.when(below, F.col("lines")).otherwise(0)).alias("num_lines"),
+            F.sum(F.when(below, F.col("bytes")).otherwise(0)).alias("num_bytes"),
         )
-        .drop("pieces")
     )

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.operators.prepare import prepare_events
 from tillscope.schema import LATE_EVENTS, SHOP_EVENTS
 
+SHOP_EVENTS_FILE = "shop_events.parquet"
+
 
 def read_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly exports as they came: times are text and prices are not rounded."""
-    return spark.read.schema(SHOP_EVENTS).parquet(f"{data_dir}/shop_events.parquet")
+    return spark.read.schema(SHOP_EVENTS).parquet(f"{data_dir}/{SHOP_EVENTS_FILE}")
 
 
 def read_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +21,8 @@ def read_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared log, ready for any analysis."""
     return prepare_events(read_shop_events(spark, data_dir))
+
+
+def load_every_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared log with any further columns that the table has, for the user's own SQL."""
+    return prepare_events(spark.read.parquet(f"{data_dir}/{SHOP_EVENTS_FILE}"))
