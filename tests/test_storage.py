@@ -7,7 +7,8 @@ import pytest
 
 from tests.compare import rows_of
 from tests.faults import stop_at_commit
-from tillscope.sources.committed_table import Batch, CommittedTable
+from tillscope.sources import committed_table
+from tillscope.sources.committed_table import Batch, CommittedTable, GrowingTable
 from tillscope.sources.filesystem import TemporaryFolder
 from tillscope.workspace import Workspace, shared_folder
 
@@ -71,6 +72,39 @@ def test_compaction_keeps_rows_and_applied_batches(table, rows):
     assert len(table.unused_folders()) == 3
 
 
+def test_reading_by_key_lists_only_the_segments_that_hold_it(table, rows):
+    table.append(rows((1, "a"), (2, None)).coalesce(1))
+    table.append(rows((3, "b")))
+    assert rows_of(table.on([None])) == [(2, None)]
+    assert len(table.on(["b"]).inputFiles()) == 1
+
+
+def test_a_table_expires_only_what_it_wrote_and_no_longer_uses(spark, table, rows, tmp_path):
+    table.append(rows((1, "a")))
+    later_run = CommittedTable(spark, str(tmp_path / "my table"), SCHEMA, ["part"])
+    later_run.replace(rows((2, "a")))
+    inherited = later_run.unused_folders()
+    later_run.replace(rows((3, "a/b"), (4, "c"), (5, None)))
+    later_run.replace_partitions(rows((6, "a/b")), ["a/b", None])
+    assert len(later_run.unused_folders()) == 4
+
+    later_run.expire()
+    assert later_run.unused_folders() == inherited
+    assert rows_of(later_run.read()) == [(4, "c"), (6, "a/b")]
+
+
+def test_a_growing_table_keeps_few_segments(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(committed_table, "SEGMENTS_PER_MERGE", 3)
+    monkeypatch.setattr(committed_table, "RETENTION_SECONDS", 0)
+    table = GrowingTable(spark, str(tmp_path), SCHEMA, fold=lambda merged: merged.distinct())
+    for number in range(20):
+        table.append(rows((number, "a"), (-1, "again")).coalesce(1), Batch("stream", number))
+        assert len(list(tmp_path.glob("data/*"))) <= 7
+    table.append(rows((19, "a")), Batch("stream", 19))
+    assert rows_of(table.last_written()) == [(-1, "again"), (19, "a")]
+    assert rows_of(table.read(), "id") == [(n,) for n in (-1, -1, -1, -1, *range(20))]
+
+
 def test_a_workspace_lives_in_the_shared_folder_and_removes_only_itself(spark, tmp_path):
     (tmp_path / "other").touch()
     with mock.patch("tillscope.workspace.shared_folder", return_value=str(tmp_path)):

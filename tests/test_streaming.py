@@ -3,6 +3,7 @@
 import os
 import shutil
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from tests.logs import START, event, write_rows
 from tillscope.functions.time import DAY
 from tillscope.queries import streams
 from tillscope.queries.common import publish
+from tillscope.sources.committed_table import Batch
 from tillscope.sources.tables import read_late_events, read_shop_events
 from tillscope.streaming.burst_alerts import BurstAlerts
 from tillscope.streaming.cart_matches import CartMatches
@@ -98,7 +100,8 @@ def test_a_running_job_picks_up_new_files_even_with_old_dates(spark, tmp_path):
 def test_state_is_not_divided_like_a_large_shuffle(spark, configure, tmp_path, deliver):
     configure({"spark.sql.shuffle.partitions": "2000"})
     job = HourlyActivity(spark, str(tmp_path))
-    deliver(job, [event()])
+    with mock.patch.object(spark.conf, "set", side_effect=AssertionError):
+        deliver(job, [event()])
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == job.state_partitions()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
@@ -147,3 +150,28 @@ def test_copies_are_recognised_however_far_apart_they_arrive(spark, tmp_path, de
         in_time: "duplicate",
         overdue: "too_late",
     }
+
+
+def test_a_replay_keeps_the_order_of_its_table(spark, awkward_tables, tmp_path):
+    batches = []
+
+    class Watching(LateFeed):
+        def store(self, rows, batch):
+            batches.append(rows_of(rows, "received_at"))
+
+    late = read_late_events(spark, awkward_tables)
+    replay(Watching(spark, str(tmp_path)), late.orderBy("received_at"), batches=12)
+    assert len(batches) == 12 and sum(batches, []) == rows_of(late, "received_at")
+
+
+@pytest.mark.parametrize("job", [BurstAlerts, CartMatches])
+def test_a_batch_rewrites_only_the_dates_on_which_it_changes_a_row(spark, raw_of, tmp_path, job):
+    def files_after(number, rows):
+        stream.store(stream.changes(raw_of(rows)), Batch("stream", number))
+        return set(rows_of(stream.result().selectExpr("input_file_name()")))
+
+    stream = job(spark, str(tmp_path))
+    before = files_after(0, [event(day * DAY + 9, "purchase") for day in (0, 40)] * 30)
+    assert files_after(1, [event(40 * DAY + 70, "cart")]) == before
+    after = files_after(2, [event(40 * DAY, "cart")])
+    assert len(before & after) == len(after - before) == 1 and stream.result().count() == 2

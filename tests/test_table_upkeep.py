@@ -8,9 +8,11 @@ import pytest
 from tests.compare import as_dict, assert_matches_sql, rows_of
 from tests.faults import stop_at_commit
 from tests.logs import event
+from tillscope.functions.time import DAY
 from tillscope.plans.incremental import DailyReport, UserTotals
 from tillscope.plans.late_events import EventArchive
 from tillscope.plans.loading import EventWarehouse
+from tillscope.queries import upkeep
 from tillscope.queries.common import publish
 from tillscope.queries.upkeep import MERGE_MONTHLY_BATCHES_SQL, UPSERT_USER_TOTALS_SQL
 from tillscope.sources.tables import load_events
@@ -28,6 +30,8 @@ def test_each_line_gets_its_first_fault(spark, tmp_path):
     faults = {
         "never,view,1,1": "bad_shape",
         f"{JANUARY},view,1,1,1,1": "bad_shape",
+        f"{JANUARY},view,1,1,1{',' * 100_000}": "bad_shape",
+        **dict.fromkeys(["\f", "\x1a", "\0\0"], "bad_shape"),
         "never,like,,,": "bad_time",
         HEADER: "bad_time",
         f"{JANUARY},,,,": "bad_type",
@@ -97,3 +101,45 @@ def test_late_events_are_added_once_and_stored_repeats_stay(spark, raw_of, tmp_p
     assert rows_of(archive.merge_late(late)) == [("2020-01", 2, 3, 1, 3, Decimal(1))]
     assert rows_of(archive.merge_late(late)) == [("2020-01", 3, 3, 0, 3, None)]
     assert rows_of(archive.read(), "price") == [(1.001,), (1.001,), (1.002,)]
+
+
+def test_a_batch_stores_only_its_own_users(spark, events_of, tmp_path):
+    totals = UserTotals(spark, str(tmp_path))
+    totals.merge("many", events_of([event(user=user) for user in range(50)]))
+    totals.merge("few", events_of([event(user=1), event(DAY, user=1), event(user=99)]))
+    assert spark.read.parquet(f"{tmp_path}/data").count() == 52
+    assert as_dict(totals.read(), "user_id", "num_events", "active_days")[1] == (3, 2)
+
+
+@pytest.mark.parametrize("tables", ["shop_tables", "awkward_tables"])
+def test_the_compacted_archive_has_every_row_in_few_files(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    months = upkeep.compact_event_table(spark, folder)
+    content = months.drop("files_before", "files_after")
+    assert_matches_sql(content, upkeep.ARCHIVED_MONTHS_SQL, folder)
+    before, after = zip(*rows_of(months, "files_before", "files_after"))
+    assert max(before) > 2 >= max(after)
+
+
+def test_compaction_touches_only_untidy_months_and_survives_a_stop(spark, raw_of, tmp_path):
+    def files(month="*"):
+        return set(tmp_path.glob(f"data/*/month={month}/*.parquet"))
+
+    archive = EventArchive(spark, str(tmp_path), max_file_rows=10)
+    archive.add_export("tidy", raw_of([event(40 * DAY)] * 15))
+    for name in "abcdefg":
+        archive.add_export(name, raw_of([event(0)] * 4 + [event("never")]))
+    rows, february = rows_of(archive.read()), files("2020-02")
+    with stop_at_commit(1), pytest.raises(OSError):
+        archive.compact()
+    assert rows_of(archive.read()) == rows
+    uncommitted = archive.unused_folders()
+
+    counts = as_dict(archive.compact(), "month", "files_before", "files_after")
+    assert counts["2020-02"] == (2, 2) and counts[None] == (7, 1) and counts["2020-01"][1] <= 6
+    assert rows_of(archive.read()) == rows and files("2020-02") == february
+    assert archive.unused_folders() == uncommitted
+
+    compacted = files()
+    archive.compact()
+    assert files() == compacted

@@ -10,7 +10,7 @@ from tillscope.functions.money import amount_paid
 from tillscope.functions.time import date_of
 from tillscope.operators.activity import activity_and_turnover
 from tillscope.schema import AMOUNT, METRICS, METRICS_DDL
-from tillscope.sources.committed_table import Batch, CommittedTable
+from tillscope.sources.committed_table import Batch, GrowingTable
 from tillscope.workspace import Workspace
 
 
@@ -24,7 +24,7 @@ class IncrementalSummary(ABC):
     schema: str
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = CommittedTable(spark, folder, self.schema)
+        self._table = GrowingTable(spark, folder, self.schema, fold=self._combine)
 
     @abstractmethod
     def _summarize(self, events: DataFrame) -> DataFrame:
@@ -34,6 +34,10 @@ class IncrementalSummary(ABC):
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Fold stored and added rows into one row per key."""
 
+    def _store(self, added: DataFrame, batch: Batch) -> None:
+        """Commit what one batch adds. By default the whole summary is written anew."""
+        self._table.replace(self._combine(self._table.read().unionByName(added)), batch)
+
     def merge(self, name: str, events: DataFrame) -> bool:
         """Merge a batch of prepared events. Returns whether that changed anything."""
         if self._table.has_applied(Batch(name)):
@@ -51,8 +55,7 @@ class IncrementalSummary(ABC):
             names = sorted(name for (name,) in additions.select("log_file").distinct().collect())
             for name in names:
                 added = additions.where(F.col("log_file") == name).drop("log_file")
-                merged = self._combine(self._table.read().unionByName(added))
-                self._table.replace(merged, Batch(name))
+                self._store(added, Batch(name))
         return names
 
     def read(self) -> DataFrame:
@@ -77,6 +80,10 @@ class UserTotals(IncrementalSummary):
 
     Counts of distinct days can't be added up, as batches overlap. So each row keeps the user's
     dates, which number at most one per calendar day however busy the user is.
+
+    A batch touches few of all users, so it stores just one row for each of its own: the update of
+    a known user or the first row of a new one. A user's rows are folded as the table merges its
+    segments, and the few that are left are folded on reading.
     """
 
     schema = f"""
@@ -102,7 +109,10 @@ class UserTotals(IncrementalSummary):
             *sums_of(["num_events", "num_purchases", "spending"]),
         )
 
+    def _store(self, added: DataFrame, batch: Batch) -> None:
+        self._table.append(self._combine(added), batch)
+
     def read(self) -> DataFrame:
         """The current totals, with the number of ``active_days`` in place of the dates."""
-        totals = super().read().withColumn("dates", F.size("dates").cast("long"))
+        totals = self._combine(super().read()).withColumn("dates", F.size("dates").cast("long"))
         return totals.withColumnRenamed("dates", "active_days")

@@ -1,4 +1,4 @@
-"""Merging late and re-sent events into the stored log."""
+"""The stored log: adding exports, merging late and re-sent events, and compacting its files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,14 @@ from tillscope.functions.columns import is_among
 from tillscope.functions.metrics import sums_of
 from tillscope.functions.money import amount_paid, to_price
 from tillscope.functions.time import month_of, parse_time
+from tillscope.operators.joins import lookup
 from tillscope.operators.quality import mark_new_events
 from tillscope.schema import EVENT_IDENTITY, RAW_EVENT
 from tillscope.sources.committed_table import Batch, CommittedTable
 from tillscope.workspace import materialize
 
+MAX_FILE_ROWS = 1_000_000
+
 
 def _with_month(raw: DataFrame) -> DataFrame:
     return raw.select(*EVENT_IDENTITY, month_of(parse_time("event_time")))
@@ -21,9 +24,10 @@ def _with_month(raw: DataFrame) -> DataFrame:
 class EventArchive:
     """Raw events, exactly as they were given, stored by month. Rows are only ever added."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_file_rows: int = MAX_FILE_ROWS):
         schema = StructType([*RAW_EVENT]).add("month", "string")
-        self._table = CommittedTable(spark, folder, schema, ["month"])
+        self._table = CommittedTable(spark, folder, schema, ["month"], max_file_rows=max_file_rows)
+        self._max_file_rows = max_file_rows
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -48,6 +52,37 @@ class EventArchive:
         self._table.append(marked.where("is_new"))
         return _monthly_changes(before, offered, self._table.last_written())
 
+    def _files(self) -> DataFrame:
+        """Per month, its ``files``, its ``rows`` and those of its ``fullest`` file."""
+        files = self._table.read_with_origin().groupBy("month", "file_path").count()
+        months = files.groupBy("month").agg(F.count("*"), F.sum("count"), F.max("count"))
+        return materialize(months.toDF("month", "files", "rows", "fullest"))
+
+    def compact(self) -> DataFrame:
+        """Rewrite the months that have too large a file, or over twice the files they need.
+
+        One commit puts all new files in use, so a stop neither loses nor doubles a row. Replaced
+        files are then removed if this object wrote them, and else listed by :meth:`unused_folders`.
+        Returns ``files_before`` and ``files_after`` for every month.
+        """
+        max_rows = self._max_file_rows
+        before, fewest = self._files(), F.ceil(F.col("rows") / max_rows)
+        untidy = before.where((F.col("fullest") > max_rows) | (F.col("files") > 2 * fewest))
+        if months := [row.month for row in untidy.collect()]:
+            rows = self._table.read_with_origin().where(is_among("month", months))
+            # Rows are dealt by their place and not their content, which spreads repeated ones.
+            # A lot that comes out too large is cut in two, which stays within twice the fewest.
+            lot = F.pmod(F.xxhash64("file_path", "row_index"), fewest)
+            dealt = lookup(rows, F.broadcast(untidy), ["month"]).repartition("month", lot)
+            self._table.replace_partitions(dealt, months)
+        self._table.expire()
+        after = self._files().select("month", F.col("files").alias("files_after"))
+        return lookup(before.select("month", before.files.alias("files_before")), after, ["month"])
+
+    def unused_folders(self) -> list[str]:
+        """Folders that hold no current row, for a retention policy to remove."""
+        return self._table.unused_folders()
+
 
 def _monthly_changes(before: DataFrame, offered: DataFrame, added: DataFrame) -> DataFrame:
     counts = ["rows_before", "rows_offered", "rows_added"]

@@ -1,7 +1,11 @@
 """Keeping stored tables current as exports and late events arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillscope.functions.money import amount_paid, to_price
+from tillscope.functions.time import month_of
+from tillscope.operators.joins import lookup
 from tillscope.plans.incremental import DailyReport, UserTotals
 from tillscope.plans.late_events import EventArchive
 from tillscope.queries.common import (
@@ -67,3 +71,31 @@ SELECT strftime({PARSED_TIME_SQL}, '%Y-%m') AS month,
            AS turnover_added
 FROM labelled GROUP BY 1
 """
+
+
+def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each export and each month of late events, compact the files, and describe them."""
+    archive = EventArchive(spark, scratch_path(spark, "event_archive"))
+    feeds = {
+        "export": read_shop_events(spark, data_dir).withColumnRenamed("log_file", "delivery"),
+        "late": read_late_events(spark, data_dir).withColumn("delivery", month_of("received_at")),
+    }
+    for feed, rows in feeds.items():
+        for (delivery,) in sorted(rows.select("delivery").distinct().collect()):
+            archive.add_export(f"{feed} {delivery}", rows.where(rows.delivery == delivery))
+    files = archive.compact()
+    months = archive.read().groupBy("month").agg(
+        F.count("*").alias("num_rows"),
+        F.count_distinct("user_id").alias("num_users"),
+        F.sum(amount_paid(to_price("price"))).alias("turnover"),
+    )
+    return publish(lookup(months, files, ["month"]))
+
+
+# What compact_event_table returns, but for the numbers of files.
+ARCHIVED_MONTHS_SQL = f"""
+SELECT strftime({PARSED_TIME_SQL}, '%Y-%m') AS month, count(*) AS num_rows,
+       count(DISTINCT user_id) AS num_users,
+       (sum({EXACT_PRICE_SQL}) FILTER (event_type = 'purchase'))::DOUBLE AS turnover
+FROM (FROM shop_events UNION ALL BY NAME FROM late_events) GROUP BY 1
+"""

@@ -7,21 +7,29 @@ new folder, which counts only once a small commit file names it::
     data/segment=<id>/<partition>=<value>/part-*.parquet
     commits/0000000003.json
 
-Nothing is changed in place or deleted, so readers are never disturbed. A table takes one writer
-at a time.
+Nothing is changed in place, and replaced files stay for an hour, so readers are not disturbed.
+A table takes one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Collection, Sequence
+import time
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
+from itertools import count
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.functions.columns import any_of, is_among
-from tillscope.sources.filesystem import Location
+from tillscope.functions.time import HOUR
+from tillscope.sources.filesystem import Location, OwnFolder
+
+RETENTION_SECONDS = HOUR
+SEGMENTS_PER_MERGE = 6
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Batch(NamedTuple):
@@ -32,17 +40,19 @@ class Batch(NamedTuple):
 
 
 class _Segment(NamedTuple):
-    """The folder of one write. The lists hold values of the first partition column."""
+    """The folder of one write. The lists hold values of the table's key, as text."""
 
     id: str
     holds: list | None = None  # None if it may hold any
     superseded: Sequence = ()
+    merges: int = 0  # how often its rows have been merged
 
     def without(self, values: Collection) -> "_Segment":
         if self.holds is None:
             return self._replace(superseded=list({*self.superseded, *values}))
         lost = set(self.holds).intersection(values)
-        return _Segment(self.id, list(set(self.holds) - lost), [*self.superseded, *lost])
+        left = list(set(self.holds) - lost)
+        return self._replace(holds=left, superseded=[*self.superseded, *lost])
 
 
 class _Commit(NamedTuple):
@@ -51,10 +61,16 @@ class _Commit(NamedTuple):
     segments: list[_Segment]
 
 
+def _as_text(values: Collection) -> set[str | None]:
+    return {None if value is None else str(value) for value in values}
+
+
 class CommittedTable:
     """A table with a declared schema. It is empty until its first commit.
 
-    Each write may name its ``batch``, and then does nothing if that batch has been applied.
+    Each write may name its ``batch``, and then does nothing if that batch has been applied. Rows
+    can be read and replaced by ``key``, a column with few values such as dates. It defaults to
+    the first partition column.
     """
 
     def __init__(
@@ -63,13 +79,19 @@ class CommittedTable:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        key: str | None = None,
+        max_file_rows: int | None = None,
     ):
         self._spark = spark
+        self._write_options = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
         self._data = Location(spark, f"{path}/data")
         self._commits = Location(spark, f"{path}/commits")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        self._key = key or next(iter(partition_by), None)
         self._seen = _Commit(0, {}, [])
+        self._own_folders: dict[str, OwnFolder] = {}
+        self._recent_writes: deque[tuple[float, _Commit, OwnFolder]] = deque()
 
     @staticmethod
     def exists_at(location: Location) -> bool:
@@ -85,41 +107,74 @@ class CommittedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later commits don't change the returned DataFrame."""
+        return self._scan(self._latest().segments).to(self._schema)
+
+    def read_with_origin(self) -> DataFrame:
+        """The current rows, each with its ``file_path`` and its ``row_index`` in that file."""
         return self._scan(self._latest().segments)
 
+    def on(self, values: Collection) -> DataFrame:
+        """The rows with these values of the key. Segments without any are not even listed."""
+        values = _as_text(values)
+        segments = [s for s in self._latest().segments if s.holds is None or values & set(s.holds)]
+        return self._scan(segments).where(is_among(self._key, values)).to(self._schema)
+
     def last_written(self) -> DataFrame:
         """The rows that the latest commit stored."""
-        return self._scan(self._latest().segments[-1:])
+        return self._scan(self._latest().segments[-1:]).to(self._schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        self._write(rows, batch, kept=self._latest().segments)
+        self.replace_partitions(rows, [], batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
         self._write(rows, batch, kept=[])
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection[str | None], batch: Batch | None = None
+        self, rows: DataFrame, values: Collection, batch: Batch | None = None
     ) -> None:
-        """Make ``rows`` the content for these values of the first partition column.
-
-        All rows must have one of the values. A value for which no row is given ends up empty.
-        """
-        trimmed = (segment.without(values) for segment in self._latest().segments)
-        self._write(rows, batch, kept=[s for s in trimmed if s.holds != []], holds=list(values))
+        """In one step, drop the stored rows with these values of the key and add ``rows``."""
+        trimmed = (segment.without(_as_text(values)) for segment in self._latest().segments)
+        self._write(rows, batch, kept=[segment for segment in trimmed if segment.holds != []])
 
     def compact(self) -> None:
-        """Rewrite the current rows as one segment, after many small batches."""
+        """Rewrite the current rows as one segment."""
         self.replace(self.read())
 
+    def expire(self, unused_for_seconds: float = 0) -> None:
+        """Remove the files that this very object wrote, and that were replaced so long ago.
+
+        Every write does this for ``RETENTION_SECONDS``. What earlier runs wrote is never removed;
+        see :meth:`unused_folders`.
+        """
+        deadline, settled = time.monotonic() - unused_for_seconds, None
+        while self._recent_writes and self._recent_writes[0][0] <= deadline:
+            _, settled, folder = self._recent_writes.popleft()
+            self._own_folders[folder.name] = folder
+        for name in self._unused(self._own_folders, settled) if settled else ():
+            segment, _, partition = name.partition("/")
+            if partition:
+                self._own_folders[segment].discard_child(partition)
+            else:
+                self._own_folders.pop(segment).discard()
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of uncommitted writes.
 
         A retention policy may remove them once no reader or writer is still at work on them.
         """
-        current = {f"segment={segment.id}" for segment in self._latest().segments}
-        return [f"{self._data}/{name}" for name in self._data.names() if name not in current]
+        return [f"{self._data}/{name}" for name in self._unused(self._data.names(), self._latest())]
+
+    def _unused(self, folders: Collection[str], commit: _Commit) -> list[str]:
+        """Those of the segments' folders, or of their partitions, that a commit doesn't use."""
+        live = {f"segment={segment.id}": segment.superseded for segment in commit.segments}
+        unused = [name for name in folders if name not in live]
+        for name in filter(live.get, folders):
+            replaced = {f"{self._key}={value or _NULL_PARTITION}" for value in live[name]}
+            partitions = (self._data / name).names()
+            unused += [f"{name}/{part}" for part in partitions if unquote(part) in replaced]
+        return unused
 
     def _commit_file(self, version: int) -> Location:
         return self._commits / f"{version:010d}.json"
@@ -136,31 +191,83 @@ class CommittedTable:
         return self._seen
 
     def _scan(self, segments: list[_Segment]) -> DataFrame:
+        located = StructType([*self._schema]).add("file_path", "string").add("row_index", "long")
         if not segments:
-            return self._spark.range(0).select().to(self._schema).limit(0)
+            return self._spark.range(0).select().to(located).limit(0)
         rows = (
             self._spark.read.schema(StructType([*self._schema]).add("segment", "string"))
             .option("basePath", str(self._data))
             .parquet(*(f"{self._data.pattern}/segment={segment.id}" for segment in segments))
         )
         is_superseded = any_of(
-            (F.col("segment") == segment.id) & is_among(self._partition_by[0], segment.superseded)
+            (F.col("segment") == segment.id) & is_among(self._key, segment.superseded)
             for segment in segments
             if segment.superseded
         )
-        return rows.where(~is_superseded).to(self._schema)
+        origin = "_metadata.file_path", "_metadata.row_index"
+        return rows.where(~is_superseded).select(*self._schema.fieldNames(), *origin)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be laid out in files."""
+        return rows
 
     def _write(
-        self, rows: DataFrame, batch: Batch | None, kept: list[_Segment], holds: list | None = None
+        self, rows: DataFrame, batch: Batch | None, kept: list[_Segment], merges: int = 0
     ) -> None:
         if self.has_applied(batch):
             return
-        base, segment = self._latest(), _Segment(uuid.uuid4().hex, holds)
-        writer = rows.select(*self._schema.fieldNames()).to(self._schema).write
-        writer.partitionBy(self._partition_by).parquet(f"{self._data}/segment={segment.id}")
+        base, folder = self._latest(), OwnFolder(self._spark, str(self._data), "segment=")
+        rows = self._arrange(rows).select(*self._schema.fieldNames()).to(self._schema)
+        writer = rows.write.options(**self._write_options)
+        writer.partitionBy(self._partition_by).parquet(str(folder), mode="append")
+        segment = _Segment(folder.name.removeprefix("segment="), merges=merges)
+        if self._key:
+            values = self._scan([segment]).select(self._key).distinct().collect()
+            segment = segment._replace(holds=list(_as_text([value for (value,) in values])))
 
         applied = base.applied | ({batch.source: batch.number} if batch else {})
         commit = _Commit(base.version + 1, applied, [*kept, segment])
         draft = self._commits / f"_draft-{segment.id}"
         draft.create(json.dumps(commit._asdict()))
         draft.rename(self._commit_file(commit.version))
+        self._recent_writes.append((time.monotonic(), commit, folder))
+        self.expire(RETENTION_SECONDS)
+
+
+class GrowingTable(CommittedTable):
+    """A table for an endless run of small batches, which merges its segments as it goes.
+
+    Whenever a few segments have been merged equally often, they become one. So both the live
+    segments and the rewrites of a row grow only with the logarithm of the number of batches.
+    ``fold`` may sum up the rows that meet in a merge.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        key: str | None = None,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        super().__init__(spark, path, schema, partition_by, key)
+        self._fold = fold or (lambda rows: rows)
+
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection, batch: Batch | None = None
+    ) -> None:
+        # Merging comes first, so that the latest commit is always that of the latest batch.
+        if not self.has_applied(batch):
+            self._merge_peers()
+            super().replace_partitions(rows, values, batch)
+
+    def _merge_peers(self) -> None:
+        for merges in count():
+            segments = self._latest().segments
+            peers = [segment for segment in segments if segment.merges == merges]
+            if len(peers) < SEGMENTS_PER_MERGE:
+                return
+            others = [segment for segment in segments if segment.merges != merges]
+            merged = self._fold(self._scan(peers).to(self._schema))
+            self._write(merged.hint("rebalance", *self._partition_by), None, others, merges + 1)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillscope.functions.metrics import is_type, sums_of
 from tillscope.functions.time import MINUTE, date_of, floor_time
 from tillscope.operators.bots import BURST_EVENTS
-from tillscope.operators.joins import upsert
+from tillscope.operators.joins import lookup
 from tillscope.operators.prepare import parse_event_time, timed_events
-from tillscope.sources.committed_table import Batch, CommittedTable
+from tillscope.sources.committed_table import Batch
 from tillscope.streaming.job import DatedTable, StreamJob, raw_columns, values_in
 
 _SCHEMA = "user_id bigint, minute_start timestamp_ntz, num_events bigint, num_purchases bigint"
@@ -16,12 +16,16 @@ _KEYS = ["user_id", "minute_start"]
 _COUNTS = ["num_events", "num_purchases"]
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*counts.drop(*_COUNTS).columns).agg(*sums_of(_COUNTS))
+
+
 class BurstAlerts(StreamJob):
     """One current alert per user and minute with at least ``burst_events`` events.
 
     A late row can push any earlier minute over the limit, and there are nearly as many
     user-minutes as events. So each batch appends its counts to a table, and then adds up the
-    stored counts of just the dates that it touched.
+    stored counts of just the user-minutes that it touched.
     """
 
     source_schema = raw_columns("event_time", "event_type", "user_id")
@@ -29,8 +33,8 @@ class BurstAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, burst_events: int = BURST_EVENTS):
         super().__init__(spark, folder)
         self._burst_events = burst_events
-        self._counts = DatedTable(spark, f"{folder}/counts", _SCHEMA)
-        self._alerts = CommittedTable(spark, f"{folder}/alerts", _SCHEMA)
+        self._counts = DatedTable(spark, f"{folder}/counts", _SCHEMA, fold=_add_up)
+        self._alerts = DatedTable(spark, f"{folder}/alerts", _SCHEMA)
 
     def changes(self, raw: DataFrame) -> DataFrame:
         return timed_events(parse_event_time(raw), "user_id", "event_type").select(
@@ -42,14 +46,12 @@ class BurstAlerts(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self._counts.append(rows.groupBy(*_KEYS, "date").agg(*sums_of(_COUNTS)), batch)
-        bursts = (
-            self._counts.on(values_in(self._counts.last_written(), "date"))
-            .groupBy(*_KEYS)
-            .agg(*sums_of(_COUNTS))
-            .where(F.col("num_events") >= self._burst_events)
-        )
-        self._alerts.replace(upsert(self._alerts.read(), bursts, _KEYS), batch)
+        self._counts.append(_add_up(rows), batch)
+        new = self._counts.last_written()
+        stored = self._counts.on(values_in(new, "date"))
+        touched = lookup(stored, new.select(*_KEYS), _KEYS, "left_semi")
+        bursts = _add_up(touched).where(F.col("num_events") >= self._burst_events)
+        self._alerts.upsert(bursts, _KEYS, batch)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("date", "month")

@@ -39,17 +39,14 @@ class CartMatches(StreamJob):
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self._steps.append(rows.distinct(), batch)
         new = self._steps.last_written()
-        dates = {day + timedelta(shift) for day in values_in(new, "date") for shift in (-1, 0, 1)}
-        touched = lookup(self._steps.on(dates), new.select(*JOURNEY).distinct(), JOURNEY)
-        self._matches.append(match_carts(touched).select("*", date_of("purchase_time")), batch)
+        # A cart can reach into the next day, and a purchase back into the day before.
+        affected = {day + timedelta(shift) for day in values_in(new, "date") for shift in (0, 1)}
+        steps = self._steps.on(affected | {day - timedelta(1) for day in affected})
+        touched = lookup(steps, new.select(*JOURNEY).distinct(), JOURNEY)
+        matches = match_carts(touched).select("*", date_of("purchase_time"))
+        purchase = [*JOURNEY, "purchase_time"]
+        self._matches.upsert(matches.where(F.col("date").isin(affected)), purchase, batch)
 
     def result(self) -> DataFrame:
-        """One row per purchase. A match can only get closer, so the closest stored one is final."""
-        return (
-            self._matches.read()
-            .groupBy(*JOURNEY, "purchase_time")
-            .agg(
-                F.max("cart_time").alias("cart_time"),
-                F.min("seconds_to_purchase").alias("seconds_to_purchase"),
-            )
-        )
+        """The stored table, which has one current row per purchase."""
+        return self._matches.read().drop("date", "month")

@@ -1,10 +1,9 @@
 """Streams from a folder into which Parquet files of events are delivered."""
 
-import math
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.sources.filesystem import MARK_WHEN_COMPLETE, Location
@@ -25,22 +24,35 @@ def read_inbox(
 def replay(job: StreamJob, raw: DataFrame, batches: int = 3) -> DataFrame:
     """Backfill a job from a stored table, in the table's order and in about ``batches`` batches.
 
-    The columns that the job needs are first delivered to an inbox in its folder. A replay that
-    was stopped finds that inbox again and carries on. Returns the job's result.
+    The columns that the job needs are first written as one folder per batch. Each is handed to
+    the job's inbox only when the one before it has been processed, so the order doesn't depend on
+    file times. A replay that was stopped finds its folders again and carries on. Returns the
+    job's result.
     """
     attempts = Location(job.spark, f"{job.folder}/replay")
-    inbox = next((attempt for attempt in attempts.children() if attempt.is_complete()), None)
-    if inbox is None:
-        inbox = attempts / uuid.uuid4().hex
-        _deliver(raw.select(*job.source_schema.fieldNames()), batches, inbox)
-    files_per_batch = math.ceil(len(inbox.names()) / batches)
-    return job.catch_up(read_inbox(job.spark, str(inbox), job.source_schema, files_per_batch))
-
-
-def _deliver(raw: DataFrame, min_files: int, inbox: Location) -> None:
-    """Write the table, and date its files in order, as that is the order of the stream."""
-    rows_per_file = math.ceil(raw.count() / min_files)
-    raw.write.options(maxRecordsPerFile=rows_per_file, **MARK_WHEN_COMPLETE).parquet(str(inbox))
-    now = time.time()
-    for age, file in enumerate(reversed(inbox.children())):
-        file.set_modified(now - age)
+    waiting = next((attempt for attempt in attempts.children() if attempt.is_complete()), None)
+    if waiting is None:
+        waiting = attempts / uuid.uuid4().hex
+        _write_deliveries(raw.select(*job.source_schema.fieldNames()), batches, waiting)
+
+    inbox = Location(job.spark, f"{job.folder}/inbox")
+    stream = read_inbox(job.spark, f"{inbox.pattern}/*", job.source_schema)
+    query = job.start(stream, "50 milliseconds")
+    try:
+        query.processAllAvailable()
+        for delivery in waiting.children():
+            delivery.rename(inbox / uuid.uuid4().hex)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return job.result()
+
+
+def _write_deliveries(raw: DataFrame, batches: int, folder: Location) -> None:
+    """Cut the table into runs of about equal length, in folders whose names sort in its order."""
+    numbered = raw.withColumn("place", F.monotonically_increasing_id())
+    borders = numbered.approxQuantile("place", [n / batches for n in range(batches)], 0.001)[1:]
+    number = sum(((F.col("place") > border).cast("int") for border in borders), F.lit(0))
+    deliveries = numbered.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))
+    writer = deliveries.drop("place").write.options(**MARK_WHEN_COMPLETE)
+    writer.partitionBy("delivery").parquet(str(folder))

@@ -1,7 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillscope.functions.time import month_of
+from tillscope.operators.joins import lookup, upsert
 from tillscope.schema import RAW_EVENT
-from tillscope.sources.committed_table import Batch, CommittedTable
+from tillscope.session import move_to, side_session
+from tillscope.sources.committed_table import Batch, CommittedTable, GrowingTable
 from tillscope.sources.filesystem import Location
 from tillscope.workspace import Workspace
 
@@ -84,14 +86,9 @@ class AggregatingJob(StreamJob):
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         # Every part writes files in every batch, so a number meant for large shuffles won't do.
-        # Spark takes it from the session, of which a query keeps a copy from its start.
-        settings, key = raw.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(key)
-        settings.set(key, self.state_partitions())
-        try:
-            return super().start(raw, interval)
-        finally:
-            settings.set(key, usual)
+        # Spark takes it from the session, so the query gets a session of its own.
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions())}
+        return super().start(move_to(side_session(self.spark, settings), raw), interval)
 
     def _handle_batch(self, rows: DataFrame, number: int) -> None:
         # Spark updates its state as the rows are computed. That must happen just once, and even
@@ -100,21 +97,40 @@ class AggregatingJob(StreamJob):
             super()._handle_batch(workspace.save(rows), number)
 
 
-class DatedTable(CommittedTable):
-    """A growing table with a ``date`` column, from which a few dates can be read cheaply."""
+class DatedTable(GrowingTable):
+    """A growing table with a ``date`` column, of which a few dates can be read or changed cheaply.
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        super().__init__(spark, path, f"{columns}, date date, month string", ["month"])
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        in_date_order = rows.select("*", month_of("date")).sortWithinPartitions("month", "date")
-        super().append(in_date_order, batch)
+    The commit skips segments without those dates, folders other months, and statistics other days.
+    """
 
-    def on(self, dates: Collection[date]) -> DataFrame:
-        """The rows of some dates. Folders skip other months, and file statistics other days."""
-        months = {day.isoformat()[:7] for day in dates}
-        wanted = F.col("month").isin(months) & F.col("date").isin(set(dates))
-        return self.read().where(wanted).drop("month")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        schema = f"{columns}, date date, month string"
+        super().__init__(spark, path, schema, ["month"], "date", fold)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", month_of("date")).sortWithinPartitions("month", "date")
+
+    def on(self, values: Collection[date]) -> DataFrame:
+        months = {day.isoformat()[:7] for day in values}
+        return super().on(values).where(F.col("month").isin(months)).drop("month")
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch) -> None:
+        """Store the rows that are new or changed. Only dates with a changed row are rewritten."""
+        if self.has_applied(batch):
+            return
+        with Workspace(self._spark, "upsert") as workspace:
+            rows = workspace.save(rows)
+            stored = self.on(values_in(rows, "date"))
+            known = workspace.save(lookup(stored, rows.select(*keys), keys, "left_semi"))
+            changes = lookup(rows, known, rows.columns, "left_anti")
+            dates = values_in(lookup(known, rows, rows.columns, "left_anti"), "date")
+            self.replace_partitions(upsert(self.on(dates), changes, keys), dates, batch)
 
 
 def values_in(rows: DataFrame, period: str) -> list:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.time import date_of, parse_time
 from tillscope.operators.quality import mark_new_events
 from tillscope.schema import EVENT_IDENTITY, LATE_EVENTS
-from tillscope.sources.committed_table import Batch, CommittedTable
+from tillscope.sources.committed_table import Batch, GrowingTable
 from tillscope.streaming.job import DatedTable, StreamJob, values_in
 from tillscope.workspace import Workspace
 
@@ -38,7 +38,7 @@ class LateFeed(StreamJob):
         super().__init__(spark, folder)
         self._max_delay_hours = max_delay_hours
         self._accepted = DatedTable(spark, f"{folder}/accepted", _COLUMNS)
-        self._quarantine = CommittedTable(
+        self._quarantine = GrowingTable(
             spark, f"{folder}/quarantine", f"{_COLUMNS}, date date, status string, copies bigint"
         )
 
