@@ -1,14 +1,16 @@
 """Writing, resuming and studying the standard reports."""
 
 import shutil
+from unittest import mock
 
 import pytest
 
-from tests.compare import as_dict, assert_matches_sql
+from tests.compare import as_dict, assert_matches_sql, rows_of
 from tillscope.plans import reports, study
 from tillscope.queries.common import publish
 from tillscope.queries.reports import FULL_MANIFEST_SQL, REPORT_CONTENT_SQL
 from tillscope.sources.tables import load_events
+from tillscope.workspace import Workspace
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,16 @@ def test_stored_report_holds_the_right_rows(spark, finished_run, awkward_tables,
     assert_matches_sql(stored, REPORT_CONTENT_SQL[report.name], awkward_tables)
 
 
+def test_one_pass_gives_the_same_reports_and_stores_no_raw_rows(events, finished_run, tmp_path):
+    with mock.patch.object(Workspace, "save", autospec=True, side_effect=Workspace.save) as save:
+        reports.write_reports(events, str(tmp_path), read_once=True)
+    assert not any("event_time" in call.args[1].columns for call in save.call_args_list)
+    for report in reports.ALL_REPORTS:
+        folders = map(str, (tmp_path, finished_run))
+        one_pass, separate = (rows_of(report.read(events.sparkSession, f)) for f in folders)
+        assert one_pass == separate
+
+
 def test_nothing_is_written_if_one_report_exists(events, tmp_path):
     (tmp_path / "popular_brands").mkdir()
     with pytest.raises(FileExistsError, match="popular_brands"):

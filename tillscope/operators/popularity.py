@@ -39,10 +39,15 @@ def purchases_by_month(events: DataFrame, dimension: str) -> DataFrame:
     return _count_purchases(events, dimension, month_of())
 
 
+def monthly_chart(counts: DataFrame, dimension: str, k: int) -> DataFrame:
+    """From purchases per value and month, those that rank ``k`` or better in their month."""
+    ranked = top_with_ties(counts, "month", "purchase_count", k)
+    return ranked.select("purchase_count", dimension, "rank", "month")
+
+
 def best_sellers_by_month(events: DataFrame, dimension: str, k: int) -> DataFrame:
     """Each month's values with rank ``k`` or better; ties can make the list longer than ``k``."""
-    ranked = top_with_ties(purchases_by_month(events, dimension), "month", "purchase_count", k)
-    return ranked.select("purchase_count", dimension, "rank", "month")
+    return monthly_chart(purchases_by_month(events, dimension), dimension, k)
 
 
 def best_sellers(events: DataFrame, dimension: str, k: int) -> DataFrame:

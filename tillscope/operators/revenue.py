@@ -7,17 +7,21 @@ has no row, and a sum without any price is null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.time import date_of, month_of
+from tillscope.functions.time import date_of, month_of, month_start
 from tillscope.operators.activity import TOP_USERS
-from tillscope.operators.prepare import purchases
+from tillscope.operators.prepare import purchases, timed_events
 from tillscope.operators.ranking import top_overall, top_with_ties
 
 
-def _sum_purchases(events: DataFrame, name: str, *keys: Column | str) -> DataFrame:
-    sums = purchases(events).groupBy(*keys).agg(F.sum("price").alias(name))
+def _sum(table: DataFrame, amount: str, name: str, *keys: Column | str) -> DataFrame:
+    sums = table.groupBy(*keys).agg(F.sum(amount).alias(name))
     return sums.select(name, *sums.columns[:-1])
 
 
+def _sum_purchases(events: DataFrame, name: str, *keys: Column | str) -> DataFrame:
+    return _sum(purchases(events), "price", name, *keys)
+
+
 def turnover_by_day(events: DataFrame) -> DataFrame:
     """Turnover per date."""
     return _sum_purchases(events, "turnover", date_of())
@@ -43,20 +47,66 @@ def user_spending_by_month(events: DataFrame) -> DataFrame:
     return _sum_purchases(events, "spending", "user_id", month_of())
 
 
-def _highest_spending(spending: DataFrame, period: str) -> DataFrame:
+def roll_up_spending(spending: DataFrame, name: str, *keys: Column | str) -> DataFrame:
+    """Sum a table of ``spending`` to a coarser grain, under a new name."""
+    return _sum(spending, "spending", name, *keys)
+
+
+def highest_spending(spending: DataFrame, period: str) -> DataFrame:
+    """From spending per user and period, everyone tied for a period's highest."""
     return top_with_ties(spending, period, "spending", 1).select("user_id", "spending", period)
 
 
 def top_spenders_by_day(events: DataFrame) -> DataFrame:
     """For each date, every user tied for the highest spending."""
-    return _highest_spending(user_spending_by_day(events), "date")
+    return highest_spending(user_spending_by_day(events), "date")
 
 
 def top_spenders_by_month(events: DataFrame) -> DataFrame:
     """For each month, every user tied for the highest spending."""
-    return _highest_spending(user_spending_by_month(events), "month")
+    return highest_spending(user_spending_by_month(events), "month")
 
 
 def top_spenders(events: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """The ``k`` users who spent most over the whole log; the lower id wins a tie."""
     return top_overall(_sum_purchases(events, "spending", "user_id"), "spending", "user_id", k)
+
+
+def turnover_bridge(events: DataFrame) -> DataFrame:
+    """Each month's change in turnover, divided into four effects that add up to it.
+
+    For products bought in both months, ``volume_effect`` is the change in units at the old mean
+    price and ``price_effect`` is the rest. ``entry_effect`` comes from products that were not
+    bought the month before, and ``exit_effect`` from those no longer bought. Purchases need a time
+    and a price, a null product is one product, and both months must have purchases.
+    """
+
+    def of_month(column: str, months_back: int) -> Column:
+        return F.sum(F.when(F.col("months_back") == months_back, F.col(column)))
+
+    products = (
+        purchases(timed_events(events, "price"))
+        .groupBy("product_id", month_start())
+        .agg(F.count("*").alias("units"), F.sum("price").alias("amount"))
+        .withColumn("months_back", F.explode(F.lit([0, 1])))
+        .groupBy("product_id", month_of(F.add_months("month", "months_back")))
+        .agg(*(of_month(column, back) for back in (0, 1) for column in ("units", "amount")))
+        .toDF("product_id", "month", "units", "amount", "old_units", "old_amount")
+    )
+    units, amount, old_units, old_amount = map(F.col, products.columns[2:])
+    # The numerators are exact, so an unchanged price has no effect at all.
+    effects = {
+        "volume_effect": ((units - old_units) * old_amount).cast("double") / old_units,
+        "price_effect": (amount * old_units - units * old_amount).cast("double") / old_units,
+        "entry_effect": F.when(old_units.isNull(), amount),
+        "exit_effect": F.when(units.isNull(), -old_amount),
+    }
+    return (
+        products.groupBy("month")
+        .agg(
+            F.sum(old_amount).alias("previous_turnover"),
+            F.sum(amount).alias("turnover"),
+            *(F.zeroifnull(F.sum(effect)).alias(name) for name, effect in effects.items()),
+        )
+        .dropna()
+    )

@@ -1,7 +1,7 @@
 """The standard reports, and the jobs that write them.
 
-Each report goes to its own folder of headerless CSV parts. The log is read three times for all
-21 of them: to count per user and day, to pick out the purchases, and to count missing values.
+Each report goes to its own folder of headerless CSV parts. The log is reduced once to a few
+summaries, and all 21 reports are derived from those.
 """
 
 from collections import defaultdict
@@ -11,16 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.functions.metrics import sums_of
 from tillscope.functions.time import month_of
-from tillscope.operators import histograms, popularity, revenue
-from tillscope.operators.activity import (
-    overall_leaders,
-    period_leaders,
-    roll_up,
-    user_events_by_day,
-)
-from tillscope.operators.prepare import prepare_events, purchases, union_batches
-from tillscope.schema import AMOUNT, METRICS_DDL, REPORT_COLUMNS
+from tillscope.operators import histograms
+from tillscope.operators.activity import TOP_USERS, overall_leaders, period_leaders, roll_up
+from tillscope.operators.popularity import TOP_BRANDS, TOP_CATEGORIES, TOP_PRODUCTS, monthly_chart
+from tillscope.operators.prepare import prepare_events, union_batches
+from tillscope.operators.ranking import top_overall
+from tillscope.operators.revenue import highest_spending, roll_up_spending
+from tillscope.plans.summaries import OnePassSummaries, Summaries
+from tillscope.schema import AMOUNT, METRICS_DDL, RAW_EVENT, REPORT_COLUMNS
 from tillscope.session import run_concurrently
 from tillscope.sources.event_csv import read_event_csv
 from tillscope.sources.filesystem import Location
@@ -32,14 +32,14 @@ from tillscope.workspace import Workspace
 class Report:
     """How one report is computed and stored.
 
-    ``source`` reduces the log to a table that several reports share, and ``build`` derives the
+    ``source`` names the table of :class:`Summaries` that it needs, and ``build`` derives the
     report from that table. ``measure`` is the column that is summed for the control total.
     """
 
     name: str
     schema: str
     measure: str
-    source: Callable[[DataFrame], DataFrame]
+    source: str
     build: Callable[[DataFrame], DataFrame]
 
     def location(self, spark: SparkSession, folder: str) -> Location:
@@ -55,91 +55,115 @@ class Report:
         return read_report_csv(spark, str(location), self.schema)
 
 
-def _activity_report(name: str, schema: str, measure: str, build: Callable) -> Report:
-    return Report(name, schema, measure, user_events_by_day, build)
+_TURNOVER = f"turnover {AMOUNT.simpleString()}"
+_SPENDING = f"spending {AMOUNT.simpleString()}"
+_BEST_SELLERS = (
+    ("popular_products", "product_id", TOP_PRODUCTS),
+    ("popular_brands", "brand", TOP_BRANDS),
+    ("popular_categories", "category_code", TOP_CATEGORIES),
+)
+
+
+def _turnover_report(name: str, schema: str, keys: Callable[[], list]) -> Report:
+    def build(spending: DataFrame) -> DataFrame:
+        return roll_up_spending(spending, "turnover", *keys())
 
+    return Report(name, schema, "turnover", "spending", build)
 
-def _purchase_report(analysis: Callable, schema: str, measure: str) -> Report:
-    return Report(analysis.__name__, schema, measure, purchases, analysis)
 
+def _best_seller_report(name: str, dimension: str, k: int, by_month: bool) -> Report:
+    def build(sales: DataFrame) -> DataFrame:
+        keys = [dimension, "month"] if by_month else [dimension]
+        counts = sales.dropna(subset=dimension).groupBy(keys).agg(*sums_of(["purchase_count"]))
+        if by_month:
+            return monthly_chart(counts, dimension, k)
+        return top_overall(counts.select("purchase_count", *keys), "purchase_count", dimension, k)
 
-def _best_seller_report(analysis: Callable, columns: str) -> Report:
-    return _purchase_report(analysis, f"purchase_count bigint, {columns}", "purchase_count")
+    schema = f"purchase_count bigint, {dimension} {RAW_EVENT[dimension].dataType.simpleString()}"
+    if by_month:
+        name, schema = f"{name}_by_month", f"{schema}, rank bigint, month string"
+    return Report(name, schema, "purchase_count", "sales", build)
 
 
-_TURNOVER = f"turnover {AMOUNT.simpleString()}"
-_SPENDING = f"spending {AMOUNT.simpleString()}"
-_MONTHLY_RANK = "rank bigint, month string"
+def _monthly_top_spenders(spending: DataFrame) -> DataFrame:
+    by_month = roll_up_spending(spending, "spending", "user_id", month_of("date"))
+    return highest_spending(by_month, "month")
+
+
+def _top_spenders(spending: DataFrame) -> DataFrame:
+    by_user = roll_up_spending(spending, "spending", "user_id")
+    return top_overall(by_user, "spending", "user_id", TOP_USERS)
+
 
 EVENT_REPORTS = (
-    _activity_report(
-        "events_by_day",
-        f"{METRICS_DDL}, date date",
-        "num_events",
-        lambda user_days: roll_up(user_days, "date"),
-    ),
-    _activity_report(
+    Report("events_by_day", f"{METRICS_DDL}, date date", "num_events", "days", lambda days: days),
+    Report(
         "events_by_month",
         f"{METRICS_DDL}, month string",
         "num_events",
-        lambda user_days: roll_up(user_days, month_of("date")),
+        "days",
+        lambda days: roll_up(days, month_of("date")),
     ),
-    _activity_report("events_total", METRICS_DDL, "num_events", roll_up),
-    _activity_report(
-        "daily_count_histogram",
-        HISTOGRAM_SCHEMA,
-        "num_days",
-        lambda user_days: histograms.bin_counts(roll_up(user_days, "date")),
-    ),
-    _activity_report(
+    Report("events_total", METRICS_DDL, "num_events", "days", roll_up),
+    Report("daily_count_histogram", HISTOGRAM_SCHEMA, "num_days", "days", histograms.bin_counts),
+    Report(
         "top_users_by_day",
         "metric string, user_id bigint, value bigint, date date",
         "value",
+        "user_days",
         lambda user_days: period_leaders(user_days, "date"),
     ),
-    _activity_report(
+    Report(
         "top_users_by_month",
         "metric string, user_id bigint, value bigint, month string",
         "value",
+        "user_days",
         lambda user_days: period_leaders(roll_up(user_days, "user_id", month_of("date")), "month"),
     ),
-    _activity_report(
+    Report(
         "most_active_users",
         "metric string, value bigint, user_id bigint",
         "value",
+        "user_days",
         lambda user_days: overall_leaders(roll_up(user_days, "user_id")),
     ),
 )
 
 PURCHASE_REPORTS = (
-    _purchase_report(revenue.turnover_by_day, f"{_TURNOVER}, date date", "turnover"),
-    _purchase_report(revenue.turnover_by_month, f"{_TURNOVER}, month string", "turnover"),
-    _purchase_report(revenue.turnover_total, _TURNOVER, "turnover"),
-    _purchase_report(histograms.turnover_histogram, HISTOGRAM_SCHEMA, "num_days"),
-    _purchase_report(
-        revenue.top_spenders_by_day, f"user_id bigint, {_SPENDING}, date date", "spending"
+    _turnover_report("turnover_by_day", f"{_TURNOVER}, date date", lambda: ["date"]),
+    _turnover_report("turnover_by_month", f"{_TURNOVER}, month string", lambda: [month_of("date")]),
+    _turnover_report("turnover_total", _TURNOVER, lambda: []),
+    Report(
+        "turnover_histogram",
+        HISTOGRAM_SCHEMA,
+        "num_days",
+        "spending",
+        lambda spending: histograms.bin_amounts(roll_up_spending(spending, "turnover", "date")),
+    ),
+    Report(
+        "top_spenders_by_day",
+        f"user_id bigint, {_SPENDING}, date date",
+        "spending",
+        "spending",
+        lambda spending: highest_spending(spending, "date"),
     ),
-    _purchase_report(
-        revenue.top_spenders_by_month, f"user_id bigint, {_SPENDING}, month string", "spending"
+    Report(
+        "top_spenders_by_month",
+        f"user_id bigint, {_SPENDING}, month string",
+        "spending",
+        "spending",
+        _monthly_top_spenders,
     ),
-    _purchase_report(revenue.top_spenders, f"{_SPENDING}, user_id bigint", "spending"),
+    Report("top_spenders", f"{_SPENDING}, user_id bigint", "spending", "spending", _top_spenders),
     Report(
         "null_counts",
         "column_name string, null_count bigint",
         "null_count",
-        source=popularity.null_counts,
-        build=lambda counts: counts,
+        "nulls",
+        lambda counts: counts,
     ),
-    _best_seller_report(
-        popularity.popular_products_by_month, f"product_id bigint, {_MONTHLY_RANK}"
-    ),
-    _best_seller_report(popularity.popular_brands_by_month, f"brand string, {_MONTHLY_RANK}"),
-    _best_seller_report(
-        popularity.popular_categories_by_month, f"category_code string, {_MONTHLY_RANK}"
-    ),
-    _best_seller_report(popularity.popular_products, "product_id bigint"),
-    _best_seller_report(popularity.popular_brands, "brand string"),
-    _best_seller_report(popularity.popular_categories, "category_code string"),
+    *(_best_seller_report(*chart, by_month=True) for chart in _BEST_SELLERS),
+    *(_best_seller_report(*chart, by_month=False) for chart in _BEST_SELLERS),
 )
 
 ALL_REPORTS = (*EVENT_REPORTS, *PURCHASE_REPORTS)
@@ -172,7 +196,7 @@ def write_reports(
 ) -> None:
     """Write reports side by side. If one of them exists, fail before any work is done.
 
-    ``read_once`` works from a columnar copy of the events, which pays if they come from text.
+    ``read_once`` makes all summaries in one pass, which pays if the events come from text.
     """
     spark = events.sparkSession
     existing = [report.name for report in reports if report.location(spark, folder).exists()]
@@ -183,14 +207,12 @@ def write_reports(
         by_source[report.source].append(report)
 
     with Workspace(spark, "reports") as workspace:
-        events = events.select(*REPORT_COLUMNS)
-        if read_once and len(by_source) > 1:
-            events = workspace.save(events)
-
-        def write_from(source: Callable) -> None:
-            readers = by_source[source]
-            table = workspace.save(source(events)) if len(readers) > 1 else source(events)
-            run_concurrently(spark, lambda report: report.write(table, folder), readers)
+        summarize = OnePassSummaries if read_once else Summaries
+        summaries = summarize(events.select(*REPORT_COLUMNS), workspace)
+
+        def write_from(source: str) -> None:
+            table = getattr(summaries, source)
+            run_concurrently(spark, lambda report: report.write(table, folder), by_source[source])
 
         run_concurrently(spark, write_from, by_source)
 

@@ -83,3 +83,26 @@ def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_SPENDERS_SQL = f"""
 {_sums_sql("spending", "user_id")} ORDER BY sum(paid) DESC NULLS LAST, user_id NULLS LAST LIMIT 10
 """
+
+
+def turnover_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in turnover, by units sold, prices paid, and products gained or lost."""
+    return publish(revenue.turnover_bridge(load_events(spark, data_dir)))
+
+
+TURNOVER_BRIDGE_SQL = f"""
+WITH sold AS (
+    SELECT product_id, date_trunc('month', ts) AS start, count(*) AS units, sum(paid) AS amount
+    FROM {PURCHASES_SQL} WHERE ts IS NOT NULL AND paid IS NOT NULL GROUP BY 1, 2
+)
+SELECT strftime(coalesce(n.start, o.start + INTERVAL 1 MONTH), '%Y-%m') AS month,
+       sum(o.amount)::DOUBLE AS previous_turnover, sum(n.amount)::DOUBLE AS turnover,
+       coalesce(sum(((n.units - o.units) * o.amount)::DOUBLE / o.units), 0) AS volume_effect,
+       coalesce(sum((n.amount * o.units - n.units * o.amount)::DOUBLE / o.units), 0)
+           AS price_effect,
+       coalesce(sum(n.amount) FILTER (o.units IS NULL), 0)::DOUBLE AS entry_effect,
+       coalesce(sum(-o.amount) FILTER (n.units IS NULL), 0)::DOUBLE AS exit_effect
+FROM sold n FULL JOIN sold o
+  ON n.product_id IS NOT DISTINCT FROM o.product_id AND n.start = o.start + INTERVAL 1 MONTH
+GROUP BY 1 HAVING count(n.units) > 0 AND count(o.units) > 0
+"""
