@@ -4,13 +4,14 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import as_dict, assert_matches_sql, connect, rows_of
 from tests.logs import event
 from tillscope.functions.time import DAY, HOUR
 from tillscope.models.promotions import promotion_calendar, promotion_effect
 from tillscope.operators.bots import bot_scores
-from tillscope.operators.trends import logging_gaps
+from tillscope.operators.gaps import logging_gaps
 from tillscope.queries.bots import BURST_MINUTES_SQL
 from tillscope.queries.trends import LOGGING_GAPS_SQL
 from tillscope.sources.tables import load_events
@@ -72,6 +73,39 @@ def test_weekends_and_a_reseller_are_no_promotion(events_of):
     assert rows_of(promotion_effect(events_of(shop_with({}) + reseller))) == []
 
 
+def test_a_long_promotion_is_one_run(events_of):
+    calendar = promotion_calendar(events_of(shop_with(dict.fromkeys(range(30, 65), 260))))
+    assert rows_of(calendar.drop("buyer_lift")) == [(date(2020, 1, 31), date(2020, 3, 5))]
+
+
+def noisy_shop(waiting):
+    """About 400 buyers a day in 50 categories at a mean price of 50, and 800 more on day 45.
+
+    In the week before that, a share of the buyers waits for it.
+    """
+    rng, rows = random.Random(23), []
+    for day in range(90):
+        for user in range(round(rng.gauss(400, 20)) + 800 * (day == 45)):
+            waits = 38 <= day < 45 and rng.random() < waiting
+            bought = {"price": rng.expovariate(1 / 50), "category_code": str(rng.randrange(50))}
+            rows.append(event((45 if waits else day) * DAY, "purchase", day * DAY + user, **bought))
+    return rows
+
+
+@pytest.mark.parametrize("waiting", [0, 0.2])
+def test_postponement_is_recovered_from_noise_and_a_huge_buyer_changes_little(events_of, waiting):
+    def totals(rows):
+        effects = promotion_effect(events_of(rows)).groupBy("promotion_start")
+        ((_, postponed, extra),) = rows_of(effects.sum("postponed_turnover", "extra_turnover"))
+        return postponed, extra
+
+    postponed, extra = totals(noisy_shop(waiting))
+    assert postponed == pytest.approx(7 * 400 * 50 * waiting, rel=0.25, abs=1000)
+    assert extra == pytest.approx(800 * 50, rel=0.25)
+    huge = event(52 * DAY, "purchase", price=400_000.0, category_code="7")
+    assert totals([*noisy_shop(waiting), huge])[1] == pytest.approx(extra, rel=0.1)
+
+
 def test_the_shops_three_promotions_are_found(spark, large_shop_tables):
     effects = promotion_effect(load_events(spark, large_shop_tables))
     gains = rows_of(effects.groupBy("promotion_start").sum("extra_turnover"))
@@ -101,3 +135,17 @@ def test_the_shops_logging_gaps_are_found_and_its_promotions_are_not(spark, larg
     lengths = {first: (last - first).days + 1 for _, first, last, *_ in rows_of(gaps)}
     # October without removals, a day without purchases, and a day that lost most browsing.
     assert sorted(lengths.values()) == [1, 1, 31]
+
+
+def test_a_rare_types_long_gap_is_found_and_chance_dips_are_not(spark, shop_tables):
+    events = load_events(spark, shop_tables)
+    gaps = rows_of(logging_gaps(events.where("date(event_time) != '2019-10-15'")))
+    assert ("num_remove_from_carts", date(2019, 10, 1), date(2019, 10, 31)) in [g[:3] for g in gaps]
+    assert {gap[1] for gap in gaps} <= {date(2019, 10, 1), date(2020, 1, 21), date(2020, 2, 11)}
+
+
+def test_a_loss_during_a_promotion_is_found(spark, large_shop_tables):
+    on_sale_day = F.expr("date(event_time) <=> DATE '2020-03-06' AND event_type <=> 'purchase'")
+    is_lost = on_sale_day & (F.second("event_time") % 5 > 0)
+    gaps = rows_of(logging_gaps(load_events(spark, large_shop_tables).where(~is_lost)))
+    assert ("num_purchases", date(2020, 3, 6), date(2020, 3, 6)) in [gap[:3] for gap in gaps]

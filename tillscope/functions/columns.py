@@ -39,6 +39,13 @@ def is_among(column: Column | str, values: Iterable) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
+def array_median(values: Column) -> Column:
+    """The median of an array of numbers, or null if it is empty."""
+    ordered, last = F.sort_array(values), F.size(values) - 1
+    below, above = ((last + step) / 2 for step in (0, 1))
+    return (F.get(ordered, below.cast("int")) + F.get(ordered, above.cast("int"))) / 2
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact division that drops the fraction."""
     return F.call_function("div", dividend, F.lit(divisor))

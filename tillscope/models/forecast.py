@@ -43,7 +43,8 @@ def forecast_turnover(
 ) -> DataFrame:
     """``forecast`` and ``actual`` turnover per date from ``cutoff`` on.
 
-    Every category that was bought before ``cutoff`` gets a row for every date.
+    Every category that was bought before ``cutoff`` gets a row for every date. Levels and shares
+    come from the last ``lookback_weeks``, so that they follow the season and the assortment.
     """
     daily = materialize(
         purchases(timed_events(events, "category_code"))

@@ -1,23 +1,31 @@
 """Finding promotions in the log, and estimating what they really earned.
 
 Promotions are recognised by the number of distinct buyers, which neither a crawler nor a single
-reseller can inflate. A day's normal is the median for its weekday in the surrounding weeks.
+reseller can inflate. Days are first compared with their weekday over a whole year, which even a
+long promotion doesn't move. A day's normal is then the median of the nearest days of its weekday
+that did not stand out. All windows here are over dates or over the categories of one promotion.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import array_median
 from tillscope.functions.time import date_of
 from tillscope.operators.prepare import purchases, timed_events
 from tillscope.workspace import materialize
 
 SURROUNDING_DAYS = 28
 RUN_UP_DAYS = 7
+HALF_YEAR_DAYS = 182
+COMPARABLE_DAYS = 8
 
 _PROMOTION = ("promotion_start", "promotion_end")
 _SUMS = ("turnover", "expected_turnover", "run_up", "expected_run_up")
 _MIN_COMPARABLE_DAYS = 3
 _MIN_STANDARD_DEVIATIONS = 4
+_MIN_RUN_UP_DEVIATIONS = 2
+# An ordinary day with this many times the usual turnover tells nothing about the usual mix.
+_FREAK_DAY = 2
 
 
 def _sales(events: DataFrame) -> DataFrame:
@@ -25,22 +33,32 @@ def _sales(events: DataFrame) -> DataFrame:
 
 
 def _rated_days(sales: DataFrame, min_lift: float) -> DataFrame:
-    """The dates with sales: their ``buyers``, the ``normal`` number, and whether they surged."""
-    weeks = F.sequence(F.lit(-SURROUNDING_DAYS), F.lit(SURROUNDING_DAYS), F.lit(7))
-    is_own, buyers, normal = F.col("shift") == 0, F.col("buyers"), F.col("normal")
-    beyond_chance = buyers - normal >= _MIN_STANDARD_DEVIATIONS * F.sqrt(normal + 1)
+    """Per date with sales: ``takings``, ``buyers``, their ``normal`` and whether they surged."""
+    buyers, weekday = F.col("buyers"), Window.partitionBy(F.weekday("date"))
+    year = weekday.orderBy(F.unix_date("date")).rangeBetween(-HALF_YEAR_DAYS, HALF_YEAR_DAYS)
+
+    def stands_out(normal: Column) -> Column:
+        beyond_chance = buyers - normal >= _MIN_STANDARD_DEVIATIONS * F.sqrt(normal + 1)
+        return (buyers >= min_lift * normal) & beyond_chance
+
+    def by_distance(day: Column) -> Column:
+        return F.struct(F.abs(F.datediff(day.date, "date")), day.date, day.buyers.alias("buyers"))
+
+    calm_day = F.when(~stands_out(array_median(F.col("year"))), F.struct("date", "buyers"))
+    others = F.filter("calm_days", lambda day: day.date != F.col("date"))
+    nearest = F.slice(F.sort_array(F.transform(others, by_distance)), 1, COMPARABLE_DAYS)
     return (
         sales.groupBy("date")
-        .agg(F.count_distinct("user_id").alias("buyers"))
-        .withColumn("shift", F.explode(weeks))
-        .groupBy(F.date_add("date", "shift").alias("date"))
         .agg(
-            F.max(F.when(is_own, buyers)).alias("buyers"),
-            F.median(F.when(~is_own, buyers)).alias("normal"),
-            F.count_if(~is_own).alias("comparable"),
+            F.count_distinct("user_id").alias("buyers"),
+            F.zeroifnull(F.sum("price")).cast("double").alias("takings"),
         )
-        .where(buyers.isNotNull() & (F.col("comparable") >= _MIN_COMPARABLE_DAYS))
-        .withColumn("surged", (buyers >= min_lift * normal) & beyond_chance)
+        .withColumn("year", F.collect_list(buyers).over(year))
+        .withColumn("calm_days", F.collect_list(calm_day).over(weekday))
+        .withColumn("comparable", nearest.buyers)
+        .where(F.size("comparable") >= _MIN_COMPARABLE_DAYS)
+        .select("date", "takings", buyers, array_median(F.col("comparable")).alias("normal"))
+        .withColumn("surged", stands_out(F.col("normal")))
     )
 
 
@@ -83,27 +101,49 @@ def _phases(days: DataFrame, min_lift: float) -> DataFrame:
         .where(closeness == F.col("closest"))
         .join(days.where(F.col("buyers") * 2 * min_lift > F.col("normal")), "date")
         .withColumn("phase", F.get(F.lit(["ordinary", "run_up", "sale"]), "closest"))
-        .select(*_PROMOTION, "date", "phase")
+        .select(*_PROMOTION, "date", "phase", "takings", "buyers", "normal")
     )
 
 
+def _is_in(phase: str) -> Column:
+    return (F.col("phase") == phase).cast("double")
+
+
 def _day_weights(phases: DataFrame) -> DataFrame:
     """With which weight a date's turnover enters each of a promotion's four sums.
 
-    A sale or run-up day is expected to match the mean ordinary day of the same weekday. If
-    there is no such day, it is expected to match itself.
+    A sale or run-up day is expected to take as much as the median ordinary day of its weekday,
+    which no single buyer can move, in the mean mix of categories of those days. If there is no
+    such day, it is expected to match itself.
     """
     same_weekday = Window.partitionBy(*_PROMOTION, F.weekday("date"))
-
-    def is_in(phase: str) -> Column:
-        return (F.col("phase") == phase).cast("double")
+    takings, usual = F.col("takings"), F.col("usual")
+    is_ordinary = F.col("phase") == "ordinary"
+    is_peer = is_ordinary & (takings > 0) & (takings <= _FREAK_DAY * usual)
 
     def stands_for(phase: str) -> Column:
-        days, peers = (F.sum(is_in(name)).over(same_weekday) for name in (phase, "ordinary"))
-        return F.coalesce(is_in("ordinary") * F.try_divide(days, peers), is_in(phase))
+        days = F.sum(_is_in(phase)).over(same_weekday)
+        peers = F.count_if(is_peer).over(same_weekday)
+        scale = F.when(is_peer, usual / takings).otherwise(0)
+        return F.coalesce(scale * F.try_divide(days, peers), _is_in(phase))
+
+    weights = (_is_in("sale"), stands_for("sale"), _is_in("run_up"), stands_for("run_up"))
+    median = F.median(F.when(is_ordinary, takings)).over(same_weekday)
+    return phases.withColumn("usual", median).withColumns(dict(zip(_SUMS, weights)))
+
 
-    weights = (is_in("sale"), stands_for("sale"), is_in("run_up"), stands_for("run_up"))
-    return phases.withColumns(dict(zip(_SUMS, weights)))
+def _waiting_shares(phases: DataFrame) -> DataFrame:
+    """Per promotion, the share of the usual buyers who stayed away in its run-up, as ``waiting``.
+
+    It is zero unless they are more than the variation of the ordinary days can explain.
+    """
+    missing = F.col("normal") - F.col("buyers")
+    absent = F.sum(missing * _is_in("run_up"))
+    variance = F.try_divide(F.sum(missing**2 * _is_in("ordinary")), F.sum(_is_in("ordinary")))
+    by_chance = _MIN_RUN_UP_DEVIATIONS * F.sqrt(variance * F.sum(_is_in("run_up")))
+    share = F.try_divide(absent, F.sum(F.col("normal") * _is_in("run_up")))
+    waiting = F.when(absent > by_chance, share).otherwise(0)
+    return phases.groupBy(*_PROMOTION).agg(waiting.alias("waiting"))
 
 
 def promotion_effect(events: DataFrame, min_lift: float = 1.75) -> DataFrame:
@@ -111,19 +151,24 @@ def promotion_effect(events: DataFrame, min_lift: float = 1.75) -> DataFrame:
 
     ``expected_turnover`` is what the category takes on the same weekdays in the ordinary weeks
     around the promotion. ``postponed_turnover`` is the part of the gain that was missing in the
-    week before, and ``extra_turnover`` is the rest, which can be negative. Purchases without a
-    category form one of their own.
+    week before, and ``extra_turnover`` is the rest, which can be negative. One category's week is
+    mostly noise, so postponement is estimated for the whole shop, and is only shared out by what
+    each category missed. Purchases without a category form one of their own.
     """
     sales = materialize(_sales(events))
-    weights = _day_weights(_phases(materialize(_rated_days(sales, min_lift)), min_lift))
+    phases = materialize(_phases(materialize(_rated_days(sales, min_lift)), min_lift))
     gain = F.col("turnover") - F.col("expected_turnover")
-    postponed = F.greatest(F.least(F.col("expected_run_up") - F.col("run_up"), gain), F.lit(0.0))
+    missed = F.greatest(F.least(F.col("expected_run_up") - F.col("run_up"), gain), F.lit(0.0))
+    shop = Window.partitionBy(*_PROMOTION)
+    shop_postponed = F.col("waiting") * F.sum("expected_run_up").over(shop)
+    postponed = missed * F.least(F.try_divide(shop_postponed, F.sum(missed).over(shop)), F.lit(1.0))
     return (
         sales.groupBy("date", "category_code")
         .agg(F.zeroifnull(F.sum("price")).alias("amount"))
-        .join(weights, "date")
+        .join(_day_weights(phases), "date")
         .groupBy(*_PROMOTION, "category_code")
         .agg(*(F.round(F.sum(F.col("amount") * F.col(name)), 2).alias(name) for name in _SUMS))
+        .join(_waiting_shares(phases), list(_PROMOTION))
         .select(
             *_PROMOTION,
             "category_code",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.models import promotions
-from tillscope.operators import trends
+from tillscope.operators import gaps, trends
 from tillscope.queries.activity import EVENTS_BY_DAY_SQL
 from tillscope.queries.common import EVENTS_SQL, METRIC_NAMES_SQL, publish
 from tillscope.sources.tables import load_events
@@ -57,7 +57,7 @@ WHERE baseline > 0 AND (value >= 2 * baseline OR 2 * value <= baseline)
 
 def logging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which one event type went missing while the others carried on."""
-    return trends.logging_gaps(load_events(spark, data_dir))
+    return gaps.logging_gaps(load_events(spark, data_dir))
 
 
 LOGGING_GAPS_SQL = f"""
@@ -66,17 +66,38 @@ WITH days AS (
     FROM ({EVENTS_BY_DAY_SQL}) UNPIVOT (recorded FOR metric IN ({METRIC_NAMES_SQL}))
     WHERE date IS NOT NULL AND metric <> 'num_events'
 ),
+levels AS (
+    SELECT *, greatest(least(list_max(others), 1), list_median(others)) AS level
+    FROM (SELECT d.*, list(o.recorded / o.mean ORDER BY o.metric) AS others
+          FROM days d JOIN days o ON o.date = d.date AND o.metric <> d.metric
+          WHERE d.mean > 0 AND o.mean > 0 GROUP BY ALL)
+),
 rated AS (
-    SELECT *, mean * least(max(recorded / nullif(mean, 0)) OVER (PARTITION BY date), 1) AS expected
-    FROM days
+    SELECT *, CASE WHEN level <= 1.5 THEN level * mean ELSE greatest(mean, level * (
+        SELECT median(per_level) FROM (
+            SELECT p.recorded / p.level AS per_level FROM levels p
+            WHERE p.metric = d.metric AND p.date <> d.date AND p.level > 0
+            ORDER BY list_max([abs(sqrt(pair[1]) - sqrt(pair[2]))
+                               FOR pair IN list_zip(p.others, d.others)]), p.date
+            LIMIT 3))) END AS expected
+    FROM levels d
+),
+marked AS (
+    SELECT *, recorded < 0.3 * expected AS is_low,
+           lag(recorded < 0.3 * expected) OVER days AND date - lag(date) OVER days <= 8 AS goes_on,
+           median(2 * abs(sqrt(expected + 0.375) - sqrt(recorded + 0.375)))
+               OVER (PARTITION BY metric) AS usual
+    FROM rated WINDOW days AS (PARTITION BY metric ORDER BY date)
 ),
-gaps AS (
-    SELECT *, date - (row_number() OVER (PARTITION BY metric ORDER BY date))::INT AS run
-    FROM rated WHERE expected >= 20 AND recorded < 0.3 * expected
+runs AS (
+    SELECT metric, first_date, max(date) AS last_date, sum(recorded)::BIGINT AS recorded,
+           sum(expected) AS expected, greatest(1.4826 * usual, 1) AS deviation
+    FROM (SELECT *, max(date) FILTER (goes_on IS NOT TRUE)
+                              OVER (PARTITION BY metric ORDER BY date) AS first_date FROM marked)
+    WHERE is_low GROUP BY metric, first_date, usual
 )
-SELECT metric, min(date) AS first_date, max(date) AS last_date,
-       sum(recorded)::BIGINT AS recorded, sum(expected) AS expected
-FROM gaps GROUP BY metric, run
+SELECT * EXCLUDE (deviation) FROM runs
+WHERE 2 * (sqrt(expected + 0.375) - sqrt(recorded + 0.375)) >= 5 * deviation
 """
 
 
