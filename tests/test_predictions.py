@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import as_dict, assert_matches_sql, connect, rows_of
 from tests.logs import event
+from tillscope.functions.time import to_seconds
 from tillscope.models.cart_conversion import predict_cart_conversion
 from tillscope.models.categories import predict_categories
 from tillscope.models.forecast import forecast_turnover
@@ -134,6 +135,19 @@ class TestReturningUsers:
         baseline = area_under_curve(users.returned, users.last_seen)
         assert area_under_curve(scored.returned, scored.score) > baseline
 
+    def test_beats_it_even_if_a_third_of_the_log_has_one_time(self, spark, data_root, tmp_path):
+        log = load_events(spark, str(data_root / "sf0.1"))
+        spike = F.expr("TIMESTAMP_NTZ '2020-03-15 12:00:00'")
+        time = F.when(F.pmod(F.xxhash64(*log.columns), F.lit(3)) == 0, spike)
+        log = log.withColumn("event_time", time.otherwise(F.col("event_time")))
+        march = log.where("month(event_time) = 3 AND user_id IS NOT NULL").groupBy("user_id")
+        last_seen = march.agg(F.max(to_seconds()).alias("last_seen"))
+        scored = predict_returning_users(log, HOLDOUT_START, f"{tmp_path}/model")
+        users = scored.join(last_seen, "user_id", "full").toPandas()
+        assert not users.isna().any(axis=None)
+        baseline = area_under_curve(users.returned, users.last_seen)
+        assert area_under_curve(users.returned, users.score) > baseline
+
     def test_scores_ignore_the_predicted_month(self, events, tmp_path):
         def scores(log, name):
             scored = predict_returning_users(log, HOLDOUT_START, f"{tmp_path}/{name}")

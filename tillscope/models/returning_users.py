@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.time import DAY, date_of, month_start, to_seconds
+from tillscope.functions.time import DAY, HOUR, month_start, slot_of, to_seconds
 from tillscope.models.classifier import score_with_classifier, train_classifier
+from tillscope.operators.joins import lookup
 from tillscope.operators.prepare import timed_events
 from tillscope.workspace import materialize
 
@@ -17,31 +18,52 @@ FEATURES = (
     "log_days_last_month",
     "log_days_last_quarter",
 )
+# An hour with this many times the users of its month's median hour is taken for a faulty import.
+SPIKE_FACTOR = 100
+LONGEST_ABSENCE_DAYS = 31
 
 
-def user_month_features(events: DataFrame) -> DataFrame:
-    """Per user and active month: features known at its end, and whether the user ``returned``."""
-    user_months = (
+def _user_hours(events: DataFrame) -> DataFrame:
+    """Each user's ``last`` time in each hour, and whether that hour is a shop-wide ``spike``."""
+    user_hours = materialize(
         timed_events(events, "user_id")
-        .groupBy("user_id", date_of())
+        .groupBy("user_id", month_start(), slot_of(to_seconds(), HOUR))
         .agg(F.max("event_time").alias("last"))
-        .repartition("user_id")  # a user has one row per date by now; this serves both steps below
-        .groupBy("user_id", month_start("date"))
-        .agg(F.max("last").alias("last"), F.count("*").alias("days"))
+    )
+    is_spike = F.col("count") > SPIKE_FACTOR * F.median("count").over(Window.partitionBy("month"))
+    hours = user_hours.groupBy("month", "slot").count().select("slot", is_spike.alias("spike"))
+    return lookup(user_hours, F.broadcast(hours), ["slot"])  # 24 rows per calendar day
+
+
+def user_month_features(events: DataFrame) -> DataFrame:
+    """Per user and month with a row: features known at its end, and whether the user ``returned``.
+
+    Rows in a spike carry the time of an import and not of a visit. So they count for neither the
+    features nor ``visited`` and ``visited_again``, from which the model learns.
+    """
+    visit = F.when(~F.col("spike"), F.col("last"))
+    days_of_month = F.bit_or(F.pow(2, F.dayofmonth(visit)).cast("long"))
+    user_months = (
+        _user_hours(events)
+        .groupBy("user_id", "month")
+        .agg(F.max(visit).alias("last"), F.zeroifnull(F.bit_count(days_of_month)).alias("days"))
     )
     history = Window.partitionBy("user_id").orderBy(F.year("month") * 12 + F.month("month"))
 
     def active_days(first_month: int, last_month: int) -> Column:
         return F.zeroifnull(F.sum("days").over(history.rangeBetween(first_month, last_month)))
 
-    days_away = F.unix_date(F.add_months("month", 1)) - to_seconds("last") / DAY
+    since_last = F.unix_date(F.add_months("month", 1)) - to_seconds("last") / DAY
+    days_away = F.coalesce(since_last, F.lit(LONGEST_ABSENCE_DAYS))
     return user_months.select(
         "user_id",
         "month",
-        (active_days(1, 1) > 0).alias("returned"),
+        (F.count("*").over(history.rangeBetween(1, 1)) > 0).alias("returned"),
+        (F.col("days") > 0).alias("visited"),
+        (active_days(1, 1) > 0).alias("visited_again"),
         days_away.alias("days_away"),
         F.log1p(days_away).alias("log_days_away"),
-        F.log("days").alias("log_active_days"),
+        F.log(F.greatest("days", F.lit(0.5))).alias("log_active_days"),
         F.log1p(active_days(-1, -1)).alias("log_days_last_month"),
         F.log1p(active_days(-3, -1)).alias("log_days_last_quarter"),
     )
@@ -58,6 +80,6 @@ def predict_returning_users(
         raise ValueError("the cutoff must be the first day of a month")
     age = F.months_between(F.lit(cutoff), "month")
     cases = materialize(user_month_features(events).where(age.between(1, 1 + training_months)))
-    train_classifier(cases.where(age > 1), FEATURES, "returned", model_path)
+    train_classifier(cases.where((age > 1) & cases.visited), FEATURES, "visited_again", model_path)
     scored = score_with_classifier(cases.where(age == 1), model_path)
     return scored.select("user_id", "returned", "score")
