@@ -3,13 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 
 from tests.compare import as_dict, connect, rows_of
 from tests.logs import event
 from tillscope.operators.accounts import linked_accounts
-from tillscope.operators.baskets import bought_together
+from tillscope.operators.baskets import bought_together, candidate_pairs
 from tillscope.operators.journeys import view_transitions
 from tillscope.operators.pagerank import pagerank
 from tillscope.queries.catalog import product_pagerank
@@ -56,14 +57,14 @@ def test_product_pagerank(spark, request, tables):
     assert scores == pytest.approx(plain_pagerank(plain_transitions(folder), 20), rel=1e-10)
 
 
-@pytest.mark.parametrize("steps, broadcast_limit", [(1, 100), (6, 100), (6, 0)])
+@pytest.mark.parametrize("steps, broadcast_limit", [(1, "10m"), (6, "10m"), (6, "-1")])
 @pytest.mark.parametrize(
     "weights",
     [{(0, 1): 3, (0, 2): 1, (1, 3): 2, (4, 0): 1}, {(0, 1): 1, (1, 0): 5, (2, 1): 1}],
     ids=["with_dead_ends", "without_dead_ends"],
 )
-def test_pagerank_step_by_step(spark, monkeypatch, weights, steps, broadcast_limit):
-    monkeypatch.setattr("tillscope.operators.pagerank.MAX_BROADCAST_NODES", broadcast_limit)
+def test_pagerank_step_by_step(spark, configure, weights, steps, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     rows = [(*edge, weight) for edge, weight in weights.items()]
     scores = pagerank(spark.createDataFrame(rows, "source long, target long, weight long"), steps)
     assert as_dict(scores, "node", "score") == pytest.approx(plain_pagerank(weights, steps))
@@ -110,3 +111,13 @@ def test_a_basket_with_billions_of_pairs_is_counted_without_forming_them(events_
     baskets = [catalogue, (7, 9), *((product,) for product in catalogue)]
     pairs = bought_together(events_of(purchases_in(baskets)))
     assert rows_of(pairs) == [(7, 9, 2, 3, 3, pytest.approx(2 * len(baskets) / 9))]
+
+
+def test_large_baskets_that_barely_overlap_form_few_candidates(events_of):
+    """The baskets are the rows and the columns of a grid, and one more repeats a pair."""
+    baskets = [range(150 * n, 150 * (n + 1)) for n in range(150)]
+    baskets += [range(n, 150 * 150, 150) for n in range(150)] + [[3, 4, *range(-100, 0)]]
+    with mock.patch("tillscope.operators.baskets.candidate_pairs", wraps=candidate_pairs) as spy:
+        pairs = bought_together(events_of(purchases_in(baskets)))
+    assert rows_of(pairs, "product_a", "product_b", "pair_baskets") == [(3, 4, 2)]
+    assert candidate_pairs(*spy.call_args.args).count() <= 10

@@ -6,6 +6,10 @@ Kaushik, 2006). Order the baskets by size. If two products share two baskets, th
 those is the largest basket of neither product. Hence each product can stay out of its largest
 basket while pairs are sought, and that basket is only checked for the pairs that were found.
 The result is exact, and the very largest basket yields no pairs at all.
+
+In a basket that is still large, it is cheaper to follow a rarely bought product to its other
+baskets than to pair it with everything. If it meets no other such product of this basket there,
+it is *alone*, and is paired only with the products that were not followed.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +21,8 @@ from tillscope.operators.prepare import purchases
 from tillscope.workspace import materialize
 
 BLOCK_SIZE = 512
+# A product is followed if its basket has over this many times more products than it has baskets.
+FOLLOWING_COST = 4
 
 
 def _basket_items(events: DataFrame) -> DataFrame:
@@ -28,23 +34,38 @@ def _with_basket_size(items: DataFrame) -> DataFrame:
     return lookup(items, items.groupBy("basket").agg(F.count("*").alias("size")), ["basket"])
 
 
-def _count_pairs(items: DataFrame, block_size: int) -> DataFrame:
-    """Count the shared baskets of pairs. A large basket is cut into tiles that spread out."""
+def _mark_alone(seeking: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the basket's ``size``, and whether the product is ``followed`` and ``alone`` in it."""
+    is_rare = F.col("baskets") * FOLLOWING_COST < F.col("size")
+    seeking = materialize(_with_basket_size(seeking).withColumn("followed", is_rare))
+    visits = lookup(
+        seeking.where("followed").select("basket", "product_id"),
+        items.withColumnRenamed("basket", "other"),
+        ["product_id"],
+    ).where(F.col("basket") != F.col("other"))
+    overlaps = visits.groupBy("basket", "other").count().where(F.col("count") >= 2)
+    met = lookup(visits, overlaps, ["basket", "other"]).select("basket", "product_id").distinct()
+    marked = lookup(seeking, met.withColumn("met", F.lit(True)), ["basket", "product_id"], "left")
+    return materialize(marked.withColumn("alone", F.col("followed") & F.isnull("met")))
+
+
+def candidate_pairs(items: DataFrame, block_size: int) -> DataFrame:
+    """A row for each basket of each possible pair. Large baskets are spread out in tiles."""
     blocks = F.ceil(F.col("size") / block_size)
-    placed = _with_basket_size(items).select(
+    placed = items.select(
         "basket",
-        "product_id",
+        F.struct("product_id", "followed", "alone").alias("item"),
         F.pmod(F.xxhash64("product_id"), blocks).alias("own_block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
     )
-    rows = placed.toDF("basket", "product_a", "block_a", "block_b")
-    columns = placed.toDF("basket", "product_b", "block_b", "block_a")
+    rows = placed.where(~F.col("item.alone")).toDF("basket", "a", "block_a", "block_b")
+    columns = placed.toDF("basket", "b", "block_b", "block_a")
+    a, b = F.col("a.product_id"), F.col("b.product_id")
     # A broadcast join would leave all tiles of a basket in the task that read it.
     return (
         rows.join(columns.hint("merge"), ["basket", "block_a", "block_b"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("pair_baskets"))
+        .where(F.when(F.col("b.alone"), ~F.col("a.followed")).otherwise(a < b))
+        .select(F.least(a, b).alias("product_a"), F.greatest(a, b).alias("product_b"))
     )
 
 
@@ -63,9 +84,13 @@ def bought_together(events: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     seeking = (
         lookup(items, products, ["product_id"])
         .where(F.col("basket") != F.col("largest.basket"))
-        .select("basket", "product_id")
+        .select("basket", "product_id", "baskets")
+    )
+    pairs = (
+        candidate_pairs(_mark_alone(seeking, items), block_size)
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("pair_baskets"))
     )
-    pairs = _count_pairs(seeking, block_size)
     for side in "ab":
         described = products.toDF(f"product_{side}", f"baskets_{side}", f"largest_{side}")
         pairs = lookup(pairs, described, [f"product_{side}"])

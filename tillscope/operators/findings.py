@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.ranking import top_overall
+from tillscope.operators.ranking import top_overall, with_preceding_total
 from tillscope.schema import AMOUNT, TYPE_METRICS
 
 
@@ -87,10 +87,10 @@ def ranking_pivot(
     """
     months = _chosen_months(ranked, months)
     columns = [f"m_{month.replace('-', '_')}" for month in months]
-    in_list_order = Window.partitionBy("month").orderBy("rank", dimension)
+    listed = ranked.select("month", "rank", dimension)
     return (
-        ranked.withColumn("position", F.row_number().over(in_list_order).cast("long"))
-        .groupBy("position")
+        with_preceding_total(listed, "month", ["rank", dimension], F.lit(1))
+        .groupBy((F.col("preceding") + 1).alias("position"))
         .pivot("month", months)
         .agg(F.first(dimension))
         .toDF("position", *columns)

@@ -8,8 +8,6 @@ from tillscope.operators.journeys import view_transitions
 from tillscope.workspace import Workspace, materialize
 
 _STEPS_PER_CHECKPOINT = 5
-# Up to this many scores, about 64 MB, are sent to the edges, which then never move.
-MAX_BROADCAST_NODES = 1_000_000
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, size: int, dead_ends: int) -> DataFrame:
@@ -37,9 +35,8 @@ def _flows(edges: DataFrame, nodes: DataFrame, size: int, dead_ends: int) -> Dat
     return direct.union(into_pool).union(out_of_pool).union(within_pool)
 
 
-def _iterate(
-    flows: DataFrame, steps: int, damping: float, workspace: Workspace, broadcast: bool
-) -> DataFrame:
+def _iterate(flows: DataFrame, steps: int, damping: float, workspace: Workspace) -> DataFrame:
+    """Spark picks each join from the true sizes, and shuffles the flows once per checkpoint."""
     # The pool's edges also carry the start values and the random jumps.
     from_pool = F.col("source").isNull()
     scores = flows.where(from_pool).select("target", "share").toDF("source", "score")
@@ -48,7 +45,7 @@ def _iterate(
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             scores = workspace.save(scores)
         scores = (
-            lookup(flows, F.broadcast(scores) if broadcast else scores, ["source"])
+            lookup(flows, scores, ["source"])
             .groupBy("target")
             .agg(F.sum(F.col("share") * passed_on))
             .toDF("source", "score")
@@ -71,16 +68,7 @@ def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFr
         )
         size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
         flows = workspace.save(_flows(edges, nodes, max(size, 1), dead_ends))
-        if size > MAX_BROADCAST_NODES:
-            return _iterate(flows, steps, damping, workspace, broadcast=False)
-
-        # No node has more edges than there are nodes, so here they can be kept together by
-        # target, and then a step needs no shuffle at all.
-        flows = flows.repartition(edges.sparkSession.sparkContext.defaultParallelism, "target")
-        try:
-            return _iterate(flows.persist(), steps, damping, workspace, broadcast=True)
-        finally:
-            flows.unpersist()
+        return _iterate(flows, steps, damping, workspace)
 
 
 def product_pagerank(events: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
