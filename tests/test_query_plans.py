@@ -6,6 +6,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
+from tillscope.operators.findings import ranking_pivot
 from tillscope.operators.joins import lookup
 from tillscope.queries.index import all_queries
 from tillscope.workspace import Workspace
@@ -13,6 +15,7 @@ from tillscope.workspace import Workspace
 QUERIES = all_queries()
 JOB_MODULES = ("reports", "streams", "upkeep")
 ANALYSES = [name for name, query in QUERIES.items() if not query.__module__.endswith(JOB_MODULES)]
+WITH_LINEAR_ALGEBRA = {"price_response"}
 # All other analyses read the log once.
 PASSES = {
     "abandoned_carts": 2,
@@ -76,6 +79,7 @@ def log_scans(plans):
 def test_analysis_stays_in_the_jvm_without_cross_joins_or_extra_scans(plans_of, name):
     plans = plans_of(name)
     assert not re.findall(r"\w*(?:Python|Pandas|Cartesian|NestedLoop)\w*", plans)
+    assert ("Arrow" in plans) == (name in WITH_LINEAR_ALGEBRA)
     assert 1 <= len(log_scans(plans)) <= PASSES.get(name, 1)
 
 
@@ -122,3 +126,12 @@ def test_a_lookup_splits_a_hot_key(spark, configure):
     joined = lookup(rows, rows.groupBy("key").agg(F.max("id").alias("top")), ["key"])
     regrouped = joined.groupBy("key").agg(F.sum(F.col("top") - F.col("id")))
     assert "skew=true" in executed_plan(regrouped)
+
+
+def test_a_month_in_which_all_products_tie_is_numbered_in_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ranked = spark.range(4000).selectExpr("id AS product_id", "1 AS rank", "'2020-01' AS month")
+    pivot = ranking_pivot(ranked)
+    assert rows_of(pivot) == [(n + 1, n) for n in range(4000)]
+    assert re.search(r"windowspecdefinition\(month#\d+, _range#\d+, rank", executed_plan(pivot))
+    assert len(pivot.inputFiles()) == 8

@@ -4,6 +4,8 @@ One account or session can hold a large part of the log, so no function here sor
 a key. Events are first handled per slot of time, and only a summary of each slot goes further.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillscope.functions.metrics import count_type, is_type, sums_of
 from tillscope.functions.money import amount_paid
 from tillscope.functions.time import DAY, HOUR, MINUTE, date_of, from_seconds, slot_of, to_seconds
 from tillscope.operators.joins import lookup
-from tillscope.operators.prepare import timed_events
+from tillscope.operators.prepare import purchases, timed_events
 from tillscope.workspace import materialize
 
 JOURNEY = ("user_session", "product_id")
@@ -213,34 +215,60 @@ def match_carts(steps: DataFrame, max_wait: int = HOUR) -> DataFrame:
     )
 
 
-def view_transitions(events: DataFrame, slot_width: int = 15 * MINUTE) -> DataFrame:
-    """How often a session's view of ``source`` is directly followed by one of another ``target``.
+def _consecutive(events: DataFrame, keys: Sequence[str], value: str, slot_width: int) -> DataFrame:
+    """Each two consecutive values of a key, as ``source`` and ``target``, beside the key.
 
-    Views in the same second go by product id. Neighbours are found within each slot, and then
-    between a slot's last view and the first view of the session's next slot.
+    Repeats count once, and events in the same second go by value. Neighbours are found within each
+    slot, and then between a slot's last value and the first of the key's next slot.
     """
-    in_slot = Window.partitionBy("user_session", "slot").orderBy("second", "product_id")
-    views = (
-        timed_events(events, *JOURNEY)
-        .where(is_type("view"))
-        .select(*JOURNEY, to_seconds())
+    in_slot = Window.partitionBy(*keys, "slot").orderBy("second", "target")
+    steps = (
+        timed_events(events, *keys, value)
+        .select(*keys, F.col(value).alias("target"), to_seconds())
         .distinct()
         .select("*", slot_of("second", slot_width))
-        .withColumn("source", F.lag("product_id").over(in_slot))
-        .withColumn("ends_slot", F.lead("product_id").over(in_slot).isNull())
+        .withColumn("source", F.lag("target").over(in_slot))
+        .withColumn("ends_slot", F.lead("target").over(in_slot).isNull())
     )
     opens_slot = F.col("source").isNull()
-    in_session = Window.partitionBy("user_session").orderBy("second", "product_id")
-    within = views.where(~opens_slot).select("source", "product_id")
+    in_key = Window.partitionBy(*keys).orderBy("second", "target")
+    within = steps.where(~opens_slot).select(*keys, "source", "target")
     across = (
-        views.where(opens_slot | F.col("ends_slot"))
-        .withColumn("before", F.lag("product_id").over(in_session))
-        .where(opens_slot)
-        .select(F.col("before").alias("source"), "product_id")
+        steps.where(opens_slot | F.col("ends_slot"))
+        .withColumn("before", F.lag("target").over(in_key))
+        .where(opens_slot & F.isnotnull("before"))
+        .select(*keys, F.col("before").alias("source"), "target")
     )
+    return within.unionByName(across)
+
+
+def view_transitions(events: DataFrame, slot_width: int = 15 * MINUTE) -> DataFrame:
+    """How often a session's view of ``source`` is directly followed by one of another ``target``.
+
+    Views in the same second go by product id.
+    """
     return (
-        within.unionByName(across)
-        .where(F.col("source") != F.col("product_id"))
-        .groupBy("source", F.col("product_id").alias("target"))
+        _consecutive(events.where(is_type("view")), ["user_session"], "product_id", slot_width)
+        .where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
+
+
+def brand_switching(events: DataFrame, slot_width: int = HOUR) -> DataFrame:
+    """Within each category, to which brand the buyers of a brand go at their next purchase.
+
+    ``moves`` counts consecutive purchases, those of the same brand too, and ``buyers`` the users
+    who made them. ``share`` is their part of all moves from that brand. Purchases in the same
+    second go by brand, and repeats count once.
+    """
+    origin = ["category_code", "from_brand"]
+    moves = materialize(
+        _consecutive(purchases(events), ["user_id", "category_code"], "brand", slot_width)
+        .withColumnsRenamed({"source": "from_brand", "target": "to_brand"})
+        .groupBy(*origin, "to_brand")
+        .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("buyers"))
+    )
+    totals = moves.groupBy(origin).agg(F.sum("moves").alias("total"))
+    share = F.col("moves") / F.col("total")
+    return lookup(moves, totals, origin).withColumn("share", share).drop("total")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import baskets, catalog, pagerank
+from tillscope.models import price_response as pricing
+from tillscope.operators import baskets, catalog, journeys, pagerank
 from tillscope.queries.common import EVENTS_SQL, PURCHASES_SQL, publish
 from tillscope.sources.tables import load_events
 
@@ -65,6 +66,29 @@ FROM runs GROUP BY product_id, usual, run
 """
 
 
+def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category's purchases per view respond to price, within products and days."""
+    return pricing.price_response(load_events(spark, data_dir))
+
+
+def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each category, how often buyers stay with a brand, and to which the others move."""
+    return journeys.brand_switching(load_events(spark, data_dir))
+
+
+BRAND_SWITCHING_SQL = f"""
+WITH steps AS (
+    SELECT user_id, category_code, brand AS to_brand,
+           lag(brand) OVER (PARTITION BY user_id, category_code ORDER BY ts, brand) AS from_brand
+    FROM (SELECT DISTINCT user_id, category_code, ts, brand FROM {PURCHASES_SQL})
+    WHERE COLUMNS(*) IS NOT NULL
+)
+SELECT category_code, from_brand, to_brand, count(*) AS moves, count(DISTINCT user_id) AS buyers,
+       count(*) / sum(count(*)) OVER (PARTITION BY category_code, from_brand) AS share
+FROM steps WHERE from_brand IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought in the same session, and how much more often than by chance."""
     return baskets.bought_together(load_events(spark, data_dir))
