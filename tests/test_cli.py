@@ -63,6 +63,27 @@ def test_reports_from_tables_can_be_written_in_parts(run, tables_of, tmp_path):
     assert actions == [("kept",)] * 7 + [("written",)] * 14
 
 
+def test_from_logs_to_any_analysis_and_to_sql(run, tmp_path):
+    logs, tables, reports = (tmp_path / name for name in ("logs", "tables", "reports"))
+    logs.mkdir()
+    time = "2019-10-31 23:59:59 UTC"
+    (logs / "a.csv").write_text(f"event_time,event_type,product_id,user_session\n{time},view,7,s\n")
+    header = "user_session,channel,product_id,event_type,event_time"
+    (logs / "b.csv").write_text(f"{header}\ns,app,7,cart,{time}\ndamaged\n")
+
+    manifest = run("analyse", tables, reports, "--logs", logs, "--run", "conversion_funnel")
+    assert rows_of(manifest) == [("conversion_funnel", 1, 2.0)]
+    (part,) = (reports / "conversion_funnel").glob("*.csv")
+    assert part.read_text() == "2019-10-31,1,1,0,0,1.0,0.0\n"
+
+    (logs / "a.csv").write_text("")
+    assert rows_of(run("analyse", tables, reports, "--run", "register_events"))[0][1:] == (3, 3.0)
+    statement = "SELECT event_type FROM log WHERE channel = 'app'"
+    assert rows_of(run("sql", tables, statement, "--view", "log")) == [("cart",)]
+    with pytest.raises(FileExistsError, match="conversion_funnel"):
+        run("analyse", tables, reports)
+
+
 def test_load_and_update(run, logs, tmp_path):
     statuses = rows_of(run("load", logs, tmp_path / "events"), "status")
     assert statuses == [("bad_shape",), ("loaded",), ("loaded",), ("loaded",)]
@@ -80,6 +101,7 @@ def test_archive_and_stream(run, tmp_path):
     assert rows_of(run("archive", inbox / "export.parquet", tmp_path / "all")) == [("2020-01", 1)]
     merged = run("archive", inbox / "late.parquet", tmp_path / "all", "--late")
     assert rows_of(merged, "rows_added", "rows_after") == [(1, 2)]
+    assert rows_of(run("compact", tmp_path / "all")) == [("2020-01", 2, 2)]
     hours = run("stream", inbox, tmp_path / "hours", "--job", "hourly-activity")
     assert rows_of(hours, "num_views") == [(3,)]
 

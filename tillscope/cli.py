@@ -6,19 +6,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators.prepare import prepare_events
-from tillscope.plans import reports, study
+from tillscope.operators.prepare import prepare_events, register_events
+from tillscope.plans import analyses, reports, study
 from tillscope.plans.incremental import DailyReport, UserTotals
-from tillscope.plans.late_events import EventArchive
+from tillscope.plans.late_events import MAX_FILE_ROWS, EventArchive
 from tillscope.plans.loading import EventWarehouse
 from tillscope.queries.index import all_queries
 from tillscope.schema import RAW_EVENT
 from tillscope.session import build_session
-from tillscope.sources.event_csv import list_logs, read_event_csv
+from tillscope.sources.event_csv import read_event_csv
 from tillscope.sources.filesystem import Location
 from tillscope.sources.report_csv import read_report_csv, write_report_csv
 from tillscope.sources.staging import stage_gzip_csv
-from tillscope.sources.tables import load_events
+from tillscope.sources.tables import load_events, load_every_column
+from tillscope.sources.text_logs import list_logs
 from tillscope.streaming.burst_alerts import BurstAlerts
 from tillscope.streaming.cart_matches import CartMatches
 from tillscope.streaming.hourly_activity import HourlyActivity
@@ -57,6 +58,13 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(load_events(spark, args.tables), args.reports, REPORT_SETS[args.only])
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store CSV logs with every column, and write any analyses of the stored table as reports."""
+    logs = list_logs(spark, args.logs) if args.logs else ()
+    chosen = {name: query for name, query in all_queries().items() if name in args.run}
+    return analyses.analyse(spark, args.tables, args.reports, chosen, logs)
+
+
 def _findings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find peak days, repeat leaders, records and constant best sellers in stored reports."""
     return study.report_findings(spark, args.reports, args.months)
@@ -87,6 +95,11 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return archive.read().groupBy("month").count()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the event archive, in the months that need it."""
+    return EventArchive(spark, args.table, args.max_rows).compact()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the Parquet files that are delivered to a folder."""
     job = STREAMS[args.job](spark, args.state)
@@ -95,13 +108,22 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _saved(result: DataFrame, output: str | None) -> DataFrame:
+    if not output:
+        return result
+    write_report_csv(result, output, header=True)
+    return read_report_csv(result.sparkSession, output, result.schema, header=True)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on the shop's Parquet tables."""
-    result = all_queries()[args.name](spark, args.tables)
-    if not args.output:
-        return result
-    write_report_csv(result, args.output, header=True)
-    return read_report_csv(spark, args.output, result.schema, header=True)
+    return _saved(all_queries()[args.name](spark, args.tables), args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run your own SQL statement on the prepared log."""
+    register_events(load_every_column(spark, args.tables), args.view)
+    return _saved(spark.sql(args.statement), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -129,6 +151,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--only", choices=REPORT_SETS, default="all")
     options.add_argument("--resume", action="store_true", help=resume)
 
+    options = command("analyse", _analyse, tables=tables, reports=output)
+    options.add_argument("--logs", help=f"{logs} to store first; omit it in later runs")
+    options.add_argument(
+        "--run",
+        nargs="+",
+        choices=all_queries(),
+        default=list(analyses.MEASURES),
+        metavar="NAME",
+        help="names as for the query command; default: %(default)s",
+    )
+
     options = command("findings", _findings, reports="folder written by run-all")
     options.add_argument("--months", nargs="+", metavar="YYYY-MM", help="default: all with sales")
 
@@ -140,14 +173,22 @@ def _parser() -> argparse.ArgumentParser:
     options = command("archive", _archive, events="Parquet events", table="folder of the archive")
     options.add_argument("--late", action="store_true", help="add only unknown events, once each")
 
+    options = command("compact", _compact, table="folder of the archive")
+    options.add_argument("--max-rows", type=int, default=MAX_FILE_ROWS, help="rows per file")
+
     options = command("stream", _stream, inbox="folder to watch", state="the job's own folder")
     options.add_argument("--job", choices=STREAMS, required=True)
     options.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
     options.add_argument("--files-per-batch", type=int, metavar="N")
 
+    whole_result = "new folder for the whole result, as CSV with a header"
+    options = command("sql", _sql, tables=tables, statement="a query on the view")
+    options.add_argument("--view", default="shop_log", help="the log's name; default: %(default)s")
+    options.add_argument("--output", help=whole_result)
+
     options = command("query", _query, tables=tables)
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
-    options.add_argument("--output", help="new folder for the whole result, as CSV with a header")
+    options.add_argument("--output", help=whole_result)
     options.formatter_class = argparse.RawDescriptionHelpFormatter
     options.epilog = "\n".join(f"{name}: {q.__doc__}" for name, q in all_queries().items())
     return parser
