@@ -14,16 +14,16 @@ from tillscope.llm.pii.detection import find_personal_data
 from tillscope.llm.pii.label_model import fit_classifier
 
 MARKED = [
-    ("Please call me on ", "(212) 555-0142", " tomorrow.", "phone"),
-    ("Téléphone : ", "01 99 00 12 34", "", "phone"),
-    ("Write to ", "jo.bloggs [at] example [dot] org", " soon", "email"),
+    ("Please call me on ", "(212) 555-0142", " tomorrow.", "likely_phone"),
+    ("Téléphone : ", "01 99 00 12 34", "", "likely_phone"),
+    ("Write to ", "jo.bloggs [at] example [dot] org", " soon", "likely_email"),
     ("Her SSN is ", "219-09-9999", ".", "ssn"),
     ("Pay into ", "DE89 3704 0044 0532 0130 00", " today", "iban"),
-    ("The client at ", "2001:db8:85a3::8a2e:370:7334", " left", "ip"),
+    ("The client at ", "2001:db8:85a3::8a2e:370:7334", " left", "likely_ip"),
     ("They live at ", "221 Willow Creek Road", ", I think", "address"),
     ("We met Dr. ", "Quennell", " there", "name"),
     ("It was ", "Maria Quennell-Abara", " who knew", "name"),
-    ("My credit card is ", "4111 1111 1111 1112", ", mistyped", "card"),
+    ("My credit card is ", "4111 1111 1111 1112", ", mistyped", "likely_card"),
 ]
 HARMLESS = [
     "In 1999 there were 1200 of them, and 35 were left by 2004.",

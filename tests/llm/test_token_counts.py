@@ -41,7 +41,7 @@ def test_the_sample_equals_greedy_matching(spark, corpus_tables):
 
 def test_a_word_piece_list_counts_like_its_own_tokenizer(tmp_path, monkeypatch):
     monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 5)
-    pieces = "[UNK] la lami mi ta ro z zé ##la ##mi ##m ##ita ##ta ##taro ##ro ##zé ##nu ##é".split()
+    pieces = "[UNK] la lami mi ta ro z zé ##la ##mi ##m ##ita ##ta ##taro ##ro ##zé ##é".split()
     (tmp_path / "vocab.txt").write_text("\n".join(pieces), encoding="utf-8")
     tokenizer = Tokenizer(models.WordPiece({piece: n for n, piece in enumerate(pieces)}))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.columns import bind
-from tillscope.llm.pii.kinds import KINDS
+from tillscope.llm.pii.kinds import KINDS, RULE_KINDS
 from tillscope.llm.pii.label_model import SpanClassifier, fit_classifier
 from tillscope.llm.pii.labelers import LABELERS, candidates
 
@@ -40,8 +40,10 @@ def _by_rule(candidate: Column) -> Column:
 
 
 def _span(candidate: Column) -> Column:
+    name = F.lit([kind.name for kind in KINDS])[candidate.kind]
+    is_guess = name.isin(*RULE_KINDS) & ~_by_rule(candidate)
     return F.struct(
-        F.lit([kind.name for kind in KINDS])[candidate.kind].alias("kind"),
+        F.when(is_guess, F.concat(F.lit("likely_"), name)).otherwise(name).alias("kind"),
         candidate.start.alias("start"),
         candidate.end.alias("end"),
         _by_rule(candidate).alias("by_rule"),
@@ -66,9 +68,10 @@ def find_personal_data(
     """Add ``spans``: the personal data in each whole text, by start and then in order of ``KINDS``.
 
     Valid e-mail addresses, IPv4 addresses, card numbers and international phone numbers are
-    always spans. Any other candidate is one if the classifier gives it ``min_probability``. The
-    classifier defaults to one trained on the documents themselves, in which repeated rows all
-    count. A null or empty text has no spans. Marking needs no shuffle.
+    always spans. Any other candidate is one if the classifier gives it ``min_probability``; of
+    those four kinds it is then called ``likely_email`` and so on. The classifier defaults to one
+    trained on the documents themselves, in which repeated rows all count. A null or empty text has
+    no spans. Marking needs no shuffle.
     """
     classifier = classifier or train_span_classifier(documents, text_column)
     least = math.log(min_probability / (1 - min_probability))
