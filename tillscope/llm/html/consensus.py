@@ -17,7 +17,7 @@ from tillscope.workspace import Workspace, materialize
 
 BALLOT_TYPE = "array<struct<path: long, is_best: boolean, text: long, best_text: long>>"
 FEWEST_VOTES = 2
-FEWEST_TEMPLATE_PAGES = 4
+ARTICLES_PER_TEMPLATE_TEXT = 4
 # Keeps a host's row small. A page that has none of the listed winners uses its own scores.
 PATHS_PER_HOST = 64
 
@@ -32,21 +32,21 @@ def host_layouts(pages: DataFrame, url_column: str = "url", html_column: str = "
     """For each ``host``, its ``winners`` by falling votes and its ``templates``, as path hashes.
 
     A path wins if it is the best on most of the pages that have it, so a host may have a winner
-    for each of its layouts. A template is a path that most of the host's pages have with the very
-    same text, though their articles differ. Votes are summed in each task before the shuffle, so
-    a host with a large share of all pages costs no more than its distinct paths.
+    for each of its layouts. A template is a path that most of the host's pages have, with far
+    fewer different texts than they have articles. Votes are summed in each task before the
+    shuffle, so a host with a large share of all pages costs no more than its distinct paths.
     """
     ballot = apply_to_rows(lambda html: Layout(html).ballot(), BALLOT_TYPE, utf8(html_column))
-    is_constant = (F.min("text") == F.max("text")) & (F.min("best_text") < F.max("best_text"))
+    texts, articles = (F.approx_count_distinct(name, rsd=0.1) for name in ("text", "best_text"))
     tally = (
         pages.where(host_of(url_column) != "")
         .select(host_of(url_column).alias("host"), F.inline(ballot))
         .groupBy("host", "path")
-        .agg(F.count("*"), F.count_if("is_best"), is_constant)
-        .toDF("host", "path", "pages", "votes", "is_constant")
+        .agg(F.count("*"), F.count_if("is_best"), texts * ARTICLES_PER_TEMPLATE_TEXT <= articles)
+        .toDF("host", "path", "pages", "votes", "repeats_itself")
     )
     votes, occurrences, is_template = F.col("votes"), F.col("pages"), F.col("is_template")
-    is_common = (occurrences >= FEWEST_TEMPLATE_PAGES) & (2 * occurrences > F.col("host_pages"))
+    is_common = 2 * occurrences > F.col("host_pages")
     by_votes = Window.partitionBy("host", is_template).orderBy(-votes, -occurrences, "path")
 
     def paths_where(condition: Column) -> Column:
@@ -57,7 +57,7 @@ def host_layouts(pages: DataFrame, url_column: str = "url", html_column: str = "
         hosts = tally.where(tally.path == BODY_PATH).select("host", occurrences.alias("host_pages"))
         return materialize(
             lookup(tally.where(occurrences >= FEWEST_VOTES), hosts, ["host"])
-            .withColumn("is_template", F.col("is_constant") & is_common)
+            .withColumn("is_template", F.col("repeats_itself") & is_common)
             .where(is_template | (2 * votes > occurrences))
             .withColumn("place", F.row_number().over(by_votes))
             .where(F.col("place") <= PATHS_PER_HOST)

@@ -23,7 +23,7 @@ notice overlay pager pagination popup promo recommended related replies reply re
 sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
 """.split())
 _STATES = ("category-", "has-", "is-", "no-", "tag-", "with-")
-_MENU_TAGS = CONTAINERS | {"ol", "ul"}
+_LINKS_OF_A_MENU = dict.fromkeys(CONTAINERS, 1) | dict.fromkeys(["ol", "td", "ul"], 2)
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -34,8 +34,9 @@ _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 NESTED_SHARE = 0.5
 BONUS = 2.0
 TRUST_WITHIN_CLUTTER = 0.02
-# A container or list is a menu if it has several links, which make this share of its text.
-MENU_LINKS = 2
+# A headline counts for the containers around it, up to the first that has this much text.
+ARTICLE_CHARACTERS = 200
+# A container or list is a menu if links make this share of its text. A cell or list needs several.
 MENU_SHARE = 0.7
 
 
@@ -61,7 +62,7 @@ def _purpose(element: Element, names: list[str], in_content: bool, page_characte
     is_large = 2 * element.characters > page_characters
     if element.has_main or element.has_headline and (in_content or is_large):
         return PLAIN
-    if element.links >= MENU_LINKS and element.tag in _MENU_TAGS:
+    if element.tag in _LINKS_OF_A_MENU and element.links >= _LINKS_OF_A_MENU[element.tag]:
         is_clutter |= element.linked_characters > MENU_SHARE * element.characters
     return CLUTTER if is_clutter else PLAIN
 
@@ -101,30 +102,32 @@ class Layout:
     def _score(self) -> dict[int, float]:
         """Score containers by their text outside links and clutter."""
         prose, scores = [element.own_characters for element in self.elements], {}
+        headed = [element.tag == "h1" for element in self.elements]
         for number in reversed(range(len(self.elements))):
             element, purpose = self.elements[number], self.purposes[number]
             is_container = number in self.paths
             if is_container and self.trust[number]:
-                signs = (purpose == CONTENT) + element.has_headline
+                signs = 1 + element.has_headline if purpose == CONTENT else headed[number]
                 scores[number] = prose[number] * self.trust[number] * BONUS**signs
-            if number and purpose < CLUTTER and element.tag != "a":
+            if number and purpose < CLUTTER and not element.is_link:
                 prose[element.parent] += prose[number] * (NESTED_SHARE if is_container else 1)
+                is_article = is_container and prose[number] >= ARTICLE_CHARACTERS
+                headed[element.parent] |= headed[number] and not is_article
         return scores
 
     def _best(self, containers: Collection[int]) -> int:
         return max(containers, key=lambda number: (self.scores[number], -number), default=0)
 
     def ballot(self) -> list[tuple[int, bool, int, int]]:
-        """Each scored path, whether it is the best, and hashes of its text and of the best's."""
+        """Each path with text, whether it is best, and hashes of its text and of the best's."""
         sums = [0, *accumulate(map(xxhash.xxh3_64_intdigest, self.runs))]
         texts = {}
-        for number in self.scores:
+        for number in filter(self.scores.get, self.scores):
             element, path = self.elements[number], self.paths[number]
             text = texts.get(path, 0) + sums[element.end_run] - sums[element.first_run]
             texts[path] = text % 2**63
-        best = self._best(self.scores)
-        chosen, has_text = self.paths[best], self.scores[best] > 0
-        return [(path, path == chosen, texts[path], texts[chosen]) for path in texts if has_text]
+        chosen = self.paths[self._best(self.scores)]
+        return [(path, path == chosen, texts[path], texts[chosen]) for path in texts]
 
     def _with_companions(self, chosen: int) -> list[Element]:
         """A container, its siblings that continue it, and a headline that stands before them."""

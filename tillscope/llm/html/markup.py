@@ -68,6 +68,10 @@ class Element:
     has_headline: bool = False
     has_main: bool = False
 
+    @property
+    def is_link(self) -> bool:
+        return self.tag == "a" and "href" in self.attributes.lower()
+
 
 class Page:
     """``elements`` in the order of their start tags, from the body on, and the ``runs`` of text.
@@ -113,7 +117,7 @@ class Page:
                 self._depths[_ANY_BLOCK].pop()
                 self.runs.append(" ")
             element.characters += element.own_characters
-            if element.tag == "a":
+            if element.is_link:
                 element.linked_characters, element.links = element.characters, 1
             parent = self.elements[element.parent]
             parent.characters += element.characters
