@@ -6,7 +6,9 @@ import pytest
 from tests.compare import rows_of
 from tests.llm.corpus import frame, stored_rows, with_clashes
 from tillscope.llm import queries
-from tillscope.llm.neighbours import KdTree, nearest_neighbours
+from tillscope.llm.neighbours import search
+from tillscope.llm.neighbours.kd_tree import KdTree
+from tillscope.llm.neighbours.search import nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -44,6 +46,22 @@ def test_recall_over_many_blocks(spark):
     assert result.count() == 2000 and recall_of(result, rows, 4) >= 0.95
 
 
+def test_queries_with_close_neighbours_visit_few_cells(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(200, 32)).repeat(10, axis=0) + rng.normal(size=(2000, 32)) / 50
+    rows, visited, search_cells = list(enumerate(points.tolist())), [], search._search_cells
+
+    def watching(vectors, visits, *settings):
+        visited.append(visits.count())
+        return search_cells(vectors, visits, *settings)
+
+    monkeypatch.setattr(search, "_search_cells", watching)
+    vectors = frame(spark, rows, VECTORS)
+    result = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 3, block_rows=64)
+    assert recall_of(result, rows, 3) >= 0.95
+    assert visited[0] == 200 and visited[1] < 200 * 32 / 4
+
+
 def test_the_tree_gives_all_points_nearest_first():
     rng = np.random.default_rng(1)
     points, target = rng.normal(size=(3000, 4)), rng.normal(size=4)

@@ -10,7 +10,7 @@ from tillscope.llm.decontamination import benchmark_overlap
 from tillscope.llm.html.consensus import extract_main_text
 from tillscope.llm.language import identify_language, train_language_model
 from tillscope.llm.mixing import cyclic_weights, plan_mix
-from tillscope.llm.neighbours import nearest_neighbours
+from tillscope.llm.neighbours.search import nearest_neighbours
 from tillscope.llm.pii.detection import find_personal_data
 from tillscope.llm.pii.kinds import RULE_KINDS
 from tillscope.llm.secret_scan import RULES, find_secrets
