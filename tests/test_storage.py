@@ -10,7 +10,7 @@ from tests.faults import stop_at_commit
 from tillscope.sources import committed_table
 from tillscope.sources.committed_table import Batch, CommittedTable, GrowingTable
 from tillscope.sources.filesystem import TemporaryFolder
-from tillscope.workspace import Workspace, shared_folder
+from tillscope.workspace import Workspace, materialize, scratch_scope, shared_folder
 
 SCHEMA = "id long, part string"
 
@@ -114,6 +114,14 @@ def test_a_workspace_lives_in_the_shared_folder_and_removes_only_itself(spark, t
     assert list(tmp_path.iterdir()) == [Path(tmp_path, "other")]
 
 
+def test_a_scope_frees_what_was_materialized_in_it(spark, tmp_path):
+    with mock.patch("tillscope.workspace.shared_folder", return_value=str(tmp_path)):
+        with scratch_scope(spark):
+            assert materialize(spark.range(3)).count() == 3
+        assert not list(tmp_path.iterdir())
+        assert materialize(spark.range(3)).count() == 3
+
+
 def test_temporary_folders_never_coincide(spark, tmp_path):
     first, second = (TemporaryFolder(spark, str(tmp_path), "same") for _ in range(2))
     first.discard()

@@ -11,6 +11,7 @@ from tillscope.sources.event_csv import read_every_column
 from tillscope.sources.filesystem import MARK_WHEN_COMPLETE, Location
 from tillscope.sources.report_csv import read_report_csv, write_report_csv
 from tillscope.sources.tables import SHOP_EVENTS_FILE, load_every_column
+from tillscope.workspace import scratch_scope
 
 # The analyses that are run unless others are named, with what each sums as its control total.
 MEASURES = {
@@ -55,8 +56,9 @@ def analyse(
         raise FileNotFoundError(f"the table in {data_dir} is unfinished")
 
     def write(name: str) -> DataFrame:
-        result = analyses[name](spark, data_dir)
-        write_report_csv(result, f"{folder}/{name}")
+        with scratch_scope(spark):
+            result = analyses[name](spark, data_dir)
+            write_report_csv(result, f"{folder}/{name}")
         total = F.zeroifnull(F.sum(F.expr(MEASURES.get(name, "1")))).cast("double")
         stored = read_report_csv(spark, f"{folder}/{name}", result.schema)
         return stored.agg(F.lit(name), F.count("*"), total).toDF(*MANIFEST)

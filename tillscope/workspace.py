@@ -9,11 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.filesystem import TemporaryFolder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -30,7 +35,7 @@ class Workspace(TemporaryFolder):
     """A fresh folder for one job. As a context manager it is removed when the block ends."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, shared_folder(spark), f"tillscope-{purpose}")
+        super().__init__(spark, _scope.get() or shared_folder(spark), f"tillscope-{purpose}")
 
     def __enter__(self) -> Workspace:
         return self
@@ -45,11 +50,22 @@ class Workspace(TemporaryFolder):
         return self._spark.read.schema(table.schema).parquet(target.pattern)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of the block, all intermediate results that this thread made in it."""
+    with Workspace(spark, "scope") as folder:
+        token = _scope.set(str(folder))
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and keep it until the application ends."""
+    """Compute a table once, and keep it until its :func:`scratch_scope` or the application ends."""
     return Workspace(table.sparkSession, "table").save(table)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused shared path whose content is kept until the application ends."""
+    """An unused shared path whose content is kept as long as a materialized table."""
     return str(Workspace(spark, "scratch") / name)
