@@ -16,7 +16,7 @@ from tillscope.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table
 from tillscope.llm.sharding import assign_shards, write_shards
 from tillscope.llm.simhash import drop_near_duplicates
 from tillscope.session import build_session
-from tillscope.workspace import Workspace
+from tillscope.workspace import Workspace, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         workspace = Workspace(spark, name)
-        docs = workspace.save(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = workspace.save(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
         previous = workspace
