@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
 import string
@@ -101,6 +102,13 @@ def test_each_test_sees_its_own_kind_of_order(token, failing):
     assert randomness.chance_of_text(token, encoding) == 1
 
 
+def test_the_statistics_of_a_token():
+    found = randomness.measure("00a4a", randomness.infer_encoding("00a4a"))
+    centred = [value - 4.8 for value in (0, 0, 10, 4, 10)]
+    correlation = math.sumprod(centred[1:], centred[:-1]) / math.sumprod(centred, centred)
+    assert found == (5, 2, 3, pytest.approx(correlation))
+
+
 def test_chi_square_matches_published_tables():
     assert chi_square_quantile(0.95, 12) == pytest.approx(21.026, abs=1e-3)
     assert chi_square_quantile(0.01, 60) == pytest.approx(37.485, abs=1e-3)

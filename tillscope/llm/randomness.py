@@ -34,13 +34,14 @@ class Encoding:
     """
 
     def __init__(self, name: str, alphabet: str):
-        self.name, self.size = name, len(alphabet)
-        self.values = {character: value for value, character in enumerate(alphabet)}
-        self.classes = [_character_class(character) for character in alphabet]
-        self.has_classes = len(set(self.classes)) > 1
+        self.name, self.size, self.characters = name, len(alphabet), frozenset(alphabet)
+        classes = [_character_class(character) for character in alphabet]
+        self.has_classes = len(set(classes)) > 1
         if not self.has_classes:
-            self.classes = [2 * value // self.size for value in range(self.size)]
-        self.class_shares = [members / self.size for members in Counter(self.classes).values()]
+            classes = [2 * value // self.size for value in range(self.size)]
+        self.to_values = bytes.maketrans(alphabet.encode(), bytes(range(self.size)))
+        self.to_classes = bytes.maketrans(alphabet.encode(), bytes(classes))
+        self.class_shares = [members / self.size for members in Counter(classes).values()]
         mixed_case = alphabet not in (alphabet.lower(), alphabet.upper())
         self.text_changes = MIXED_CASE_CHANGES if mixed_case else ONE_CASE_CHANGES
         # Text that happens to fit a small alphabet still uses it unevenly.
@@ -77,20 +78,21 @@ class Statistics(NamedTuple):
 
 def infer_encoding(token: str) -> Encoding | None:
     characters = set(token)
-    return next((each for each in ENCODINGS if characters <= each.values.keys()), None)
+    return next((each for each in ENCODINGS if characters <= each.characters), None)
 
 
 def measure(token: str, encoding: Encoding) -> Statistics:
-    values = [encoding.values[character] for character in token]
-    classes = [encoding.classes[value] for value in values]
-    mean = sum(values) / len(values)
-    centred = [value - mean for value in values]
-    spread = math.sumprod(centred, centred)
+    values, classes = map(token.encode().translate, (encoding.to_values, encoding.to_classes))
+    length, total = len(values), sum(values)
+    mean = total / length
+    spread = math.sumprod(values, values) - total * mean
+    lagged = math.sumprod(values[1:], values[:-1]) + (length - 1) * mean**2
+    lagged -= mean * (2 * total - values[0] - values[-1])
     return Statistics(
-        length=len(values),
+        length=length,
         equal_pairs=sum(math.comb(times, 2) for times in Counter(values).values()),
         class_changes=sum(map(operator.ne, classes, classes[1:])),
-        serial_correlation=math.sumprod(centred[1:], centred[:-1]) / spread if spread else 1.0,
+        serial_correlation=lagged / spread if spread else 1.0,
     )
 
 
