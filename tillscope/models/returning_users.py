@@ -20,7 +20,8 @@ FEATURES = (
 )
 # An hour with this many times the users of its month's median hour is taken for a faulty import.
 SPIKE_FACTOR = 100
-LONGEST_ABSENCE_DAYS = 31
+# No training example has been away for longer.
+MAX_DAYS_AWAY = 31
 
 
 def _user_hours(events: DataFrame) -> DataFrame:
@@ -39,22 +40,29 @@ def user_month_features(events: DataFrame) -> DataFrame:
     """Per user and month with a row: features known at its end, and whether the user ``returned``.
 
     Rows in a spike carry the time of an import and not of a visit. So they count for neither the
-    features nor ``visited`` and ``visited_again``, from which the model learns.
+    features nor ``visited`` and ``visited_again``, from which the model learns. A user who is
+    known from nothing else is taken for a newcomer at that time.
     """
     visit = F.when(~F.col("spike"), F.col("last"))
     days_of_month = F.bit_or(F.pow(2, F.dayofmonth(visit)).cast("long"))
     user_months = (
         _user_hours(events)
         .groupBy("user_id", "month")
-        .agg(F.max(visit).alias("last"), F.zeroifnull(F.bit_count(days_of_month)).alias("days"))
+        .agg(
+            F.max(visit).alias("last_visit"),
+            F.max("last").alias("last_row"),
+            F.zeroifnull(F.bit_count(days_of_month)).alias("days"),
+        )
     )
     history = Window.partitionBy("user_id").orderBy(F.year("month") * 12 + F.month("month"))
 
     def active_days(first_month: int, last_month: int) -> Column:
         return F.zeroifnull(F.sum("days").over(history.rangeBetween(first_month, last_month)))
 
-    since_last = F.unix_date(F.add_months("month", 1)) - to_seconds("last") / DAY
-    days_away = F.coalesce(since_last, F.lit(LONGEST_ABSENCE_DAYS))
+    last_visit = F.max("last_visit").over(history)
+    last_seen = to_seconds(F.coalesce(last_visit, "last_row")) / DAY
+    days_away = F.least(F.unix_date(F.add_months("month", 1)) - last_seen, F.lit(MAX_DAYS_AWAY))
+    days = F.when(last_visit.isNull(), 1).otherwise(F.greatest("days", F.lit(0.5)))
     return user_months.select(
         "user_id",
         "month",
@@ -63,7 +71,7 @@ def user_month_features(events: DataFrame) -> DataFrame:
         (active_days(1, 1) > 0).alias("visited_again"),
         days_away.alias("days_away"),
         F.log1p(days_away).alias("log_days_away"),
-        F.log(F.greatest("days", F.lit(0.5))).alias("log_active_days"),
+        F.log(days).alias("log_active_days"),
         F.log1p(active_days(-1, -1)).alias("log_days_last_month"),
         F.log1p(active_days(-3, -1)).alias("log_days_last_quarter"),
     )
