@@ -1,12 +1,13 @@
 """The containers of one page: their generalised paths, their scores and their text."""
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from itertools import accumulate
 
 import xxhash
 
-from tillscope.llm.html.markup import CONTAINERS, Element, Page
+from tillscope.llm.html.markup import BLOCKS, CONTAINERS, HEADINGS, Element, Page
 
 BODY_PATH = 0
 PLAIN, CONTENT, CLUTTER, UNSEEN = range(4)
@@ -38,6 +39,7 @@ TRUST_WITHIN_CLUTTER = 0.02
 ARTICLE_CHARACTERS = 200
 # A container or list is a menu if links make this share of its text. A cell or list needs several.
 MENU_SHARE = 0.7
+BYLINE_CHARACTERS = 60
 
 
 def _names(element: Element) -> list[str] | None:
@@ -67,6 +69,34 @@ def _purpose(element: Element, names: list[str], in_content: bool, page_characte
     return CLUTTER if is_clutter else PLAIN
 
 
+def _is_post(element: Element, children: list[Element]) -> bool:
+    """Whether it opens with a byline, as neither a section nor a run of paragraphs does."""
+    if len(children) < 2 or element.has_headline or element.tag not in ("article", "div", "li"):
+        return False
+    byline, *rest = children
+    is_prose = byline.tag in HEADINGS or byline.tag == "p" and not byline.attributes
+    has_body = any(each.tag in BLOCKS and each.characters > byline.characters for each in rest)
+    return not is_prose and has_body and byline.characters <= BYLINE_CHARACTERS
+
+
+def _threads(elements: list[Element]) -> set[int]:
+    """Reader comments by their shape: like siblings that are posts, and what holds little else."""
+    children, series, found = defaultdict(list), defaultdict(list), set()
+    for element in elements:
+        if element.characters:
+            children[element.parent].append(element)
+    for number in children.keys() - {-1}:
+        if _is_post(post := elements[number], children[number]):
+            series[post.parent, post.tag, *(_names(post) or ())].append(number)
+    for (parent, *_), posts in series.items():
+        if len(posts) > 1:
+            holder = elements[parent]
+            rest = holder.characters - sum(elements[post].characters for post in posts)
+            is_more = rest > BYLINE_CHARACTERS or holder.has_headline or holder.tag == "article"
+            found.update(posts if is_more else [parent, *posts])
+    return found
+
+
 class Layout:
     """What the elements of a page are for, and how much each container looks like its article.
 
@@ -82,12 +112,14 @@ class Layout:
         self.scores = self._score()
 
     def _classify(self) -> None:
-        path_at, in_content = [BODY_PATH], [False]
+        path_at, in_content, threads = [BODY_PATH], [False], _threads(self.elements)
         for number, element in enumerate(self.elements[1:], 1):
             parent = element.parent
             names = _names(element) if element.attributes else []
             if names is None or element.tag in _UNSEEN_TAGS or self.purposes[parent] == UNSEEN:
                 names, purpose = [], UNSEEN
+            elif number in threads:
+                purpose = CLUTTER
             else:
                 purpose = _purpose(element, names, in_content[parent], self.elements[0].characters)
             path, trust = path_at[parent], self.trust[parent] if purpose < CLUTTER else 0.0
