@@ -2,6 +2,9 @@
 
 Each stage works on all that the stage before it kept. Its result is written as Parquet in the
 shared checkpoint folder and read again, so a lost executor never costs more than one stage's tasks.
+
+Every stage passes further columns through, whatever their names, and makes an empty table of an
+empty one. No stage needs ids to be present or unique.
 """
 
 import argparse
@@ -20,28 +23,44 @@ from tillscope.workspace import Workspace, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not more likely than not in one of the labelled languages."""
+    """Drop the documents that are not more likely than not in one of the labelled languages.
+
+    Null texts and texts without a letter go. A row with a null ``lang`` is judged but teaches
+    nothing, and if no row has a label, all texts with a letter stay. Repeated rows fare alike.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the lowest id."""
+    """Of each group of exact and near copies, keep the document with the lowest id.
+
+    Null and wordless texts are one group, a null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is taken from the benchmark."""
+    """Drop the documents of which a twentieth or more is taken from the benchmark.
+
+    Null and wordless texts stay, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, and shorten one per source, to meet each source's budget."""
+    """Leave out or repeat documents, and shorten one per source, to meet each source's budget.
+
+    Null is the last source. Null and wordless texts go, and ``n_chars`` is counted anew.
+    """
     mixed = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``size``, ``shard`` and ``slot``."""
+    """Add each document's ``size``, ``shard`` and ``slot``, in place of any such columns.
+
+    All rows stay. A null text has the size of an empty one, and repeated rows each get a slot.
+    """
     return assign_shards(docs, SHARDS)
 
 

@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.compare import rows_of
-from tests.llm.corpus import DOCUMENTS, ids_of, odd_rows, prose, write_tables
+from tests.llm.corpus import DOCUMENTS, ids_of, odd_rows, prose, with_clashes, write_tables
 from tillscope.llm import queries
 from tillscope.queries.index import queries_in
 from tillscope.workspace import materialize
@@ -35,6 +37,26 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {shard for (shard,) in rows_of(docs, "shard")} == set(range(8))
 
 
+@pytest.mark.parametrize(
+    "stage, lost",
+    [
+        (corpus_pipeline.keep_known_languages, [9001, 9002, 9003, 9004]),
+        (corpus_pipeline.keep_one_per_group, [9002, 9003, 9008]),
+        (corpus_pipeline.keep_uncontaminated, [9005]),
+        (corpus_pipeline.mix_to_weights, [9001, 9002, 9003]),
+        (corpus_pipeline.place_in_shards, []),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, stage, lost):
+    tables = write_tables(tmp_path, odd_rows(), [(1, "one")])
+    # Made-up bytes that are not valid UTF-8.
+    broken = spark.sql("SELECT 1L, string(X'61FF20C362'), 'north', NULL, NULL")
+    docs = with_clashes(queries.read_table(spark, tables, "documents").union(broken))
+    result = materialize(stage(spark, docs, tables))
+    assert result.columns == docs.columns and set(rows_of(result, "key")) == {("mine",)}
+    assert Counter(ids_of(result) + lost) == Counter(ids_of(docs))
+
+
 def test_odd_rows_pass_through_the_whole_run(spark, tmp_path):
     rows = [(n, text, "north", None) for n, text in odd_rows()]
     result = corpus_pipeline.run(spark, write_tables(tmp_path, rows, [(None, None)]))

@@ -4,7 +4,8 @@ Each module holds one operator or a helper that several share, and ``queries`` a
 operators to a folder of tables. Nothing else in the library depends on this package.
 
 Unless an operator says otherwise, it keeps the rows and columns of its input and adds its own
-columns, which replace any of the same name.
+columns, which replace any of the same name. Other names never clash with its work, texts may have
+any length, and an empty table gives an empty result with the usual columns.
 """
 
 import sys
