@@ -92,6 +92,19 @@ def test_load_and_update(run, logs, tmp_path):
         assert as_dict(totals, "user_id", "num_events") == {1: 1, 2: 2, None: 0}
 
 
+def test_a_loaded_table_can_be_queried(run, tmp_path):
+    (tmp_path / "logs").mkdir()
+    lines = [f"2019-10-01 08:00:00 UTC,{kind},7,1.5,1,s" for kind in ("view", "cart", "like")]
+    header = "event_time,event_type,product_id,price,user_id,user_session"
+    (tmp_path / "logs" / "a.csv").write_text("\n".join([header, *lines]))
+    run("load", tmp_path / "logs", tmp_path / "events")
+    funnel = run("query", tmp_path / "events", "conversion_funnel")
+    assert rows_of(funnel, "date", "viewed", "carted") == [(date(2019, 10, 1), 1, 1)]
+    audit = run("query", tmp_path / "events", "duplicate_audit")
+    assert rows_of(audit, "month", "num_rows") == [("2019-10", 2)]
+    assert rows_of(run("sql", tmp_path / "events", "SELECT sum(price) FROM shop_log")) == [(3,)]
+
+
 def test_archive_and_stream(run, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

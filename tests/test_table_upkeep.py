@@ -44,7 +44,7 @@ def test_each_line_gets_its_first_fault(spark, tmp_path):
     warehouse.load([log(tmp_path / "a.csv", *faults, f"{JANUARY},cart,7,-0.004,8")])
 
     assert as_dict(warehouse.quarantine(), "line", "status") == faults
-    assert rows_of(warehouse.events()) == [
+    assert rows_of(warehouse.events().drop("category_id", "user_session")) == [
         (datetime(2020, 1, 5, 10), "cart", 7, None, None, Decimal(0), 8, "a.csv", "2020-01")
     ]
 

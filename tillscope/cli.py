@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
         return options
 
-    logs, tables = "folder of CSV logs", "folder of the Parquet tables"
+    logs, tables = "folder of CSV logs", "folder of the Parquet tables or of a loaded table"
     output, resume = "folder to write the reports to", "complete a run that stopped"
 
     options = command("stage", _stage, archives="folder of .gz logs", logs="folder to land them in")

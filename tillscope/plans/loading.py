@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import all_present, is_among
 from tillscope.functions.time import month_of
 from tillscope.operators.prepare import parse_event_time
-from tillscope.schema import EVENT_TYPES, PRICE, REPORT_COLUMNS
-from tillscope.sources.committed_table import CommittedTable
+from tillscope.schema import EVENT_IDENTITY, EVENT_TYPES
 from tillscope.sources.event_csv import read_event_lines
 from tillscope.sources.filesystem import Location
-
-_STORED_SCHEMA = f"""
-    event_time timestamp_ntz, event_type string, product_id bigint, category_code string,
-    brand string, price {PRICE.simpleString()}, user_id bigint, line string, status string,
-    file_name string, area string, month string
-"""
+from tillscope.sources.tables import loaded_table
 
 
 def validate_events(lines: DataFrame) -> DataFrame:
@@ -45,7 +39,7 @@ class EventWarehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = CommittedTable(spark, folder, _STORED_SCHEMA, ["file_name", "area", "month"])
+        self._table = loaded_table(spark, folder)
 
     def load(self, logs: Sequence[str]) -> None:
         """Load logs. Each replaces whatever was loaded under its name before."""
@@ -55,7 +49,7 @@ class EventWarehouse:
             raise ValueError("logs are told apart by name, but two have the same")
         is_sound = F.col("status") == "loaded"
         rows = validate_events(read_event_lines(self._spark, logs)).select(
-            *(F.when(is_sound, F.col(name)).alias(name) for name in REPORT_COLUMNS),
+            *(F.when(is_sound, F.col(name)).alias(name) for name in EVENT_IDENTITY),
             F.when(~is_sound, F.col("line")).alias("line"),
             F.when(is_sound, "events").otherwise("quarantine").alias("area"),
             "status",
@@ -69,7 +63,7 @@ class EventWarehouse:
 
     def events(self) -> DataFrame:
         """The loaded events as a prepared log. A filter on ``month`` skips the other months."""
-        return self._area("events").select(*REPORT_COLUMNS, "file_name", "month")
+        return self._area("events").select(*EVENT_IDENTITY, "file_name", "month")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines as they came, with the reason."""

@@ -114,14 +114,14 @@ def read_every_column(spark: SparkSession, logs: Sequence[str] | str) -> DataFra
 
 
 def read_event_lines(spark: SparkSession, logs: Sequence[str] | str) -> DataFrame:
-    """Like :func:`read_event_csv`, with the evidence needed to validate each event.
+    """The nine event columns, with the evidence needed to validate each event.
 
     ``line`` is its raw text, and ``fits_header`` tells if it has as many fields as its header.
     """
     return union_batches(
         rows.select(
             "file_name",
-            *_event_columns(names, _as_they_are(REPORT_COLUMNS)),
+            *_event_columns(names, _as_they_are(EVENT_IDENTITY)),
             "line",
             (F.size("fields") == len(names)).alias("fits_header"),
         )

@@ -1,16 +1,46 @@
-"""The shop's Parquet tables, read with their declared schemas."""
+"""The shop's Parquet tables, read with their declared schemas.
+
+The folder of a loaded event table can stand in for a folder of tables. Its sound events are then
+the log.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.operators.prepare import prepare_events
-from tillscope.schema import LATE_EVENTS, SHOP_EVENTS
+from tillscope.schema import EVENT_IDENTITY, LATE_EVENTS, PRICE, SHOP_EVENTS
+from tillscope.sources.committed_table import CommittedTable
+from tillscope.sources.filesystem import Location
 
 SHOP_EVENTS_FILE = "shop_events.parquet"
+_LOADED_SCHEMA = f"""
+    event_time timestamp_ntz, event_type string, product_id bigint, category_id bigint,
+    category_code string, brand string, price {PRICE.simpleString()}, user_id bigint,
+    user_session string, line string, status string, file_name string, area string, month string
+"""
+
+
+def loaded_table(spark: SparkSession, folder: str) -> CommittedTable:
+    """The table into which logs are loaded. Its ``area`` is ``events`` or ``quarantine``."""
+    return CommittedTable(spark, folder, _LOADED_SCHEMA, ["file_name", "area", "month"])
+
+
+def _loaded_events(spark: SparkSession, folder: str) -> DataFrame | None:
+    if not CommittedTable.exists_at(Location(spark, folder)):
+        return None
+    events = loaded_table(spark, folder).read().where(F.col("area") == "events")
+    return events.select(*EVENT_IDENTITY, F.col("file_name").alias("log_file"))
+
+
+def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(SHOP_EVENTS).parquet(f"{data_dir}/{SHOP_EVENTS_FILE}")
 
 
 def read_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly exports as they came: times are text and prices are not rounded."""
-    return spark.read.schema(SHOP_EVENTS).parquet(f"{data_dir}/{SHOP_EVENTS_FILE}")
+    if (loaded := _loaded_events(spark, data_dir)) is not None:
+        return loaded.to(SHOP_EVENTS)
+    return _exports(spark, data_dir)
 
 
 def read_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +50,13 @@ def read_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared log, ready for any analysis."""
-    return prepare_events(read_shop_events(spark, data_dir))
+    if (loaded := _loaded_events(spark, data_dir)) is not None:
+        return loaded
+    return prepare_events(_exports(spark, data_dir))
 
 
 def load_every_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared log with any further columns that the table has, for the user's own SQL."""
+    if (loaded := _loaded_events(spark, data_dir)) is not None:
+        return loaded
     return prepare_events(spark.read.parquet(f"{data_dir}/{SHOP_EVENTS_FILE}"))
