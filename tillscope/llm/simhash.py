@@ -169,7 +169,11 @@ def drop_near_duplicates(
     key, bits = row_key(id_column, text_column), fingerprint(text_column, shingle_words)
     rows = _with_roots(documents.select(key.alias("key"), bits.alias("bits")), radius, bucket_limit)
     name = spare_name(documents, "_row")
-    first = F.min_by("key", F.struct(F.isnull("key.id"), "key"))
-    keepers = rows.groupBy("root").agg(first.alias(name)).select(name)
-    distinct = documents.withColumn(name, key).dropDuplicates([name])
-    return distinct.join(keepers, name, "left_semi").drop(name)
+    first = F.min(F.struct(F.isnull("key.id").alias("nameless"), "key", "count"))
+    copies = rows.groupBy("root", "key").count()
+    keepers = materialize(copies.groupBy("root").agg(first.alias("kept")).select("kept.*"))
+    kept = documents.withColumn(name, key)
+    kept = kept.join(keepers.select(keepers.key.alias(name)), name, "left_semi")
+    # Only a table with repeated rows pays for comparing whole rows.
+    has_repeats = not keepers.where(F.col("count") > 1).isEmpty()
+    return (kept.dropDuplicates([name]) if has_repeats else kept).drop(name)
