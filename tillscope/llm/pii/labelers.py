@@ -37,50 +37,63 @@ def _running_totals(steps: Column) -> Column:
     return bind(blocks, lambda sums: F.transform(steps, lambda _, at: up_to(sums, at)))
 
 
+def _evidence(kind: Kind, value: Column, before: Column) -> Column:
+    """What a kind's own patterns and lists say about a candidate."""
+    return F.struct(
+        kind.is_valid(value).alias("is_valid"),
+        value.rlike(kind.layout).alias("has_layout"),
+        value.rlike(kind.listed).alias("is_listed"),
+        value.rlike(kind.placeholder).alias("is_placeholder"),
+        before.rlike(rf"(?iU)\b{one_of(kind.cues)}\b").alias("has_cue"),
+    )
+
+
 def _vote(in_favour: Column, against: Column) -> Column:
     return F.when(against, -1).when(in_favour, 1).otherwise(0)
 
 
-def _votes(kind: Kind, value: Column, before: Column, after: Column) -> Column:
-    """The votes in the order of ``LABELERS``."""
+def _votes(number: Column, value: Column, before: Column, after: Column) -> Column:
+    """The votes on a candidate of the kind with that number, in the order of ``LABELERS``."""
     is_glued = before.rlike(r"[\p{L}\d_][./#-]?\z") | after.rlike(r"^[./-]?[\p{L}\d_]")
-    has_cue = before.rlike(rf"(?iU)\b{one_of(kind.cues)}\b")
     is_impersonal = before.rlike(rf"(?iU)\b{IMPERSONAL_CUES}(?: id| no| number)?\W{{0,3}}\z")
-    return F.array(
-        F.when(kind.is_valid(value), 1).otherwise(-1),
-        value.rlike(kind.layout).cast("int"),
-        -is_glued.cast("int"),
-        _vote(value.rlike(kind.listed), value.rlike(kind.placeholder)),
-        _vote(has_cue, is_impersonal | after.rlike(rf"(?iU)^ ?{UNITS}\b")),
+    by_kind = (F.when(number == n, _evidence(kind, value, before)) for n, kind in enumerate(KINDS))
+    return bind(
+        F.coalesce(*by_kind),
+        lambda evidence: F.array(
+            _vote(evidence.is_valid, ~evidence.is_valid),
+            evidence.has_layout.cast("int"),
+            -is_glued.cast("int"),
+            _vote(evidence.is_listed, evidence.is_placeholder),
+            _vote(evidence.has_cue, is_impersonal | after.rlike(rf"(?iU)^ ?{UNITS}\b")),
+        ),
     )
 
 
-def _candidates_of(text: Column, number: int) -> Column:
-    """The matches of one kind. Their places follow from the lengths of the gaps between them."""
-    kind = KINDS[number]
-
-    def describe(values: Column, gaps: Column, ends: Column) -> Column:
-        def candidate(value: Column, at: Column) -> Column:
-            reach = F.lit(CONTEXT_CHARACTERS)
-            votes = _votes(kind, value, F.right(gaps[at], reach), F.left(gaps[at + 1], reach))
-            return F.struct(
-                (ends[at] - F.length(value)).alias("start"),
-                F.lit(number).alias("kind"),
-                ends[at].alias("end"),
-                votes.alias("votes"),
-            )
+def _matches(text: Column, number: int) -> Column:
+    """One ``kind``'s matched ``values`` and the ``gaps`` around them, or null if it has none."""
+    pattern = KINDS[number].pattern
+    kind, gaps = F.lit(number).alias("kind"), F.split(text, pattern).alias("gaps")
+    return bind(
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda values: F.when(F.size(values) > 0, F.struct(kind, values.alias("values"), gaps)),
+    )
 
-        return F.transform(values, candidate)
 
-    def locate(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return bind(bind(steps, _running_totals), lambda ends: describe(values, gaps, ends))
+def _locate(matches: Column) -> Column:
+    """The matches as candidates. Their places follow from the lengths of the gaps between them."""
+    values, gaps, reach = matches["values"], matches.gaps, F.lit(CONTEXT_CHARACTERS)
 
-    def if_any(values: Column) -> Column:
-        located = bind(F.split(text, kind.pattern), lambda gaps: locate(values, gaps))
-        return F.when(F.size(values) > 0, located)
+    def candidate(end: Column, at: Column) -> Column:
+        before, after = F.right(gaps[at], reach), F.left(gaps[at + 1], reach)
+        return F.struct(
+            (end - F.length(values[at])).alias("start"),
+            matches.kind.alias("kind"),
+            end.alias("end"),
+            _votes(matches.kind, values[at], before, after).alias("votes"),
+        )
 
-    return bind(F.regexp_extract_all(text, F.lit(kind.pattern), 0), if_any)
+    steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    return F.transform(bind(steps, _running_totals), candidate)
 
 
 def candidates(text: Column) -> Column:
@@ -90,9 +103,7 @@ def candidates(text: Column) -> Column:
     """
     by_need = {}
     for number, kind in enumerate(KINDS):
-        by_need.setdefault(kind.needs, []).append(_candidates_of(text, number))
-
-    def joined(arrays: list[Column]) -> Column:
-        return F.flatten(F.array_compact(F.array(*arrays)))
-
-    return joined([F.when(text.rlike(need), joined(found)) for need, found in by_need.items()])
+        by_need.setdefault(kind.needs, []).append(_matches(text, number))
+    searches = (F.when(text.rlike(need), F.array(*found)) for need, found in by_need.items())
+    matches = F.array_compact(F.flatten(F.array_compact(F.array(*searches))))
+    return F.flatten(F.transform(matches, _locate))
