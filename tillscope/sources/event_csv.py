@@ -9,7 +9,7 @@ Fields are read as text and converted one by one, so a bad field is null and spo
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ _IDS = ("product_id", "category_id", "user_id")
 # A field of RFC 4180 and its comma. Possessive, so that no line is too long for it.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+Records = list[tuple[list[str], DataFrame]]
+
 
 def _names(header: str) -> list[str]:
     return next(csv.reader([header])) or [""]
@@ -40,10 +42,8 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '"', '""'), None).when(is_quoted, inner).otherwise(field)
 
 
-def _typed(name: str, names: list[str]) -> Column:
-    text = F.lit(None).cast("string")
-    if name in names:
-        text = _unquoted(F.get("fields", names.index(name)))
+def _typed(name: str, field: Column) -> Column:
+    text = _unquoted(field)
     if name in _IDS:
         return text.try_cast("long")
     return parse_price(text) if name == "price" else text
@@ -55,7 +55,7 @@ def _log_name(in_folder: bool) -> Column:
     return F.when(F.col("file").contains("%"), decoded).otherwise(escaped)
 
 
-def _records(spark: SparkSession, logs: Sequence[str] | str) -> list[tuple[list[str], DataFrame]]:
+def _records(spark: SparkSession, logs: Sequence[str] | str) -> Records:
     """For each header, its names and the ``file_name``, ``line`` and ``fields`` below it."""
     if not logs:
         raise ValueError("no logs given")
@@ -64,18 +64,35 @@ def _records(spark: SparkSession, logs: Sequence[str] | str) -> list[tuple[list[
         paths[headed.header, headed.in_folder] += headed.paths
 
     line, records = F.col("line"), []
-    is_filled = line.contains(",") | line.rlike(r"[^ \t]")
+    is_event = ~F.col("is_header") & (line.contains(",") | line.rlike(r"[^ \t]"))
     for (header, in_folder), files in paths.items():
         # Without the one-element explode, every later filter would split the line again.
         fields = F.explode(F.array(_split(line, len(_names(header))))).alias("fields")
-        lines = reader.read(files).where(~F.col("is_header") & is_filled)
-        rows = lines.select("*", fields).withColumn("file_name", _log_name(in_folder))
+        lines = reader.read(files).where(is_event)
+        rows = lines.select(_log_name(in_folder).alias("file_name"), line, fields)
         records.append((_names(header), rows))
     return records
 
 
-def _event_columns(names: list[str], wanted: Mapping[str, str]) -> list[Column]:
-    return [_typed(name, names).alias(column) for name, column in wanted.items()]
+def _aligned(records: Records, wanted: Collection[str]) -> DataFrame:
+    """All records as one table, with the wanted fields as ``field_0``, ``field_1`` and so on.
+
+    Only this step differs between headers, so the conversions are planned once for them all.
+    """
+
+    def pick(names: list[str], rows: DataFrame) -> DataFrame:
+        places = (names.index(name) if name in names else "NULL" for name in wanted)
+        fields = (f"get(fields, {place}) AS field_{n}" for n, place in enumerate(places))
+        fits_header = f"size(fields) = {len(names)} AS fits_header"
+        return rows.selectExpr("file_name", "line", fits_header, *fields)
+
+    return union_batches(pick(names, rows) for names, rows in records)
+
+
+def _event_columns(wanted: Mapping[str, str]) -> list[Column]:
+    """The typed fields of :func:`_aligned`. ``wanted`` maps names in headers to column names."""
+    named = enumerate(wanted.items())
+    return [_typed(name, F.col(f"field_{n}")).alias(column) for n, (name, column) in named]
 
 
 def _as_they_are(names: Iterable[str]) -> dict[str, str]:
@@ -89,10 +106,8 @@ def read_event_csv(
 
     Ids are integers and prices exact cents. All else, ``event_time`` too, stays text.
     """
-    return union_batches(
-        rows.select("file_name", *_event_columns(names, _as_they_are(columns)))
-        for names, rows in _records(spark, logs)
-    )
+    wanted = _as_they_are(columns)
+    return _aligned(_records(spark, logs), wanted).select("file_name", *_event_columns(wanted))
 
 
 def read_every_column(spark: SparkSession, logs: Sequence[str] | str) -> DataFrame:
@@ -107,10 +122,8 @@ def read_every_column(spark: SparkSession, logs: Sequence[str] | str) -> DataFra
         columns[name] = name
         while columns[name].lower() in taken:
             columns[name] += "_"
-    return union_batches(
-        rows.select(*_event_columns(names, columns), F.col("file_name").alias("log_file"))
-        for names, rows in records
-    )
+    log_file = F.col("file_name").alias("log_file")
+    return _aligned(records, columns).select(*_event_columns(columns), log_file)
 
 
 def read_event_lines(spark: SparkSession, logs: Sequence[str] | str) -> DataFrame:
@@ -118,12 +131,6 @@ def read_event_lines(spark: SparkSession, logs: Sequence[str] | str) -> DataFram
 
     ``line`` is its raw text, and ``fits_header`` tells if it has as many fields as its header.
     """
-    return union_batches(
-        rows.select(
-            "file_name",
-            *_event_columns(names, _as_they_are(EVENT_IDENTITY)),
-            "line",
-            (F.size("fields") == len(names)).alias("fits_header"),
-        )
-        for names, rows in _records(spark, logs)
-    )
+    wanted = _as_they_are(EVENT_IDENTITY)
+    lines = _aligned(_records(spark, logs), wanted)
+    return lines.select("file_name", *_event_columns(wanted), "line", "fits_header")
