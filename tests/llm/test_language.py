@@ -66,6 +66,17 @@ def test_odd_rows(spark, model):
     assert {n for (n,) in rows_of(kept, "doc_id")} - {9005, 9006} == {1, 9007, 9008, None, -5}
 
 
+def test_an_unknown_script_is_rejected_but_a_short_quotation_is_not(spark):
+    rows = [(prose(n, 400, name), name) for name in ("north", "south") for n in range(10)]
+    latin = train_language_model(frame(spark, rows, LABELLED))
+    foreign = [prose(1, 300, "east"), "".join(map(chr, range(0x4E00, 0x5000)))]
+    known = [prose(21, 300), f"{prose(22, 300, 'south')} {prose(23, 30, 'east')}"]
+    documents = frame(spark, list(enumerate(foreign + known)))
+    assert rows_of(drop_unidentified(documents, latin), "doc_id") == [(2,), (3,)]
+    scores = dict(rows_of(identify_language(documents, latin), "doc_id", "score"))
+    assert max(scores[0], scores[1]) < 0.25 and 0.85 < scores[3] < scores[2] == 1
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     documents = frame(spark, [("same words", "b"), ("same words", "a")], LABELLED)
     result = identify_language(documents, train_language_model(documents))

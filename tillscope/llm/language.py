@@ -34,6 +34,11 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    def familiar_buckets(self) -> np.ndarray:
+        """Whether some language fills each bucket more often than random n-grams would."""
+        by_chance = -np.log(self.log_probabilities.shape[1])
+        return ((by_chance < self.log_probabilities) & (self.log_probabilities < 0)).any(axis=0)
+
 
 class NgramBatch(NamedTuple):
     """A sparse matrix of texts by buckets: ``rows[i]`` owns ``buckets[:, starts[i]:starts[i+1]]``.
@@ -45,6 +50,9 @@ class NgramBatch(NamedTuple):
     starts: np.ndarray
     buckets: np.ndarray
 
+    def add_by_row(self, totals: np.ndarray, by_position: np.ndarray) -> None:
+        np.add.at(totals, self.rows, np.add.reduceat(by_position.astype(np.float64), self.starts))
+
 
 def _hash_ngrams(rows: list[int], pieces: list[str], letters: np.ndarray, bits: int) -> NgramBatch:
     """The n-grams that end on a letter or just behind one, outside each piece's context."""
@@ -137,31 +145,36 @@ def train_language_model(
     return LanguageModel(tuple(languages), log_priors, log_probabilities.astype(np.float32))
 
 
-def _log_likelihoods(texts: pa.Array, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' sparse n-gram counts times the matrix, and which texts have any n-gram."""
-    sums, has_letter = np.zeros((len(matrix), len(texts))), np.zeros(len(texts), bool)
+def _log_likelihoods(
+    texts: pa.Array, matrix: np.ndarray, is_familiar: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' sparse n-gram counts times the matrix, their unigrams, and the familiar ones."""
+    sums = np.zeros((len(matrix), len(texts)))
+    unigrams, familiar = np.zeros((2, len(texts)))
     for ngrams in ngram_batches(values_of(texts), matrix.shape[1].bit_length() - 1):
-        has_letter[ngrams.rows] = True
+        np.add.at(unigrams, ngrams.rows, np.diff(ngrams.starts, append=ngrams.buckets.shape[1]))
+        ngrams.add_by_row(familiar, is_familiar.take(ngrams.buckets[0]))
         for language_sums, weights in zip(sums, matrix):
-            by_position = weights.take(ngrams.buckets).sum(axis=0).astype(np.float64)
-            np.add.at(language_sums, ngrams.rows, np.add.reduceat(by_position, ngrams.starts))
-    return sums.T, has_letter
+            ngrams.add_by_row(language_sums, weights.take(ngrams.buckets).sum(axis=0))
+    return sums.T, unigrams, familiar
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text_column: str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    matrix = spark.sparkContext.broadcast(model.log_probabilities)
+    tables = spark.sparkContext.broadcast((model.log_probabilities, model.familiar_buckets()))
     names, log_priors = np.array([*model.languages, UNDETERMINED], object), model.log_priors
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        likelihoods, has_letter = _log_likelihoods(texts, matrix.value)
+        likelihoods, unigrams, familiar = _log_likelihoods(texts, *tables.value)
         # Each character ends an n-gram of every length, and is to count as evidence only once.
         evidence = likelihoods / LONGEST_NGRAM + log_priors
         posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(names[np.where(has_letter, evidence.argmax(axis=1), -1)], pa.string())
-        return pa.StructArray.from_arrays([best, posterior * has_letter], ["lang_pred", "score"])
+        # In an unknown script, collisions of hashes alone make one language seem certain.
+        score = posterior * (familiar / np.maximum(unigrams, 1))
+        best = pa.array(names[np.where(unigrams > 0, evidence.argmax(axis=1), -1)], pa.string())
+        return pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])
 
     return predict(utf8(text_column))
 
@@ -169,7 +182,10 @@ def _prediction(spark: SparkSession, model: LanguageModel, text_column: str) ->
 def identify_language(
     documents: DataFrame, model: LanguageModel, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of each whole text, and its probability ``score``.
+    """Add ``lang_pred``, the likeliest language of each whole text, and a ``score`` from 0 to 1.
+
+    The score is that language's probability times the share of the text's letters and word ends
+    that any learned language commonly uses, so a text in an unknown script scores low.
 
     A text that is null or has no letter gets ``und`` and a score of zero, and so does every text
     if the model knows no language. A tie goes to the language that sorts first.
