@@ -75,6 +75,35 @@ def test_ties_among_many_copies_go_to_the_lowest_ids(spark):
     assert rows_of(result, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
+def test_ties_across_blocks_go_to_the_lowest_ids(spark):
+    rows = [(n, [math.ldexp(value, n - 300) for value in (0.1, 0.7, -0.3)]) for n in range(600)]
+    vectors = frame(spark, rows, VECTORS)
+    result = nearest_neighbours(vectors, vectors.where("vec_id = 1"), 3, block_rows=200)
+    assert rows_of(result, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
+
+
+def test_a_large_group_of_copies_costs_no_more_than_a_small_one(spark, monkeypatch):
+    points = np.random.default_rng(6).normal(size=(900, 16))
+    points[::3] = points[0]
+    searched, search_cells = [], search._search_cells
+
+    def watching(vectors, *others):
+        searched.append(vectors.count())
+        return search_cells(vectors, *others)
+
+    monkeypatch.setattr(search, "_search_cells", watching)
+    vectors = frame(spark, list(enumerate(points.tolist())), VECTORS)
+    wanted = vectors.where("vec_id % 2 = 0")
+    result = nearest_neighbours(vectors, wanted, 4, confidence=1 - 1e-9, block_rows=200)
+    assert searched == [600 + 5] * 2
+
+    units, expected = points / np.linalg.norm(points, axis=1, keepdims=True), []
+    for query in range(0, 900, 2):
+        order = np.argsort(-(units * units[query]).sum(axis=1), kind="stable")
+        expected += [(query, *found) for found in enumerate(order[order != query][:4].tolist(), 1)]
+    assert rows_of(result, "query_id", "rank", "vec_id") == expected
+
+
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [1e300, 1e300]), *[(3, [-1e-300, 0.0])] * 2, (4, [1.0, 0.0, 0.0])]

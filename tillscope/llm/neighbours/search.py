@@ -21,19 +21,39 @@ from tillscope.workspace import Workspace, materialize
 SAMPLES_PER_CELL = 8
 
 
-def _points(table: DataFrame, id_column: str, vector_column: str, search: Search) -> DataFrame:
-    """The rows that take part: ``id``, ``vector`` and its projected ``point``."""
+def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """The rows that take part, as ``id`` and ``vector``."""
     rows = table.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     # Spark orders NaN above infinity.
     finite = (F.array_min("vector") > -math.inf) & (F.array_max("vector") < math.inf)
     non_zero = (F.array_min("vector") != 0) | (F.array_max("vector") != 0)
     complete = F.isnotnull("id") & F.forall("vector", F.isnotnull)
+    return rows.where(complete & finite & non_zero)
+
+
+def _with_points(rows: DataFrame, search: Search) -> DataFrame:
+    """Add ``point``, the projection of each ``vector``."""
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
         return pa.array(list(search.project(vectors)), pa.list_(pa.float64()))
 
-    return rows.where(complete & finite & non_zero).withColumn("point", project("vector"))
+    return rows.withColumn("point", project("vector"))
+
+
+def _merge_copies(vectors: DataFrame, k: int, workspace: Workspace) -> DataFrame:
+    """Let each group of equal vectors be represented by its ``k + 1`` lowest ids.
+
+    This changes no result: copies tie for every query, ties go to the lower id, and a query skips
+    one id at most. Each task finds its own lowest ids first, so no group is gathered.
+    """
+    digest = F.struct(F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
+    vectors = vectors.withColumn("copy_of", digest)
+    place = F.row_number().over(Window.partitionBy("copy_of").orderBy("id"))
+    members = vectors.select("copy_of", "id").distinct().withColumn("place", place)
+    last_ids = members.where(F.col("place") == k + 1).select("copy_of", F.col("id").alias("last"))
+    marked = lookup(vectors, workspace.save(last_ids), ["copy_of"], "left")
+    return marked.where(F.isnull("last") | (F.col("id") <= F.col("last"))).drop("copy_of", "last")
 
 
 def _cell(vectors: DataFrame, block_rows: int, sample_rows: int) -> Column:
@@ -75,7 +95,7 @@ def _search_cells(
 ) -> DataFrame:
     """Search each cell for the queries that visit it.
 
-    A cell with too many vectors or visitors, as when many vectors are equal, is dealt into blocks
+    A cell with too many vectors or visitors, as when many share a direction, is dealt into blocks
     by id, and each block of its vectors meets each block of its visitors.
     """
 
@@ -133,7 +153,8 @@ def nearest_neighbours(
 
     The top of the tree is fitted on about ``sample_rows`` vectors at most, and then indexes all.
     A task holds about ``block_rows`` vectors and as many queries. The less the neighbours stand
-    out from the other vectors, the more cells and vectors a query has to visit.
+    out from the other vectors, the more cells and vectors a query has to visit. A group of equal
+    vectors costs a query no more than ``k + 1`` of them, however large it is.
 
     Rows with a null id, and vectors that are null, empty or zero or hold a null or non-finite
     value, take no part. Only vectors of the same length are compared, and rows with the same id
@@ -143,8 +164,9 @@ def nearest_neighbours(
         raise ValueError("k, projections and block_rows must be positive, and confidence in (0, 1)")
     search = Search(k, projections, chi_square_quantile(confidence, projections), seed, skip_own_id)
     with Workspace(vectors.sparkSession, "neighbours") as workspace:
-        vectors = workspace.save(_points(vectors, id_column, vector_column, search))
-        queries = workspace.save(_points(queries, id_column, vector_column, search))
+        vectors = _merge_copies(_usable(vectors, id_column, vector_column), k, workspace)
+        vectors = workspace.save(_with_points(vectors, search))
+        queries = workspace.save(_with_points(_usable(queries, id_column, vector_column), search))
         cell = _cell(vectors, block_rows, sample_rows)
         vectors, queries = vectors.withColumn("cell", cell), queries.withColumn("cell", cell)
 
