@@ -13,7 +13,7 @@ BODY_PATH = 0
 PLAIN, CONTENT, CLUTTER, UNSEEN = range(4)
 
 # Tags, and words in classes, ids and roles, that tell what an element is for.
-_UNSEEN_TAGS = frozenset("audio button canvas dialog object select svg template video".split())
+_UNSEEN_TAGS = frozenset("audio button canvas dialog label object select svg template video".split())
 _TELLING_TAGS = frozenset("article aside footer form header main menu nav".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story".split())
 _CLUTTER_WORDS = frozenset("""
@@ -23,6 +23,13 @@ discussion foot footer form gdpr header login masthead menu modal nav navbar nav
 notice overlay pager pagination popup promo recommended related replies reply respond search share
 sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
 """.split())
+# These also occur in the names of an article's own sections, as in "binary-search".
+_EVERYDAY_WORDS = frozenset("foot search side social".split())
+# In a listing, classes name the parts of the program that is shown, such as its comments.
+_LISTING_TAGS = frozenset(["code", "pre"])
+_TABLE_HEAD_TAGS = frozenset(["th", "thead", "tr"])
+# The ids of other elements are mostly targets of links, made from their own text.
+_NAMED_BY_ID = CONTAINERS | {"ol", "p", "table", "ul"}
 _STATES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 _LINKS_OF_A_MENU = dict.fromkeys(CONTAINERS, 1) | dict.fromkeys(["ol", "td", "ul"], 2)
 
@@ -43,26 +50,28 @@ BYLINE_CHARACTERS = 60
 
 
 def _names(element: Element) -> list[str] | None:
-    """An element's classes and a container's id and role, less serial numbers; None if hidden."""
+    """An element's classes, role, id and telling label, less serial numbers; None if hidden."""
     found = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(element.attributes)}
     if "hidden" in found or "style" in found and _HIDING.search(found["style"]):
         return None
-    keys = ("class", "id", "role") if element.tag in CONTAINERS else ("class",)
+    keys = ["class", "role", "id"] if element.tag in _NAMED_BY_ID else ["class", "role"]
+    if found.get("aria-label", "").lower() in _CLUTTER_WORDS:
+        keys.append("aria-label")
     names = (name for key in keys if key in found for name in found[key].split())
     return sorted({_SERIAL.sub("*", name) for name in names if not name.startswith(_STATES)})
 
 
-def _purpose(element: Element, names: list[str], in_content: bool, page_characters: int) -> int:
+def _purpose(element: Element, names: list[str], harmless: set[str], may_lead: bool) -> int:
+    """``harmless`` words are ignored. With ``may_lead``, a headline in it can be the article's."""
     is_content = is_clutter = False
     for name in [element.tag, *names] if element.tag in _TELLING_TAGS else names:
-        words = {word.lower() for word in _WORD.findall(name)}
+        words = {word.lower() for word in _WORD.findall(name)} - harmless
         is_clutter |= not words.isdisjoint(_CLUTTER_WORDS)
         is_content |= words.isdisjoint(_CLUTTER_WORDS) and not words.isdisjoint(_CONTENT_WORDS)
     if is_content and (element.has_headline or not is_clutter):
         return CONTENT
     # Whatever it is called, an element around the article or around its headline must stay.
-    is_large = 2 * element.characters > page_characters
-    if element.has_main or element.has_headline and (in_content or is_large):
+    if element.has_main or element.has_headline and may_lead:
         return PLAIN
     if element.tag in _LINKS_OF_A_MENU and element.links >= _LINKS_OF_A_MENU[element.tag]:
         is_clutter |= element.linked_characters > MENU_SHARE * element.characters
@@ -111,23 +120,47 @@ class Layout:
         self._classify()
         self.scores = self._score()
 
+    def _harmless_words(self, number: int, names: list[str], in_content: bool) -> set[str]:
+        """The words for clutter that mean something else on this element."""
+        element, words = self.elements[number], set()
+        opening = (each.tag for each in self.elements[number : number + 2] if each.parent == number)
+        in_section = self.elements[element.parent].tag in ("article", "section")
+        is_heading = element.tag in HEADINGS or in_section and not HEADINGS.isdisjoint(opening)
+        is_table_head = in_content and element.tag in _TABLE_HEAD_TAGS
+        if (is_heading or is_table_head) and not element.has_headline:
+            words.add("header")
+        is_prose = element.characters - element.linked_characters >= ARTICLE_CHARACTERS
+        if in_content and is_prose and element.tag == "section":
+            words |= _EVERYDAY_WORDS.difference(names)
+        return words
+
     def _classify(self) -> None:
         path_at, in_content, threads = [BODY_PATH], [False], _threads(self.elements)
+        in_listing, is_headed = [False], False
         for number, element in enumerate(self.elements[1:], 1):
             parent = element.parent
             names = _names(element) if element.attributes else []
             if names is None or element.tag in _UNSEEN_TAGS or self.purposes[parent] == UNSEEN:
                 names, purpose = [], UNSEEN
+            elif in_listing[parent] and element.tag == "span":
+                purpose = PLAIN
             elif number in threads:
                 purpose = CLUTTER
+            elif names or element.tag in _LINKS_OF_A_MENU:
+                is_large = 2 * element.characters > self.elements[0].characters
+                may_lead = not is_headed and (in_content[parent] or is_large)
+                harmless = self._harmless_words(number, names, in_content[parent])
+                purpose = _purpose(element, names, harmless, may_lead)
             else:
-                purpose = _purpose(element, names, in_content[parent], self.elements[0].characters)
+                purpose = PLAIN
             path, trust = path_at[parent], self.trust[parent] if purpose < CLUTTER else 0.0
             if element.tag in CONTAINERS:
                 step = ".".join([element.tag, *names])
                 path = self.paths[number] = xxhash.xxh64_intdigest(step, seed=path) >> 1
             path_at.append(path)
             in_content.append(in_content[parent] or purpose == CONTENT)
+            in_listing.append(in_listing[parent] or element.tag in _LISTING_TAGS)
+            is_headed |= element.tag == "h1" and in_content[parent] and trust == 1
             self.purposes.append(purpose)
             self.trust.append(trust or (TRUST_WITHIN_CLUTTER if purpose == CONTENT else 0.0))
 
