@@ -44,7 +44,7 @@ def _with_points(rows: DataFrame, search: Search) -> DataFrame:
 def _merge_copies(vectors: DataFrame, k: int, workspace: Workspace) -> DataFrame:
     """Let each group of equal vectors be represented by its ``k + 1`` lowest ids.
 
-    This changes no result: copies tie for every query, ties go to the lower id, and a query skips
+    No neighbour is lost: copies tie for every query, ties go to the lower id, and a query skips
     one id at most. Each task finds its own lowest ids first, so no group is gathered.
     """
     digest = F.struct(F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
