@@ -13,7 +13,9 @@ BODY_PATH = 0
 PLAIN, CONTENT, CLUTTER, UNSEEN = range(4)
 
 # Tags, and words in classes, ids and roles, that tell what an element is for.
-_UNSEEN_TAGS = frozenset("audio button canvas dialog label object select svg template video".split())
+_UNSEEN_TAGS = frozenset("""
+audio button canvas dialog label object select svg template video
+""".split())
 _TELLING_TAGS = frozenset("article aside footer form header main menu nav".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story".split())
 _CLUTTER_WORDS = frozenset("""
