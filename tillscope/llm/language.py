@@ -4,6 +4,7 @@ Training counts the n-grams of every labelled text, and only each task's totals
 Prediction broadcasts the matrix of log-probabilities and needs no shuffle.
 """
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,32 +24,34 @@ CONTEXT = LONGEST_NGRAM - 1
 CHARACTERS_AT_ONCE = 1 << 16
 # Languages times buckets. It bounds the broadcast matrix to 128 MB.
 MAX_MODEL_CELLS = 1 << 25
+CODE_POINTS = 0x110000
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row for each of the sorted languages and a column per bucket."""
+    """``log_probabilities`` has a row for each of the sorted languages and a column per bucket.
+
+    ``alphabet`` is true for every code point but the letters of scripts that no labelled text has.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
-
-    def familiar_buckets(self) -> np.ndarray:
-        """Whether some language fills each bucket more often than random n-grams would."""
-        by_chance = -np.log(self.log_probabilities.shape[1])
-        return ((by_chance < self.log_probabilities) & (self.log_probabilities < 0)).any(axis=0)
+    alphabet: np.ndarray
 
 
 class NgramBatch(NamedTuple):
     """A sparse matrix of texts by buckets: ``rows[i]`` owns ``buckets[:, starts[i]:starts[i+1]]``.
 
     A long text is spread over several entries of ``rows``, or over several batches.
+    ``characters`` has the code point on which the n-grams of each column end.
     """
 
     rows: np.ndarray
     starts: np.ndarray
     buckets: np.ndarray
+    characters: np.ndarray
 
     def add_by_row(self, totals: np.ndarray, by_position: np.ndarray) -> None:
         np.add.at(totals, self.rows, np.add.reduceat(by_position.astype(np.float64), self.starts))
@@ -72,12 +75,16 @@ def _hash_ngrams(rows: list[int], pieces: list[str], letters: np.ndarray, bits:
         buckets[back] = hashes[ends] >> (32 - bits)
     starts = np.searchsorted(ends, piece_starts)
     filled = np.diff(starts, append=len(ends)) > 0
-    return NgramBatch(np.array(rows)[filled], starts[filled], buckets)
+    return NgramBatch(np.array(rows)[filled], starts[filled], buckets, points[ends])
+
+
+def _letters() -> np.ndarray:
+    return np.char.isalpha(np.arange(CODE_POINTS, dtype=np.uint32).view("U1"))
 
 
 def ngram_batches(texts: Iterable[bytes], bits: int) -> Iterator[NgramBatch]:
     """All n-grams of the texts, in batches whose size does not depend on the longest text."""
-    letters = np.char.isalpha(np.arange(0x110000, dtype=np.uint32).view("U1"))
+    letters = _letters()
     rows, pieces, held = [], [], 0
     for row, encoded in enumerate(texts):
         text = f"{' ' * CONTEXT}{encoded.decode(errors='replace').lower()} "
@@ -92,18 +99,26 @@ def ngram_batches(texts: Iterable[bytes], bits: int) -> Iterator[NgramBatch]:
         yield _hash_ngrams(rows, pieces, letters, bits)
 
 
-def _count_ngrams(examples: DataFrame, languages: list[str], bits: int) -> np.ndarray:
-    """How often each bucket occurs in each language."""
+def _count_ngrams(
+    examples: DataFrame, languages: list[str], bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How often each bucket occurs in each language, and the code points that n-grams end on."""
+
+    def blank_tally() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A run of cells, and its two parts: languages by buckets, and code points."""
+        tally = np.zeros((len(languages) << bits) + CODE_POINTS, np.int64)
+        return tally, tally[:-CODE_POINTS].reshape(-1, 1 << bits), tally[-CODE_POINTS:]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), 1 << bits), np.int64)
+        tally, counts, used = blank_tally()
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
                 for ngrams in ngram_batches(values_of(texts), bits):
                     np.add.at(counts[languages.index(language)], ngrams.buckets.ravel(), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
+                    used[ngrams.characters] = 1
+        cells = np.flatnonzero(tally)
+        yield pa.record_batch({"cell": cells, "count": tally[cells]})
 
     totals = (
         examples.mapInArrow(count_partition, "cell long, count long")
@@ -111,9 +126,19 @@ def _count_ngrams(examples: DataFrame, languages: list[str], bits: int) -> np.nd
         .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    counts = np.zeros((len(languages), 1 << bits))
-    counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+    tally, counts, used = blank_tally()
+    tally[totals["cell"].to_numpy()] = totals["count"].to_numpy()
+    return counts, used > 0
+
+
+def _whole_scripts(used: np.ndarray) -> np.ndarray:
+    """For each code point, whether it is no letter or has the script of a ``used`` letter."""
+    letters = np.flatnonzero(_letters())
+    # The name of a letter begins with its script.
+    scripts = np.array([unicodedata.name(chr(point), "?").split()[0] for point in letters.tolist()])
+    alphabet = np.ones(CODE_POINTS, bool)
+    alphabet[letters] = np.isin(scripts, np.unique(scripts[used[letters]]))
+    return alphabet
 
 
 def train_language_model(
@@ -136,24 +161,24 @@ def train_language_model(
     if len(sizes) > most_languages:
         raise ValueError(f"over {most_languages} languages need fewer than {hash_bits} hash_bits")
     languages = sorted(sizes)
-    counts = _count_ngrams(examples, languages, hash_bits)
+    counts, used = _count_ngrams(examples, languages, hash_bits)
     seen = counts.any(axis=0)
     totals = counts.sum(axis=1, keepdims=True) + smoothing * max(seen.sum(), 1)
     # An n-gram that no language has shown is evidence for none of them.
-    log_probabilities = np.log((counts + smoothing) / totals) * seen
+    log_probabilities = (np.log((counts + smoothing) / totals) * seen).astype(np.float32)
     log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(tuple(languages), log_priors, log_probabilities.astype(np.float32))
+    return LanguageModel(tuple(languages), log_priors, log_probabilities, _whole_scripts(used))
 
 
 def _log_likelihoods(
-    texts: pa.Array, matrix: np.ndarray, is_familiar: np.ndarray
+    texts: pa.Array, matrix: np.ndarray, alphabet: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' sparse n-gram counts times the matrix, their unigrams, and the familiar ones."""
     sums = np.zeros((len(matrix), len(texts)))
     unigrams, familiar = np.zeros((2, len(texts)))
     for ngrams in ngram_batches(values_of(texts), matrix.shape[1].bit_length() - 1):
         np.add.at(unigrams, ngrams.rows, np.diff(ngrams.starts, append=ngrams.buckets.shape[1]))
-        ngrams.add_by_row(familiar, is_familiar.take(ngrams.buckets[0]))
+        ngrams.add_by_row(familiar, alphabet.take(ngrams.characters))
         for language_sums, weights in zip(sums, matrix):
             ngrams.add_by_row(language_sums, weights.take(ngrams.buckets).sum(axis=0))
     return sums.T, unigrams, familiar
@@ -162,7 +187,7 @@ def _log_likelihoods(
 def _prediction(spark: SparkSession, model: LanguageModel, text_column: str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    tables = spark.sparkContext.broadcast((model.log_probabilities, model.familiar_buckets()))
+    tables = spark.sparkContext.broadcast((model.log_probabilities, model.alphabet))
     names, log_priors = np.array([*model.languages, UNDETERMINED], object), model.log_priors
 
     @F.arrow_udf("lang_pred string, score double")
@@ -185,7 +210,7 @@ def identify_language(
     """Add ``lang_pred``, the likeliest language of each whole text, and a ``score`` from 0 to 1.
 
     The score is that language's probability times the share of the text's letters and word ends
-    that any learned language commonly uses, so a text in an unknown script scores low.
+    that lie in the model's alphabet, so a text in a script that no labelled text has scores low.
 
     A text that is null or has no letter gets ``und`` and a score of zero, and so does every text
     if the model knows no language. A tie goes to the language that sorts first.
