@@ -5,7 +5,8 @@ votes for the path of its best container, Spark counts the votes per host, and e
 read again along its host's winning paths.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import spare_name
@@ -16,10 +17,9 @@ from tillscope.operators.joins import lookup
 from tillscope.workspace import Workspace, materialize
 
 BALLOT_TYPE = "array<struct<path: long, is_best: boolean, text: long, best_text: long>>"
+OUTLINE_TYPE = f"struct<shape: binary, paths: array<long>, ballot: {BALLOT_TYPE}>"
 FEWEST_VOTES = 2
 ARTICLES_PER_TEMPLATE_TEXT = 4
-# Keeps a host's row small. A page that has none of the listed winners uses its own scores.
-PATHS_PER_HOST = 64
 
 
 def host_of(url_column: str) -> Column:
@@ -28,45 +28,71 @@ def host_of(url_column: str) -> Column:
     return F.regexp_extract(F.lower(text_or_empty(url_column)), pattern, 1)
 
 
-def host_layouts(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """For each ``host``, its ``winners`` by falling votes and its ``templates``, as path hashes.
+def _shape(layout: Layout) -> bytes:
+    """A digest that pages share if they have the same set of paths."""
+    return xxhash.xxh3_128_digest(str(sorted(set(layout.paths.values()))))
 
-    A path wins if it is the best on most of the pages that have it, so a host may have a winner
-    for each of its layouts. A template is a path that most of the host's pages have, with far
-    fewer different texts than they have articles. Votes are summed in each task before the
-    shuffle, so a host with a large share of all pages costs no more than its distinct paths.
-    """
-    ballot = apply_to_rows(lambda html: Layout(html).ballot(), BALLOT_TYPE, utf8(html_column))
+
+def _outline(html: bytes) -> tuple[bytes, list[int], list[tuple[int, bool, int, int]]]:
+    layout = Layout(html)
+    return _shape(layout), list(set(layout.paths.values())), layout.ballot()
+
+
+def _outlines(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
+    """The ``host``, ``shape``, ``paths`` and ``ballot`` of each page that has a host."""
+    outline = apply_to_rows(_outline, OUTLINE_TYPE, utf8(html_column))
+    return (
+        pages.where(host_of(url_column) != "")
+        .select(host_of(url_column).alias("host"), outline.alias("outline"))
+        .select("host", "outline.*")
+    )
+
+
+def _count_votes(outlines: DataFrame) -> DataFrame:
     texts, articles = (F.approx_count_distinct(name, rsd=0.1) for name in ("text", "best_text"))
     tally = (
-        pages.where(host_of(url_column) != "")
-        .select(host_of(url_column).alias("host"), F.inline(ballot))
+        outlines.select("host", F.inline("ballot"))
         .groupBy("host", "path")
         .agg(F.count("*"), F.count_if("is_best"), texts * ARTICLES_PER_TEMPLATE_TEXT <= articles)
         .toDF("host", "path", "pages", "votes", "repeats_itself")
     )
-    votes, occurrences, is_template = F.col("votes"), F.col("pages"), F.col("is_template")
+    votes, occurrences = F.col("votes"), F.col("pages")
     is_common = 2 * occurrences > F.col("host_pages")
-    by_votes = Window.partitionBy("host", is_template).orderBy(-votes, -occurrences, "path")
-
-    def paths_where(condition: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct("place", "path")))).path
-
-    with Workspace(pages.sparkSession, "votes") as workspace:
+    with Workspace(outlines.sparkSession, "votes") as workspace:
         tally = workspace.save(tally)
         hosts = tally.where(tally.path == BODY_PATH).select("host", occurrences.alias("host_pages"))
         return materialize(
             lookup(tally.where(occurrences >= FEWEST_VOTES), hosts, ["host"])
             .withColumn("is_template", F.col("repeats_itself") & is_common)
-            .where(is_template | (2 * votes > occurrences))
-            .withColumn("place", F.row_number().over(by_votes))
-            .where(F.col("place") <= PATHS_PER_HOST)
-            .groupBy("host")
-            .agg(paths_where(~is_template), paths_where(is_template))
-            .toDF("host", "winners", "templates")
+            .where(F.col("is_template") | (2 * votes > occurrences))
+            .select("host", "path", "is_template", "votes", "pages")
         )
 
 
+def host_layouts(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
+    """A row for each ``host`` and ``path`` hash that wins there, or else ``is_template``.
+
+    A path wins if it has the ``votes`` of most of the ``pages`` that have it, so a host may have a
+    winner for each of its layouts. A template is a path that most of the host's pages have, with
+    far fewer different texts than they have articles. Votes are summed in each task before the
+    shuffle, so a host with a large share of all pages costs no more than its distinct paths.
+    """
+    return _count_votes(_outlines(pages, url_column, html_column))
+
+
+def _shape_layouts(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per ``host`` and ``shape``, a ``layout``: its own winners by falling votes, and templates."""
+    rank = F.struct(-F.col("votes"), -F.col("pages"), "path")
+    winners = F.sort_array(F.collect_list(F.when(~F.col("is_template"), rank))).path
+    templates = F.sort_array(F.collect_list(F.when(F.col("is_template"), F.col("path"))))
+    paths = outlines.select("host", "shape", F.explode("paths").alias("path")).distinct()
+    return (
+        lookup(paths, layouts, ["host", "path"])
+        .groupBy("host", "shape")
+        .agg(F.struct(winners.alias("winners"), templates.alias("templates")).alias("layout"))
+    )
+
+
 def _main_text(html: bytes, winners: list[int] | None, templates: list[int] | None) -> str:
     return Layout(html).main_text(winners or (), set(templates or ()))
 
@@ -84,16 +110,22 @@ def extract_main_text(
     judged by its own scores. Between equal scores the earlier container wins. ``layouts`` defaults
     to the :func:`host_layouts` of the pages themselves, in which repeated rows all vote.
 
-    Pages are shuffled only if the layouts are too large to broadcast, and then adaptive execution
-    splits the large hosts.
+    A page is handed just the winners and templates among its own paths, so a host may have any
+    number of them. They are gathered once for all pages of a host that have the same set of paths.
+    Pages are shuffled only if those sets are too many to broadcast, and then adaptive execution
+    splits the common ones.
     """
-    if layouts is None:
-        layouts = host_layouts(pages, url_column, html_column)
-    host, layout = spare_name(pages, "_host"), spare_name(pages, "_layout")
-    layouts = layouts.select("host", F.struct("winners", "templates")).toDF(host, layout)
+    with Workspace(pages.sparkSession, "outlines") as workspace:
+        outlines = workspace.save(_outlines(pages, url_column, html_column))
+        if layouts is None:
+            layouts = _count_votes(outlines)
+        by_shape = materialize(_shape_layouts(outlines, layouts))
+    host, shape, layout = (spare_name(pages, name) for name in ("_host", "_shape", "_layout"))
+    own_shape = apply_to_rows(lambda html: _shape(Layout(html)), "binary", utf8(html_column))
+    keyed = pages.withColumns({host: host_of(url_column), shape: own_shape})
     paths = F.col(layout).winners, F.col(layout).templates
     return (
-        lookup(pages.withColumn(host, host_of(url_column)), layouts, [host], "left")
+        lookup(keyed, by_shape.toDF(host, shape, layout), [host, shape], "left")
         .withColumn("text", apply_to_rows(_main_text, "string", utf8(html_column), *paths))
-        .drop(host, layout)
+        .drop(host, shape, layout)
     )
