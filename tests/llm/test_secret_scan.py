@@ -73,6 +73,27 @@ def test_random_keys_are_found_and_words_are_not(spark):
     assert all(3 <= span["start"] < span["end"] <= end for marked, end in found for span in marked)
 
 
+@pytest.mark.parametrize("prefix", ["", "some/folder/with/a/file/"])
+def test_short_keys_are_found_and_short_words_are_not(spark, prefix):
+    rng, alphabet = random.Random(3), string.ascii_letters + string.digits
+    # Made-up keys, 100 of each length.
+    keys = ["".join(rng.choices(alphabet, k=length)) for length in [*range(12, 20)] * 100]
+    words = ["neighbourhood", "responsibilities", "getUserAccount", "max_open_sessions"] * 100
+    rows = [(n, f"see {prefix}{token} here") for n, token in enumerate(keys + words)]
+    spans = as_dict(find_secrets(frame(spark, rows)), "doc_id", "spans")
+    assert not any(spans[n] for n in range(len(keys), len(rows)))
+    found = [len(key) for n, key in enumerate(keys) if spans[n]]
+    assert all(found.count(length) >= 25 for length in range(12, 16))
+    assert all(found.count(length) >= 50 for length in range(16, 20))
+
+
+def test_the_last_group_of_a_uuid_is_no_key(spark):
+    rng = random.Random(4)
+    rows = [(n, str(uuid.UUID(int=rng.getrandbits(128)))) for n in range(100)]
+    spans = as_dict(find_secrets(frame(spark, rows)), "doc_id", "spans")
+    assert not any(span["start"] for marked in spans.values() for span in marked)
+
+
 def test_the_threshold_tightens_among_many_words_of_that_length(spark):
     rng = random.Random(2)
     keys = [(n, "".join(rng.choices(string.ascii_letters, k=44))) for n in range(20)]

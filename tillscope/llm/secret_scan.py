@@ -39,9 +39,14 @@ RULES = {
 }
 RANDOM = "random"
 
-TOKEN = re.compile(r"([A-Za-z0-9+/_-]{20,})={0,2}")
+# In fewer characters the battery can't tell a key from a word or a numeric constant.
+SHORTEST_TOKEN = 12
+TOKEN = re.compile(rf"([A-Za-z0-9+/_-]{{{SHORTEST_TOKEN},}})={{0,2}}")
 # A key may be only a part of a token, as behind a prefix or in a path.
-TOKEN_PART = re.compile(r"[A-Za-z0-9]{20,}")
+TOKEN_PART = re.compile(rf"[A-Za-z0-9]{{{SHORTEST_TOKEN},}}")
+# The last group of a UUID is long and random enough for such a part, but is no key.
+UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+UUID_LENGTH = 36
 
 # P-values are counted by their strength: the p-value is at most 2 ** (-strength / STEPS).
 STEPS = 4
@@ -67,7 +72,8 @@ def _tokens(text: str) -> Iterator[tuple[int, int, str]]:
         yield *token.span(), token[1]
         if not token[1].isalnum():
             for part in TOKEN_PART.finditer(text, *token.span()):
-                yield *part.span(), part[0]
+                if not UUID.fullmatch(text, max(part.end() - UUID_LENGTH, 0), part.end()):
+                    yield *part.span(), part[0]
 
 
 def _candidates(text: str) -> Iterator[Candidate]:
@@ -133,9 +139,10 @@ def find_secrets(
     """Add ``spans``: the secrets in each whole text, by start and then in the order of ``RULES``.
 
     Each rule takes its leftmost matches that don't overlap, and drops those that are too short.
-    Tokens that reach their threshold follow as the kind ``random``, unless another span already
-    covers them. The thresholds default to those of the documents themselves, in which repeated
-    rows all count. A null or empty text has no spans.
+    Tokens of 12 or more characters that reach their threshold follow as the kind ``random``, unless
+    another span already covers them. Shorter secrets are found only by the rules. The thresholds
+    default to those of the documents themselves, in which repeated rows all count. A null or empty
+    text has no spans.
     """
     if thresholds is None:
         thresholds = discovery_thresholds(documents, text_column)
