@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tests.logs import awkward_log, write_rows
 from tillscope.operators.findings import ranking_pivot
 from tillscope.operators.joins import lookup
 from tillscope.queries.index import all_queries
-from tillscope.workspace import Workspace
+from tillscope.workspace import Workspace, in_small_tasks
 
 QUERIES = all_queries()
 JOB_MODULES = ("reports", "streams", "upkeep")
@@ -57,7 +58,7 @@ def plans_of(spark, configure, awkward_tables):
     )
     save = Workspace.save
 
-    def run(name):
+    def run(name, tables=awkward_tables):
         plans = []
 
         def record(workspace, table):
@@ -65,7 +66,7 @@ def plans_of(spark, configure, awkward_tables):
             return save(workspace, table)
 
         with mock.patch.object(Workspace, "save", record):
-            plans.append(executed_plan(QUERIES[name](spark, awkward_tables)))
+            plans.append(executed_plan(QUERIES[name](spark, tables)))
         return "\n".join(plans)
 
     return run
@@ -135,3 +136,36 @@ def test_a_month_in_which_all_products_tie_is_numbered_in_several_tasks(spark, c
     assert rows_of(pivot) == [(n + 1, n) for n in range(4000)]
     assert re.search(r"windowspecdefinition\(month#\d+, _range#\d+, rank", executed_plan(pivot))
     assert len(pivot.inputFiles()) == 8
+
+
+@pytest.fixture
+def ten_splits(configure, tmp_path):
+    """The awkward log in 40 files. Spark counts each as 4 MB, so they make ten small splits."""
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "2"})
+    rows, folder = awkward_log(seed=1), tmp_path / "shop_events.parquet"
+    folder.mkdir()
+    for part in range(40):
+        write_rows(folder / f"{part}.parquet", rows[part::40])
+    return str(tmp_path)
+
+
+def shuffle_widths(plans):
+    return {int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", plans)}
+
+
+@pytest.mark.parametrize("name", ["bot_scores"])
+def test_a_longer_log_is_grouped_in_more_tasks(spark, plans_of, awkward_tables, ten_splits, name):
+    assert shuffle_widths(plans_of(name, ten_splits)) == {10}
+    query = QUERIES[name]
+    assert rows_of(query(spark, ten_splits)) == rows_of(query(spark, awkward_tables))
+
+
+@pytest.mark.parametrize("given, used", [("64m", 8 * 2**20), ("16k", 16 * 2**10)])
+def test_small_tasks_leave_the_callers_settings_and_cache_alone(spark, configure, given, used):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    configure({key: given})
+    cached = spark.range(1).cache()
+    result = in_small_tasks(lambda rows: rows.selectExpr(rows.sparkSession.conf.get(key)), cached)
+    assert rows_of(result) == [(used,)] and result.sparkSession is spark
+    assert spark.conf.get(key) == given and cached.storageLevel.useMemory
+    cached.unpersist()

@@ -14,7 +14,7 @@ from tillscope.operators.joins import lookup
 from tillscope.operators.prepare import timed_events
 from tillscope.operators.ranking import top_with_ties
 from tillscope.schema import METRICS
-from tillscope.workspace import materialize
+from tillscope.workspace import in_small_tasks, materialize
 
 # Events in one clock minute that no person reaches.
 BURST_EVENTS = 30
@@ -164,7 +164,7 @@ def bot_scores(events: DataFrame, tolerance: float = 4.0) -> DataFrame:
     score passes 0.5, and the user is ``suspected``, when these excesses together reach
     ``tolerance``; ``reason`` names the largest.
     """
-    users = materialize(_behaviour(events))
+    users = in_small_tasks(_behaviour, events)
     signals = {
         "pace": F.log(F.coalesce("peak_per_minute", F.lit(1))),
         "stamina": F.zeroifnull("peak_hours_per_day") / 8,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import bots
 from tillscope.queries.common import EVENTS_SQL, METRIC_COUNTS_SQL
-from tillscope.sources.tables import load_events
+from tillscope.sources.tables import in_small_splits, load_events
 
 USER_ACTIONS_SQL = f"""(
 SELECT * FROM {EVENTS_SQL} WHERE ts IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL
@@ -56,4 +56,4 @@ FROM marked GROUP BY date
 
 def bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user scored by how unlike a person their pace, hours, rhythm and browsing are."""
-    return bots.bot_scores(load_events(spark, data_dir))
+    return bots.bot_scores(in_small_splits(load_events, spark, data_dir))

@@ -20,6 +20,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes, and events take over ten times as much in a hash table or
+# a sort. At its defaults of 128 and 64 MB, a task that keeps all its rows needs gigabytes.
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+}
+
 
 def build_session(
     app_name: str = "tillscope", settings: Mapping[str, str] | None = None
@@ -39,6 +46,17 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return side
 
 
+def small_task_session(spark: SparkSession, min_partitions: int = 1) -> SparkSession:
+    """A copy of a session that reads files and shuffles in small pieces. Finer settings stay."""
+    to_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        key: str(min(to_bytes(spark.conf.get(key)), most))
+        for key, most in _SMALL_TASK_BYTES.items()
+    }
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min_partitions)
+    return side_session(spark, {**settings, "spark.sql.shuffle.partitions": str(partitions)})
+
+
 def move_to(spark: SparkSession, table: DataFrame) -> DataFrame:
     """A table or stream of another session of the application, as one of this session."""
     name = f"moved_{uuid.uuid4().hex}"

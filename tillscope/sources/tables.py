@@ -4,11 +4,14 @@ The folder of a loaded event table can stand in for a folder of tables. Its soun
 the log.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.prepare import prepare_events
 from tillscope.schema import EVENT_IDENTITY, LATE_EVENTS, PRICE, SHOP_EVENTS
+from tillscope.session import move_to, small_task_session
 from tillscope.sources.committed_table import CommittedTable
 from tillscope.sources.filesystem import Location
 
@@ -60,3 +63,10 @@ def load_every_column(spark: SparkSession, data_dir: str) -> DataFrame:
     if (loaded := _loaded_events(spark, data_dir)) is not None:
         return loaded
     return prepare_events(spark.read.parquet(f"{data_dir}/{SHOP_EVENTS_FILE}"))
+
+
+def in_small_splits(
+    read: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    """All rows of one of these readers, for a job whose tasks hold what they read in memory."""
+    return move_to(spark, read(small_task_session(spark), data_dir))

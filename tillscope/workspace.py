@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillscope.session import move_to, small_task_session
 from tillscope.sources.filesystem import TemporaryFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -66,6 +68,19 @@ def materialize(table: DataFrame) -> DataFrame:
     return Workspace(table.sparkSession, "table").save(table)
 
 
+def in_small_tasks(job: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+    """Materialize ``job(rows)`` so that more rows make more tasks, and not larger ones.
+
+    This is for jobs with nearly as many groups as rows. Their shuffles get at least as many
+    partitions as ``rows`` has, and only small ones are merged. The caller's settings don't change.
+    """
+    spark = rows.sparkSession
+    side = small_task_session(spark, rows.rdd.getNumPartitions())
+    # Moving the very table would drop it from the cache, if the caller keeps it there.
+    moved = move_to(side, rows.where(F.lit(True)))
+    return Workspace(spark, "table").save(job(moved))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused shared path whose content is kept as long as a materialized table."""
     return str(Workspace(spark, "scratch") / name)
