@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.logs import awkward_log, write_rows
+from tests.logs import awkward_log, event, write_rows
+from tillscope.operators import quality
 from tillscope.operators.findings import ranking_pivot
 from tillscope.operators.joins import lookup
 from tillscope.queries.index import all_queries
@@ -169,3 +170,34 @@ def test_small_tasks_leave_the_callers_settings_and_cache_alone(spark, configure
     assert rows_of(result) == [(used,)] and result.sparkSession is spark
     assert spark.conf.get(key) == given and cached.storageLevel.useMemory
     cached.unpersist()
+
+
+def shuffled_rows(plan):
+    """The rows that all shuffles of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_an_offer_too_large_to_broadcast_does_not_shuffle_the_archive(raw_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = raw_of([event(user=user) for user in range(20_000)])
+    offered = raw_of([event(user=user) for user in range(-50, 50)])
+    marked = quality.mark_new_events(offered, stored).select("user_id", "is_new")
+    assert sorted(marked.collect()) == [(user, user < 0) for user in range(-50, 50)]
+    assert 0 < shuffled_rows(marked._jdf.queryExecution().executedPlan()) < 1000
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_sifting_the_archive_neither_loses_nor_invents_a_match(raw_of, monkeypatch, words):
+    monkeypatch.setattr(quality, "_FILTER_WORDS", words)
+    same_prices = [(0.0, -0.0), (float("nan"), -float("nan")), (None, None), (1.5, 1.5)] * 100
+    stored = raw_of([event(user=n, price=price) for n, (price, _) in enumerate(same_prices[:200])])
+    offered = raw_of([event(user=n, price=price) for n, (_, price) in enumerate(same_prices)])
+    narrow_ids = offered.withColumn("user_id", F.col("user_id").cast("int"))
+    marked = quality.mark_new_events(narrow_ids, stored)
+    assert rows_of(marked, "user_id", "is_new") == [(n, n >= 200) for n in range(400)]

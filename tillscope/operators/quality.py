@@ -1,13 +1,19 @@
 """Repeated events. These functions take raw rows, as sameness is judged before any cleaning."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import amount_paid
 from tillscope.functions.time import month_of
 from tillscope.operators.joins import lookup
 from tillscope.operators.prepare import prepare_events
-from tillscope.schema import EVENT_IDENTITY
+from tillscope.schema import EVENT_IDENTITY, RAW_EVENT
+
+# The Bloom filter of offered events has at most so many 64-bit words, however many are offered.
+_FILTER_WORDS = 2**20
+_BITS_PER_EVENT = 4
 
 
 def duplicate_audit(raw: DataFrame) -> DataFrame:
@@ -26,13 +32,39 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def _with_filter_bits(raw: DataFrame) -> DataFrame:
+    """The events, each with its ``word`` of the Bloom filter and the ``bits`` it sets there."""
+    digest = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in RAW_EVENT))
+    places = (F.shiftrightunsigned("digest", 58 - 6 * n) % 64 for n in range(_BITS_PER_EVENT))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), p.cast("int")) for p in places)
+    # The one-element explode keeps the optimizer from hashing a row anew for every use.
+    return raw.select(*EVENT_IDENTITY, F.explode(F.array(digest)).alias("digest")).select(
+        *EVENT_IDENTITY,
+        F.pmod("digest", F.lit(_FILTER_WORDS)).alias("word"),
+        reduce(Column.bitwiseOR, bits).alias("bits"),
+    )
+
+
+def _possibly_offered(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Every stored event that is among the offered ones, and some that are not."""
+    words = _with_filter_bits(offered).groupBy("word").agg(F.bit_or("bits"))
+    bloom_filter = F.broadcast(words.toDF("filter_word", "filter_bits"))
+    has_bits = F.col("filter_bits").bitwiseAND(F.col("bits")) == F.col("bits")
+    return (
+        _with_filter_bits(stored)
+        .join(bloom_filter, (F.col("word") == F.col("filter_word")) & has_bits, "left_semi")
+        .select(*EVENT_IDENTITY)
+    )
+
+
 def mark_new_events(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``is_new``: whether an offered event is missing from the stored ones.
 
-    An outer or anti join would shuffle all that is stored. Finding the matches first lets Spark
-    filter the stored rows where they lie whenever the offer is small enough to broadcast.
+    A plain join would shuffle all that is stored once the offer is too large to broadcast. So a
+    Bloom filter of the offer sifts the stored rows where they lie. Those that pass are compared
+    in full, so a crowded filter costs time but never changes the result.
     """
-    offered_events = offered.select(*EVENT_IDENTITY)
-    matches = lookup(stored.select(*EVENT_IDENTITY), offered_events, EVENT_IDENTITY, "left_semi")
+    candidates = _possibly_offered(stored, offered)
+    matches = lookup(candidates, offered.select(*EVENT_IDENTITY), EVENT_IDENTITY, "left_semi")
     known = matches.distinct().withColumn("is_new", F.lit(False))
     return lookup(offered, known, EVENT_IDENTITY, "left").fillna({"is_new": True})

@@ -16,7 +16,12 @@ from tillscope.queries.common import (
     publish,
 )
 from tillscope.schema import EVENT_IDENTITY
-from tillscope.sources.tables import load_events, read_late_events, read_shop_events
+from tillscope.sources.tables import (
+    in_small_splits,
+    load_events,
+    read_late_events,
+    read_shop_events,
+)
 from tillscope.workspace import scratch_path
 
 
@@ -50,7 +55,7 @@ FROM {EVENTS_SQL} GROUP BY user_id
 def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, add the late events that it lacks, and show how each month changed."""
     archive = EventArchive(spark, scratch_path(spark, "event_archive"))
-    archive.add_export("shop_events", read_shop_events(spark, data_dir))
+    archive.add_export("shop_events", in_small_splits(read_shop_events, spark, data_dir))
     return publish(archive.merge_late(read_late_events(spark, data_dir)))
 
 
