@@ -154,7 +154,7 @@ def shuffle_widths(plans):
     return {int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", plans)}
 
 
-@pytest.mark.parametrize("name", ["bot_scores"])
+@pytest.mark.parametrize("name", ["bot_scores", "duplicate_audit"])
 def test_a_longer_log_is_grouped_in_more_tasks(spark, plans_of, awkward_tables, ten_splits, name):
     assert shuffle_widths(plans_of(name, ten_splits)) == {10}
     query = QUERIES[name]

@@ -10,6 +10,7 @@ from tillscope.functions.time import month_of
 from tillscope.operators.joins import lookup
 from tillscope.operators.prepare import prepare_events
 from tillscope.schema import EVENT_IDENTITY, RAW_EVENT
+from tillscope.workspace import in_small_tasks
 
 # The Bloom filter of offered events has at most so many 64-bit words, however many are offered.
 _FILTER_WORDS = 2**20
@@ -18,6 +19,10 @@ _BITS_PER_EVENT = 4
 
 def duplicate_audit(raw: DataFrame) -> DataFrame:
     """Per month, rows and turnover with and without repeats, and the most copies of one event."""
+    return in_small_tasks(_monthly_copies, raw)
+
+
+def _monthly_copies(raw: DataFrame) -> DataFrame:
     distinct = raw.groupBy(*EVENT_IDENTITY).agg(F.count("*").alias("copies"))
     return (
         prepare_events(distinct)

@@ -7,7 +7,12 @@ from tillscope.functions.time import date_of, month_of
 from tillscope.operators import prepare, quality
 from tillscope.queries.common import EVENTS_SQL, publish
 from tillscope.schema import REPORT_COLUMNS
-from tillscope.sources.tables import load_events, read_late_events, read_shop_events
+from tillscope.sources.tables import (
+    in_small_splits,
+    load_events,
+    read_late_events,
+    read_shop_events,
+)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ FROM {EVENTS_SQL} GROUP BY event_type
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much repeated rows inflate each month's row count and turnover."""
-    return publish(quality.duplicate_audit(read_shop_events(spark, data_dir)))
+    return publish(quality.duplicate_audit(in_small_splits(read_shop_events, spark, data_dir)))
 
 
 DUPLICATE_AUDIT_SQL = f"""
