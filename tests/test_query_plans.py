@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.logs import awkward_log, event, write_rows
+from tillscope.models import recommendations
 from tillscope.operators import quality
 from tillscope.operators.findings import ranking_pivot
 from tillscope.operators.joins import lookup
@@ -154,7 +155,7 @@ def shuffle_widths(plans):
     return {int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", plans)}
 
 
-@pytest.mark.parametrize("name", ["bot_scores", "duplicate_audit"])
+@pytest.mark.parametrize("name", ["bot_scores", "duplicate_audit", "product_recommendations"])
 def test_a_longer_log_is_grouped_in_more_tasks(spark, plans_of, awkward_tables, ten_splits, name):
     assert shuffle_widths(plans_of(name, ten_splits)) == {10}
     query = QUERIES[name]
@@ -201,3 +202,19 @@ def test_sifting_the_archive_neither_loses_nor_invents_a_match(raw_of, monkeypat
     narrow_ids = offered.withColumn("user_id", F.col("user_id").cast("int"))
     marked = quality.mark_new_events(narrow_ids, stored)
     assert rows_of(marked, "user_id", "is_new") == [(n, n >= 200) for n in range(400)]
+
+
+def test_candidates_are_spread_by_their_number_and_not_by_that_of_tastes(spark):
+    tastes = spark.range(8000).selectExpr("id AS user_id", "'a' AS chart", "1 taste", "0 owned")
+    places = recommendations._places_to_read(tastes, k=1000)
+    sizes = [size for _, size in rows_of(places.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 8_000_000 and max(sizes) < 600_000
+
+
+def test_top_places_are_not_shuffled_when_the_charts_are_too_large_to_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    charts = spark.range(10_000).selectExpr("'a' AS chart", "id AS place", "-id AS product_id")
+    places = spark.range(200_000).selectExpr("'a' AS chart", "if(id < 10000, id, id % 10) AS place")
+    found = recommendations._products_at(places, charts, k=10).where("product_id = -place")
+    assert found.toArrow().num_rows == 200_000
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) <= 20_000

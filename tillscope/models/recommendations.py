@@ -20,13 +20,16 @@ from tillscope.functions.time import date_of
 from tillscope.operators.joins import lookup
 from tillscope.operators.prepare import timed_events
 from tillscope.operators.ranking import most_frequent, with_preceding_total
-from tillscope.workspace import materialize
+from tillscope.workspace import in_small_tasks, materialize
 
 # The interest in a product that each event shows; only a user's strongest one counts.
 INTEREST = {"view": 1.0, "cart": 2.0, "purchase": 3.0}
 
 _SHOP_CHART = "shop"
 _PAGE = 10_000
+_PLACES_PER_TASK = 500_000
+# Few buyers own more products of one chart than this.
+_COMMONLY_OWNED = 100
 
 
 def _interactions(history: DataFrame) -> DataFrame:
@@ -85,16 +88,32 @@ def _tastes(interactions: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _places_to_read(tastes: DataFrame, k: int) -> DataFrame:
-    """The first ``k + owned`` places of each chart. A reseller's are spread out page by page."""
+    """The first ``k + owned`` places of each chart. A reseller's are spread out page by page.
+
+    The places are counted first, as Spark would size the tasks by the far fewer ``tastes``.
+    """
     last = F.col("owned") + k - 1
+    places = tastes.select(F.sum(last + 1)).first()[0] or 0
+    tasks = max(places // _PLACES_PER_TASK + 1, tastes.sparkSession.sparkContext.defaultParallelism)
     page = F.sequence("page", F.least(F.col("page") + _PAGE - 1, last))
     return (
         tastes.withColumn("page", F.explode(F.sequence(F.lit(0), last, F.lit(_PAGE))))
-        .repartition("user_id", "chart", "page")
+        .repartition(tasks, "user_id", "chart", "page")
         .select("user_id", "chart", "taste", F.explode(page).alias("place"))
     )
 
 
+def _products_at(places: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """Each of the places with its entry in the charts.
+
+    All buyers read the same top places, which would be hot keys in a shuffle. As a table of their
+    own, the tops can be broadcast long after the whole charts have become too large.
+    """
+    keys, at_top = ["chart", "place"], F.col("place") < k + _COMMONLY_OWNED
+    from_tops = lookup(places.where(at_top), materialize(charts.where(at_top)), keys)
+    return from_tops.unionByName(lookup(places.where(~at_top), charts, keys))
+
+
 def recommend_products(
     events: DataFrame, cutoff: date, k: int = 10, taste_weight: float = 0.5
 ) -> DataFrame:
@@ -103,17 +122,21 @@ def recommend_products(
     Only products that someone bought before ``cutoff`` are recommended.
     """
     history = timed_events(events, "user_id", "product_id").where(date_of() < cutoff)
+    return in_small_tasks(lambda rows: _best_products(rows, k, taste_weight), history)
+
+
+def _best_products(history: DataFrame, k: int, taste_weight: float) -> DataFrame:
     interactions = materialize(_interactions(history))
     entries = materialize(_chart_entries(history))
 
     all_sales = entries.where(F.col("chart") == _SHOP_CHART).select(F.sum("sales")).first()[0]
     by_taste = F.col("taste") * F.col("chart_share")
     score = taste_weight * by_taste + (1 - taste_weight) * F.col("sales") / F.lit(all_sales)
-    places = _places_to_read(_tastes(interactions, entries), k)
+    places = _places_to_read(materialize(_tastes(interactions, entries)), k)
     owned = interactions.where(F.col("num_purchases") > 0)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(places, materialize(_charts(entries)), ["chart", "place"])
+        _products_at(places, materialize(_charts(entries)), k)
         .groupBy("user_id", "product_id")
         .agg(F.max(score).alias("score"))
         .join(owned, ["user_id", "product_id"], "left_anti")

@@ -8,7 +8,7 @@ from tillscope.models.forecast import forecast_turnover
 from tillscope.models.recommendations import recommend_products
 from tillscope.models.returning_users import predict_returning_users
 from tillscope.queries.common import HOLDOUT_START, publish
-from tillscope.sources.tables import load_events
+from tillscope.sources.tables import in_small_splits, load_events
 from tillscope.workspace import scratch_path
 
 
@@ -26,7 +26,7 @@ def returning_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each buyer, ten products that suit their taste and that they have not bought."""
-    return recommend_products(load_events(spark, data_dir), HOLDOUT_START)
+    return recommend_products(in_small_splits(load_events, spark, data_dir), HOLDOUT_START)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
