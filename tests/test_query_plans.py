@@ -6,13 +6,17 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.logs import awkward_log, event, write_rows
 from tillscope.models import recommendations
 from tillscope.operators import quality
 from tillscope.operators.findings import ranking_pivot
 from tillscope.operators.joins import lookup
+from tillscope.queries import streams
 from tillscope.queries.index import all_queries
+from tillscope.sources.committed_table import Batch
+from tillscope.streaming.cart_matches import CartMatches
+from tillscope.streaming.job import DatedTable
 from tillscope.workspace import Workspace, in_small_tasks
 
 QUERIES = all_queries()
@@ -162,6 +166,33 @@ def test_a_longer_log_is_grouped_in_more_tasks(spark, plans_of, awkward_tables,
     assert rows_of(query(spark, ten_splits)) == rows_of(query(spark, awkward_tables))
 
 
+def test_a_longer_log_is_streamed_in_more_tasks(spark, monkeypatch, awkward_tables, ten_splits):
+    monkeypatch.setattr(streams, "scratch_path", lambda *_: f"{ten_splits}/job")
+    matches = streams.stream_cart_to_purchase(spark, ten_splits)
+    assert len(spark.read.parquet(f"{ten_splits}/job/inbox/*").inputFiles()) >= 10
+    assert matches.sparkSession is spark
+    assert_matches_sql(matches, streams.STREAM_CART_TO_PURCHASE_SQL, awkward_tables)
+
+
+def test_a_larger_batch_is_matched_in_more_tasks(spark, configure, raw_of, tmp_path):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.maxPartitionBytes": "4m",
+        }
+    )
+    journeys = [{"product": n} for n in range(100)] + [{"product": None}, {"session": None}]
+    steps = [(0, "cart"), (5, "purchase"), (5, "purchase"), (None, "purchase")]
+    raw = raw_of([event(*step, **journey) for journey in journeys for step in steps])
+    job = CartMatches(spark, str(tmp_path))
+    with mock.patch.object(DatedTable, "upsert") as upsert:
+        job.store(job.changes(raw.repartition(10)), Batch("stream"))
+    matches = upsert.call_args.args[0]
+    assert shuffle_widths(executed_plan(matches)) == {10}
+    assert rows_of(matches, "product_id", "seconds_to_purchase") == [(n, 5) for n in range(100)]
+
+
 @pytest.mark.parametrize("given, used", [("64m", 8 * 2**20), ("16k", 16 * 2**10)])
 def test_small_tasks_leave_the_callers_settings_and_cache_alone(spark, configure, given, used):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"

@@ -1,12 +1,15 @@
 """What all ready-made queries share."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillscope.schema import METRICS
+from tillscope.session import move_to, small_task_session
 
 # The months that the shop's log covers, and the start of the one that models are tested on.
 REPORT_MONTHS = ("2019-10", "2019-11", "2019-12", "2020-01", "2020-02", "2020-03", "2020-04")
@@ -19,6 +22,16 @@ def publish(result: DataFrame) -> DataFrame:
     return result.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 
+def runs_in_small_tasks(query: Callable[[SparkSession, str], DataFrame]) -> Callable:
+    """Give a query whose tasks sort all that they read more tasks instead of larger ones."""
+
+    @wraps(query)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return move_to(spark, query(small_task_session(spark), data_dir))
+
+    return run
+
+
 PARSED_TIME_SQL = r"""
 CASE WHEN regexp_matches(event_time, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
      THEN try_strptime(left(event_time, 19), '%Y-%m-%d %H:%M:%S') END

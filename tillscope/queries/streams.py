@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.queries.bots import BURST_MINUTES_SQL
-from tillscope.queries.common import EVENTS_SQL, METRIC_COUNTS_SQL, PARSED_TIME_SQL, publish
+from tillscope.queries.common import (
+    EVENTS_SQL,
+    METRIC_COUNTS_SQL,
+    PARSED_TIME_SQL,
+    publish,
+    runs_in_small_tasks,
+)
 from tillscope.queries.journeys import JOURNEY_STEPS_SQL
 from tillscope.queries.popularity import POPULAR_PRODUCTS_BY_MONTH_SQL
 from tillscope.schema import EVENT_IDENTITY
@@ -67,6 +73,7 @@ GROUP BY date, status
 """
 
 
+@runs_in_small_tasks
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase in the event stream with the cart that led to it and the time in between."""
     job = CartMatches(spark, scratch_path(spark, "cart_matches"))

@@ -11,6 +11,7 @@ from tillscope.operators.journeys import JOURNEY, checkout_steps, match_carts
 from tillscope.operators.prepare import parse_event_time
 from tillscope.sources.committed_table import Batch
 from tillscope.streaming.job import DatedTable, StreamJob, raw_columns, values_in
+from tillscope.workspace import with_small_shuffles
 
 _JOURNEY = "user_session string, product_id bigint"
 _STEPS = f"{_JOURNEY}, event_time timestamp_ntz, event_type string"
@@ -37,12 +38,13 @@ class CartMatches(StreamJob):
         return checkout_steps(parse_event_time(raw)).select("*", date_of())
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self._steps.append(rows.distinct(), batch)
+        self._steps.append(with_small_shuffles(self.spark, rows).distinct(), batch)
         new = self._steps.last_written()
         # A cart can reach into the next day, and a purchase back into the day before.
         affected = {day + timedelta(shift) for day in values_in(new, "date") for shift in (0, 1)}
         steps = self._steps.on(affected | {day - timedelta(1) for day in affected})
-        touched = lookup(steps, new.select(*JOURNEY).distinct(), JOURNEY)
+        journeys = new.select(*JOURNEY).distinct()
+        touched = lookup(with_small_shuffles(self.spark, steps), journeys, JOURNEY)
         matches = match_carts(touched).select("*", date_of("purchase_time"))
         purchase = [*JOURNEY, "purchase_time"]
         self._matches.upsert(matches.where(F.col("date").isin(affected)), purchase, batch)

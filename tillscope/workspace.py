@@ -68,6 +68,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return Workspace(table.sparkSession, "table").save(table)
 
 
+def with_small_shuffles(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` in a small-task copy of a session that shuffles into at least as many partitions."""
+    side = small_task_session(spark, rows.rdd.getNumPartitions())
+    # Moving the very table would drop it from the cache, if the caller keeps it there.
+    return move_to(side, rows.where(F.lit(True)))
+
+
 def in_small_tasks(job: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
     """Materialize ``job(rows)`` so that more rows make more tasks, and not larger ones.
 
@@ -75,10 +82,7 @@ def in_small_tasks(job: Callable[[DataFrame], DataFrame], rows: DataFrame) -> Da
     partitions as ``rows`` has, and only small ones are merged. The caller's settings don't change.
     """
     spark = rows.sparkSession
-    side = small_task_session(spark, rows.rdd.getNumPartitions())
-    # Moving the very table would drop it from the cache, if the caller keeps it there.
-    moved = move_to(side, rows.where(F.lit(True)))
-    return Workspace(spark, "table").save(job(moved))
+    return Workspace(spark, "table").save(job(with_small_shuffles(spark, rows)))
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
