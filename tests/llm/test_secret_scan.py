@@ -7,12 +7,14 @@ import random
 import re
 import string
 import uuid
+from collections import Counter
+from unittest import mock
 
 import pytest
 
 from tests.compare import as_dict, assert_same_rows, rows_of
 from tests.llm.corpus import frame, odd_rows, prose, stored_rows, with_clashes, write_tables
-from tillscope.llm import queries, randomness
+from tillscope.llm import queries, randomness, secret_scan
 from tillscope.llm.distributions import chi_square_cdf, chi_square_quantile
 from tillscope.llm.secret_scan import discovery_thresholds, find_secrets
 
@@ -56,6 +58,66 @@ def test_rules_equal_brute_force(spark, corpus_tables, tmp_path):
     assert_same_rows(result.drop("spans"), expected)
 
 
+def plain_spans(text, thresholds):
+    """Try every pattern on the whole text, and put every token through the battery."""
+    spans = [
+        (kind, *match.span(), True)
+        for kind, rule in secret_scan.RULES.items()
+        for match in rule.pattern.finditer(text)
+        if len(match[rule.group]) >= rule.shortest
+    ]
+    for pattern in (r"([A-Za-z0-9+/_-]{12,})={0,2}", r"([A-Za-z0-9]{12,})"):
+        for match in re.finditer(pattern, text):
+            if encoding := randomness.infer_encoding(match[1]):
+                least = thresholds.get((encoding.name, int(2 * math.log2(len(match[1])))), math.inf)
+                if -4 * math.log2(randomness.chance_of_text(match[1], encoding)) >= least:
+                    spans.append(("random", *match.span(), False))
+    kept = []
+    for kind, start, end, by_rule in sorted(spans, key=lambda span: span[1]):
+        if by_rule or all(end > other[2] for other in kept):
+            kept.append((kind, start, end, by_rule))
+    return tuple(kept)
+
+
+@pytest.mark.parametrize("bands", [(), (7,), (8, 9), (10, 11)])
+def test_spans_in_odd_texts_equal_those_of_a_plain_search(spark, bands):
+    rng = random.Random(6)
+    # Made-up pieces, of which the last two are deliberately invalid UTF-8.
+    parts = [b"passWD", b"ApiKey", b"=", b": ", b" ", b"/", b"_", b"AKIA", b"\1" * 12]
+    parts += [b"0a1b2c3d4e5f", b"ZZ9Z8YY7", b"q7XmT2vLp9Rd", "é😀".encode(), b"\xff", b"\xe2\x82"]
+    rows = [(n % 300, b"".join(rng.choices(parts, k=40))) for n in range(400)]
+    rows += [(n, None if text is None else text.encode()) for n, text in odd_rows()]
+    texts = frame(spark, rows, "id long, text binary").selectExpr("id", "string(text) AS text")
+    thresholds = {(each.name, band): 4 for each in randomness.ENCODINGS for band in bands}
+    found = find_secrets(texts, thresholds=thresholds).select("id", "spans").collect()
+    assert Counter((n, tuple(spans)) for n, spans in found) == Counter(
+        (n, plain_spans((text or b"").decode(errors="replace"), thresholds)) for n, text in rows
+    )
+    assert any(span.kind == "random" for _, spans in found for span in spans) == bool(bands)
+
+
+def test_a_key_is_found_whole_wherever_a_long_text_is_cut(spark):
+    key, border = "0a1b2c3d4e5f" * 2, secret_scan.CHARACTERS_AT_ONCE
+    starts = range(border - 30, border + 30)
+    found = find_secrets(frame(spark, [(n, "é" * n + key) for n in starts]), thresholds={})
+    spans = found.selectExpr("doc_id", "inline(spans)")
+    assert rows_of(spans) == [(n, "hex", n, n + len(key), True) for n in starts]
+
+
+def test_words_share_their_probabilities_and_are_not_tested_twice(spark):
+    # The made-up second word has the same letters as the first.
+    text = "the neighbourhood and its neighbourdooh " * 50
+    with mock.patch.object(secret_scan, "apply_to_rows", wraps=secret_scan.apply_to_rows) as passes:
+        find_secrets(frame(spark, [(1, text)]))
+    with (
+        mock.patch.object(randomness, "measure", wraps=randomness.measure) as measure,
+        mock.patch.object(randomness, "runs_test", wraps=randomness.runs_test) as runs_test,
+    ):
+        for call in passes.call_args_list:
+            call.args[0](text.encode())
+    assert (measure.call_count, runs_test.call_count) == (100, 1)
+
+
 def test_random_keys_are_found_and_words_are_not(spark):
     rng = random.Random(7)
     makers = [

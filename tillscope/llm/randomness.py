document_secrets: search and test only where a secret can be

Symptom: Scanning for secrets took 334 CPU seconds a GB, 313 of them in Python.
Evidence: In a profile, 60% went to trying regular expressions at every character, and most of the rest to working out the same probabilities for ordinary long words, in both passes.
Fix: Substring searches tell where a pattern can match, tokens with equal counts share their probabilities within a task, and the second pass tests only tokens that have a threshold. The spans are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 563 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4814 -> 859 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 67 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 177 -> 114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,6 +10,7 @@ import math
 import operator
 import string
 from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 from tillscope.llm.distributions import chi_square_cdf, normal_tail
@@ -78,22 +79,24 @@ class Statistics(NamedTuple):
 
 def infer_encoding(token: str) -> Encoding | None:
     characters = set(token)
-    return next((each for each in ENCODINGS if characters <= each.characters), None)
+    for encoding in ENCODINGS:
+        if characters <= encoding.characters:
+            return encoding
+    return None
 
 
 def measure(token: str, encoding: Encoding) -> Statistics:
-    values, classes = map(token.encode().translate, (encoding.to_values, encoding.to_classes))
+    encoded = token.encode()
+    values, classes = encoded.translate(encoding.to_values), encoded.translate(encoding.to_classes)
     length, total = len(values), sum(values)
     mean = total / length
     spread = math.sumprod(values, values) - total * mean
     lagged = math.sumprod(values[1:], values[:-1]) + (length - 1) * mean**2
     lagged -= mean * (2 * total - values[0] - values[-1])
-    return Statistics(
-        length=length,
-        equal_pairs=sum(math.comb(times, 2) for times in Counter(values).values()),
-        class_changes=sum(map(operator.ne, classes, classes[1:])),
-        serial_correlation=lagged / spread if spread else 1.0,
-    )
+    counts = list(map(values.count, set(values)))
+    equal_pairs = (math.sumprod(counts, counts) - length) // 2
+    class_changes = sum(map(operator.ne, classes, classes[1:]))
+    return Statistics(length, equal_pairs, class_changes, lagged / spread if spread else 1.0)
 
 
 def uniformity_test(found: Statistics, encoding: Encoding) -> float:
@@ -132,11 +135,12 @@ def _text_has_as_many_runs(found: Statistics, encoding: Encoding) -> float:
     return normal_tail((found.class_changes - 0.5 - mean) / deviation)
 
 
-def chance_of_text(token: str, encoding: Encoding) -> float:
-    """The p-value of "this is ordinary text", which is 1 for a token that fails the battery."""
-    found = measure(token, encoding)
-    battery = uniformity_test(found, encoding), runs_test(found, encoding), serial_test(found)
-    if min(battery) < SIGNIFICANCE:
+def chance_by_counts(
+    encoding: Encoding, length: int, equal_pairs: int, class_changes: int
+) -> float:
+    """The result of every token that has these counts and passes the serial test."""
+    found = Statistics(length, equal_pairs, class_changes, serial_correlation=math.nan)
+    if min(uniformity_test(found, encoding), runs_test(found, encoding)) < SIGNIFICANCE:
         return 1.0
     chance = _text_is_as_uniform(found, encoding)
     if not encoding.has_classes:
@@ -144,3 +148,16 @@ def chance_of_text(token: str, encoding: Encoding) -> float:
     # Fisher's combination of two p-values.
     product = chance * _text_has_as_many_runs(found, encoding)
     return product * (1 - math.log(product)) if product else 0.0
+
+
+def chance_of_text(
+    token: str, encoding: Encoding, by_counts: Callable[..., float] = chance_by_counts
+) -> float:
+    """The p-value of "this is ordinary text", which is 1 for a token that fails the battery.
+
+    Many tokens share their counts, so it pays to pass :func:`chance_by_counts` with a cache.
+    """
+    found = measure(token, encoding)
+    if serial_test(found) < SIGNIFICANCE:
+        return 1.0
+    return by_counts(encoding, found.length, found.equal_pairs, found.class_changes)

@@ -3,20 +3,22 @@
 A first pass puts every long token through the battery in ``randomness`` and counts the results.
 The Benjamini-Hochberg procedure turns those counts into a threshold for each encoding and length,
 so the many short words of a corpus can't flood the findings, nor hide its long keys. A second
-pass marks the spans and needs no shuffle.
+pass marks the spans and needs no shuffle. It tests only the tokens that have a threshold.
+
+Trying a pattern at every character is slow, so substring searches first tell where it can match.
 """
 
 import math
 import re
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property, lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.columns import utf8
-from tillscope.llm.randomness import chance_of_text, infer_encoding
+from tillscope.llm.randomness import Encoding, chance_by_counts, chance_of_text, infer_encoding
 from tillscope.llm.spans import SPANS_TYPE
 from tillscope.llm.tasks import apply_to_rows
 
@@ -29,11 +31,12 @@ class Rule(NamedTuple):
     shortest: int
 
 
-_ASSIGNMENT = (
-    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-)
+_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
+_ASSIGNMENT = rf"""({"|".join(_NAMES)})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = "assign"
+# All rules but that for assignments are searched only within tokens.
 RULES = {
-    "assign": Rule(re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), group=2, shortest=6),
+    ASSIGN: Rule(re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), group=2, shortest=6),
     "access": Rule(re.compile(r"AKIA[A-Z0-9]+"), group=0, shortest=20),
     "hex": Rule(re.compile(r"[0-9a-f]{24,}"), group=0, shortest=24),
 }
@@ -41,48 +44,75 @@ RANDOM = "random"
 
 # In fewer characters the battery can't tell a key from a word or a numeric constant.
 SHORTEST_TOKEN = 12
-TOKEN = re.compile(rf"([A-Za-z0-9+/_-]{{{SHORTEST_TOKEN},}})={{0,2}}")
+_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+_IS_TOKEN_CHARACTER = bytes(bool(re.match(_TOKEN_CHARACTER, chr(code))) for code in range(256))
+TOKEN = re.compile(rf"({_TOKEN_CHARACTER}{{{SHORTEST_TOKEN},}})={{0,2}}")
 # A key may be only a part of a token, as behind a prefix or in a path.
 TOKEN_PART = re.compile(rf"[A-Za-z0-9]{{{SHORTEST_TOKEN},}}")
 # The last group of a UUID is long and random enough for such a part, but is no key.
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 UUID_LENGTH = 36
+CHARACTERS_AT_ONCE = 2**13
 
 # P-values are counted by their strength: the p-value is at most 2 ** (-strength / STEPS).
 STEPS = 4
 MAX_STRENGTH = 64 * STEPS
+LEAST_CHANCE = 2 ** (-MAX_STRENGTH / STEPS)
 
 # The least strength that makes a secret, by encoding and band of lengths.
 Thresholds = Mapping[tuple[str, int], int]
+Span = tuple[str, int, int, bool]
+
+RESULTS_TYPE = "array<struct<encoding: string, band: int, strength: int>>"
+
+
+class _Battery:
+    """Tests tokens. Each task gets a copy of its own, which keeps the latest probabilities."""
+
+    @cached_property
+    def _by_counts(self) -> Callable[..., float]:
+        return lru_cache(maxsize=4096)(chance_by_counts)
 
+    def strength(self, token: str, encoding: Encoding) -> int:
+        chance = chance_of_text(token, encoding, self._by_counts)
+        return int(-STEPS * math.log2(max(chance, LEAST_CHANCE)))
 
-class Candidate(NamedTuple):
-    start: int
-    end: int
-    encoding: str
-    band: int
-    strength: int
 
+def _band(length: int) -> int:
+    return int(2 * math.log2(length))
 
-CANDIDATES_TYPE = "array<struct<start: int, end: int, encoding: string, band: int, strength: int>>"
 
+def _tokens(text: str, shortest: int = SHORTEST_TOKEN) -> Iterator[re.Match]:
+    """The matches of ``TOKEN`` that have at least so many characters before their padding."""
+    run, end = b"\1" * shortest, 0
+    for offset in range(0, len(text), CHARACTERS_AT_ONCE):
+        piece = text[offset : offset + CHARACTERS_AT_ONCE + shortest]
+        # One mark per character, so places in the marks are places in the piece.
+        marks = piece.encode("latin-1", errors="replace").translate(_IS_TOKEN_CHARACTER)
+        while (start := marks.find(run, max(end - offset, 0))) >= 0:
+            token = TOKEN.match(text, offset + start)
+            end = token.end()
+            yield token
 
-def _tokens(text: str) -> Iterator[tuple[int, int, str]]:
-    for token in TOKEN.finditer(text):
-        yield *token.span(), token[1]
-        if not token[1].isalnum():
-            for part in TOKEN_PART.finditer(text, *token.span()):
-                if not UUID.fullmatch(text, max(part.end() - UUID_LENGTH, 0), part.end()):
-                    yield *part.span(), part[0]
 
+def _candidates(token: re.Match) -> Iterator[tuple[tuple[int, int], str]]:
+    """The span and the characters of a token, and then those of its parts."""
+    yield token.span(), token[1]
+    if not token[1].isalnum():
+        for part in TOKEN_PART.finditer(token.string, *token.span()):
+            if not UUID.fullmatch(token.string, max(part.end() - UUID_LENGTH, 0), part.end()):
+                yield part.span(), part[0]
 
-def _candidates(text: str) -> Iterator[Candidate]:
-    """The tested tokens in order of their start, each before its own parts."""
-    for start, end, token in _tokens(text):
-        if encoding := infer_encoding(token):
-            chance = max(chance_of_text(token, encoding), 2 ** (-MAX_STRENGTH / STEPS))
-            band = int(2 * math.log2(len(token)))
-            yield Candidate(start, end, encoding.name, band, int(-STEPS * math.log2(chance)))
+
+def _results(encoded: bytes, battery: _Battery) -> list[tuple[str, int, int]]:
+    """The encoding, band and strength of every candidate in a text."""
+    # Tokens are ASCII and their places don't matter here, so other characters needn't be decoded.
+    return [
+        (encoding.name, _band(len(candidate)), battery.strength(candidate, encoding))
+        for token in _tokens(encoded.decode("latin-1"))
+        for _, candidate in _candidates(token)
+        if (encoding := infer_encoding(candidate))
+    ]
 
 
 def discovery_thresholds(
@@ -93,15 +123,12 @@ def discovery_thresholds(
     They come from all tokens of all texts. There are a few hundred at most: two bands per
     doubling of the length for each encoding. Where nothing stands out there is no threshold.
     """
-    candidates = apply_to_rows(
-        lambda text: list(_candidates(text.decode(errors="replace"))),
-        CANDIDATES_TYPE,
-        utf8(text_column),
-    )
+    test = partial(_results, battery=_Battery())
+    results = apply_to_rows(test, RESULTS_TYPE, utf8(text_column))
     stratum = Window.partitionBy("encoding", "band")
     as_strong = F.sum("count").over(stratum.orderBy(F.desc("strength")))
     thresholds = (
-        documents.select(F.inline(candidates))
+        documents.select(F.inline(results))
         .groupBy("encoding", "band", "strength")
         .count()
         .withColumn("allowed", false_discovery_rate * as_strong / F.sum("count").over(stratum))
@@ -112,19 +139,45 @@ def discovery_thresholds(
     return {(encoding, band): least for encoding, band, least in thresholds.collect()}
 
 
-def _secret_spans(encoded: bytes, thresholds: Thresholds) -> list[tuple[str, int, int, bool]]:
-    text = encoded.decode(errors="replace")
-    spans = [
-        (kind, *match.span(), True)
-        for kind, rule in RULES.items()
-        for match in rule.pattern.finditer(text)
-        if len(match[rule.group]) >= rule.shortest
-    ]
-    spans += [
-        (RANDOM, found.start, found.end, False)
-        for found in _candidates(text)
-        if found.strength >= thresholds.get((found.encoding, found.band), math.inf)
-    ]
+def _shortest_secret(thresholds: Thresholds) -> int:
+    """The length below which a token neither has a threshold nor can hold a rule's match."""
+    by_rule = min(rule.shortest for kind, rule in RULES.items() if kind != ASSIGN)
+    bands = {band for _, band in thresholds}
+    return min((n for n in range(SHORTEST_TOKEN, by_rule) if _band(n) in bands), default=by_rule)
+
+
+def _may_assign(encoded: bytes) -> bool:
+    if b":" not in encoded and b"=" not in encoded:
+        return False
+    lowered = encoded.lower()
+    return any(name.encode() in lowered for name in _NAMES)
+
+
+def _rule_spans(kind: str, text: str, start: int, end: int) -> Iterator[Span]:
+    rule = RULES[kind]
+    for match in rule.pattern.finditer(text, start, end):
+        if len(match[rule.group]) >= rule.shortest:
+            yield kind, *match.span(), True
+
+
+def _token_spans(token: re.Match, thresholds: Thresholds, battery: _Battery) -> Iterator[Span]:
+    for kind, rule in RULES.items():
+        if kind != ASSIGN and len(token[1]) >= rule.shortest:
+            yield from _rule_spans(kind, token.string, *token.span())
+    for span, candidate in _candidates(token):
+        if encoding := infer_encoding(candidate):
+            least = thresholds.get((encoding.name, _band(len(candidate))))
+            if least is not None and battery.strength(candidate, encoding) >= least:
+                yield RANDOM, *span, False
+
+
+def _secret_spans(
+    encoded: bytes, thresholds: Thresholds, shortest: int, battery: _Battery
+) -> list[Span]:
+    may_assign, text = _may_assign(encoded), encoded.decode(errors="replace")
+    spans = list(_rule_spans(ASSIGN, text, 0, len(text))) if may_assign else []
+    for token in _tokens(text, shortest):
+        spans += _token_spans(token, thresholds, battery)
     kept, covered = [], 0
     for kind, start, end, by_rule in sorted(spans, key=lambda span: span[1]):
         if by_rule or end > covered:
@@ -146,5 +199,10 @@ def find_secrets(
     """
     if thresholds is None:
         thresholds = discovery_thresholds(documents, text_column)
-    scan = partial(_secret_spans, thresholds=dict(thresholds))
+    scan = partial(
+        _secret_spans,
+        thresholds=dict(thresholds),
+        shortest=_shortest_secret(thresholds),
+        battery=_Battery(),
+    )
     return documents.withColumn("spans", apply_to_rows(scan, SPANS_TYPE, utf8(text_column)))
