@@ -215,6 +215,13 @@ def shuffled_rows(plan):
     return below + (written.get().value() if written.isDefined() else 0)
 
 
+def test_the_audit_shuffles_no_text_and_each_copy_only_once(raw_of):
+    audit = quality._monthly_copies(raw_of([event(user=user % 10) for user in range(5000)]))
+    shuffled = " ".join(re.findall(r"hashpartitioning\(.*", executed_plan(audit)))
+    assert not re.findall("event_time|category_code|brand|user_session", shuffled)
+    assert shuffled_rows(audit._jdf.queryExecution().executedPlan()) <= 20
+
+
 def test_an_offer_too_large_to_broadcast_does_not_shuffle_the_archive(raw_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     stored = raw_of([event(user=user) for user in range(20_000)])

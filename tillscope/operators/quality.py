duplicate_audit: shuffle a digest of each event instead of its columns

Symptom: The audit shuffled 325 MB to read a log of 72 MB.
Evidence: Nearly every event is distinct, so 4.24M of 4.28M rows crossed the one large exchange with all nine columns, four of them text.
Fix: Events are grouped by the full SHA-256 of an unambiguous spelling of those columns, with only the month and the amount paid beside it. The log is still read once and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 363 -> 412 s, shuffle 3.77 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 1781 -> 1375 s, shuffle 23.25 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.34 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 226 -> 159 MB; with hot keys, at 1 GB of input CPU 389 -> 340 s, shuffle 3.76 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import amount_paid
-from tillscope.functions.time import month_of
+from tillscope.functions.time import month_of, month_start
 from tillscope.operators.joins import lookup
 from tillscope.operators.prepare import prepare_events
 from tillscope.schema import EVENT_IDENTITY, RAW_EVENT
@@ -18,21 +18,39 @@ _BITS_PER_EVENT = 4
 
 
 def duplicate_audit(raw: DataFrame) -> DataFrame:
-    """Per month, rows and turnover with and without repeats, and the most copies of one event."""
+    """Per month, rows and turnover with and without repeats, and the most copies of one event.
+
+    Copies are recognised by the SHA-256 of all their columns, so no text has to be shuffled.
+    """
     return in_small_tasks(_monthly_copies, raw)
 
 
+def _with_sha256(raw: DataFrame) -> DataFrame:
+    """The events, each with the ``sha256`` of a spelling that only its copies share."""
+    events, fields = raw.select(*EVENT_IDENTITY), []
+    for name, kind in events.dtypes:
+        # Adding zero turns -0.0 into 0.0, which is the same price.
+        value = F.col(name) + 0 if kind in ("float", "double") else F.col(name)
+        if kind == "string":
+            # The length tells null from empty text, and a comma in the text from a separator.
+            fields += [F.coalesce(F.octet_length(value), F.lit(-1)).cast("string"), value]
+        else:
+            fields.append(F.coalesce(value.cast("string"), F.lit("")))
+    return events.withColumn("sha256", F.unhex(F.sha2(F.concat_ws(",", *fields), 256)))
+
+
 def _monthly_copies(raw: DataFrame) -> DataFrame:
-    distinct = raw.groupBy(*EVENT_IDENTITY).agg(F.count("*").alias("copies"))
     return (
-        prepare_events(distinct)
-        .groupBy(month_of())
+        prepare_events(_with_sha256(raw))
+        .groupBy("sha256", month_start(), amount_paid().alias("paid"))
+        .agg(F.count("*").alias("copies"))
+        .groupBy(month_of("month"))
         .agg(
             F.sum("copies").alias("num_rows"),
             F.count("*").alias("distinct_rows"),
             F.max("copies").alias("max_copies"),
-            F.sum(amount_paid() * F.col("copies")).alias("turnover"),
-            F.sum(amount_paid()).alias("distinct_turnover"),
+            F.sum(F.col("paid") * F.col("copies")).alias("turnover"),
+            F.sum("paid").alias("distinct_turnover"),
         )
     )
 
